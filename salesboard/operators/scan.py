@@ -61,3 +61,25 @@ def next_in_key(df: DataFrame, keys: list[str], order: list[str], point: str, ou
     return joined.withColumn(
         out, F.coalesce(F.lead(point).over(within), F.col("_next_bucket_first"))
     ).drop("_bucket", "_next_bucket_first")
+
+
+def global_row_number(df: DataFrame, order: list[str], out: str) -> DataFrame:
+    """Add ``out`` = 1-based rank of each row in a total ``order``, without
+    gathering rows into one task.
+
+    The rows are range-partitioned and sorted, numbered within each
+    partition, and offset by the row counts of the earlier partitions (one
+    small row per partition). The sorted, numbered rows are checkpointed to
+    the shared checkpoint folder first, so counts and numbers come from the
+    same materialized copy even if tasks are retried.
+    """
+    s = (df.orderBy(*order)
+         .withColumn("_pid", F.spark_partition_id())
+         .withColumn("_mid", F.monotonically_increasing_id())
+         .checkpoint())
+    counts = s.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", "_m0", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    ranked = s.join(F.broadcast(offsets), "_pid")
+    return ranked.withColumn(out, F.col("_mid") - F.col("_m0") + F.col("_off") + 1).drop(
+        "_pid", "_mid", "_m0", "_off")

@@ -106,6 +106,8 @@ def encode_events(sales: DataFrame, amount_type: str = "decimal(18,6)") -> DataF
         F.col("amount").cast(amount_type).alias("amount"),
         iso_utc_text(F.col("event_time")).alias("eventTime"), F.col("source"),
     ), {"ignoreNullFields": "false"})
+    # Print the amount without trailing fractional zeros ("221.51", "100").
+    value = F.regexp_replace(value, r'("amount":-?\d+(?:\.\d*[1-9])?)\.?0*(?=[,}])', "$1")
     extra = [c for c in sales.columns if c not in ("sale_id", "city", "salesman", "amount",
                                                    "event_time", "source")]
     return sales.select(F.col("sale_id").alias("key"), value.alias("value"), *extra)
