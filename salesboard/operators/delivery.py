@@ -137,13 +137,19 @@ def dispatch_nearest_courier(within: DataFrame) -> DataFrame:
     return best.select("order_id", "b.courier_id", "b.distance_km")
 
 
-def order_events(events: DataFrame) -> DataFrame:
-    """Order and payment events with an order id, each event id once."""
+def order_events(events: DataFrame, deduplicate: bool = True) -> DataFrame:
+    """Order and payment events with an order id, each event id once.
+
+    The order aggregates are idempotent, so a stream may skip the
+    de-duplication (``deduplicate=False``) and still count a repeat once.
+    """
     stage = F.lit(None).cast("string")
     for event_type, name in STAGES.items():
         stage = F.when(F.col("event_type") == event_type, F.lit(name)).otherwise(stage)
-    return (events.where(F.col("topic").isin("orders", "payments") & F.col("order_id").isNotNull())
-            .dropDuplicates(["event_id"])
+    rows = events.where(F.col("topic").isin("orders", "payments") & F.col("order_id").isNotNull())
+    if deduplicate:
+        rows = rows.dropDuplicates(["event_id"])
+    return (rows
             .select("event_id", "order_id", F.col("ts").cast("timestamp").alias("ts"),
                     "event_type", "courier_id", stage.alias("stage")))
 

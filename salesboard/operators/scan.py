@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesboard.session import state_root
+
 MINUTE_MICROS = 60_000_000
 
 
@@ -73,6 +75,7 @@ def global_row_number(df: DataFrame, order: list[str], out: str) -> DataFrame:
     the shared checkpoint folder first, so counts and numbers come from the
     same materialized copy even if tasks are retried.
     """
+    state_root(df.sparkSession)
     s = (df.orderBy(*order)
          .withColumn("_pid", F.spark_partition_id())
          .withColumn("_mid", F.monotonically_increasing_id())

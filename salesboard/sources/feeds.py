@@ -8,15 +8,22 @@ same stored page.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesboard.functions.text import is_blank, parse_iso_timestamp
 from salesboard.sources.inbox import json_amount, json_array_elements, parse_wire_sale
 
+# Python functions of this module run on the executors; ship them by value
+# so the workers need no copy of this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FEED_DEFAULT_SOURCE = "WS"
 POLL_DDL = "poll_id bigint, url string, polled_at timestamp, status int, body string"
 
