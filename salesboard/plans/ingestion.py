@@ -15,6 +15,7 @@ from salesboard.operators import checks
 from salesboard.operators.lineage_log import RunRecorder
 from salesboard.operators.scan import global_row_number
 from salesboard.operators.upsert import insert_if_absent as insert_rows
+from salesboard.plans.sales import DECODED_SALES_SQL, iso_timestamp_sql
 from salesboard.plans.sales import decoded as decoded_log, store_rankings
 from salesboard.plans.storage import exists, save, save_and_reload
 from salesboard.schema import SALE_COLUMNS
@@ -322,3 +323,274 @@ def reprocess_all(spark: SparkSession, folder: str) -> DataFrame:
     stored = ingest(spark, reset, _inbox(spark, folder), _polls(spark, folder), run)
     sales = event_log.decode_values(stored.select("value"))
     return store_rankings(spark, sales, f"{run}/rankings")
+
+
+# ----------------------------------------------------------------------------
+# The same results stated in DuckDB SQL over the input tables.
+
+_NUMBER_SQL_RE = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+_NON_FINITE_SQL_RE = r"(?i)[+-]?(nan|inf|infinity)"
+
+
+def _ctl_trim_sql(text: str) -> str:
+    return f"regexp_replace({text}, '^[\\x01-\\x20]+|[\\x01-\\x20]+$', '', 'g')"
+
+
+def _gen_id_sql(prefix: str, *parts: str) -> str:
+    joined = " || '|' || ".join(parts)
+    return f"('{prefix}' || substr(sha256({joined}), 1, 32))"
+
+
+SCAN_SOURCE_SALES_CTE_SQL = r"""
+source_sales AS (
+  SELECT sale_id, city, salesman, amount::DECIMAL(18,6) AS amount, event_time,
+         CASE WHEN source IS NULL OR regexp_full_match(source, '\s*') THEN 'DB' ELSE source END AS source,
+         published
+  FROM sales_source)
+"""
+
+SCAN_SOURCE_SALES_SQL = f"""
+WITH {SCAN_SOURCE_SALES_CTE_SQL}
+SELECT sale_id, city, salesman, amount, event_time, source FROM source_sales
+"""
+
+POLL_PENDING_BATCH_SQL = f"""
+WITH {SCAN_SOURCE_SALES_CTE_SQL}
+SELECT sale_id, city, salesman, amount, event_time, source FROM source_sales
+WHERE NOT published ORDER BY event_time, sale_id LIMIT 500
+"""
+
+MARK_PUBLISHED_SQL = f"""
+WITH {SCAN_SOURCE_SALES_CTE_SQL},
+batch AS (SELECT sale_id FROM source_sales WHERE NOT published ORDER BY event_time, sale_id LIMIT 500)
+SELECT s.sale_id, s.city, s.salesman, s.amount, s.event_time, s.source,
+       s.published OR s.sale_id IN (SELECT sale_id FROM batch) AS published
+FROM sales_source s
+"""
+
+DRAIN_OUTBOX_SQL = """
+SELECT sale_id, CAST(ceil(row_number() OVER (ORDER BY event_time, sale_id) / 500.0) AS INTEGER) AS cycle
+FROM sales_source WHERE NOT published
+"""
+
+CSV_LINES_CTE_SQL = f"""
+csv_files AS (
+  SELECT file_name, modified_at,
+         CASE WHEN content = '' THEN []::VARCHAR[]
+              ELSE string_split_regex(regexp_replace(content, '\\r?\\n$', ''), '\\r?\\n') END AS lines
+  FROM csv_input WHERE suffix(file_name, '.csv')),
+csv_lines AS (
+  SELECT file_name, modified_at, unnest(generate_series(1, len(lines))) AS line_no, unnest(lines) AS line
+  FROM csv_files),
+csv_fields AS (
+  SELECT *, string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM csv_lines),
+csv_parsed AS (
+  SELECT *, len(f) AS n, {_ctl_trim_sql("f[4]")} AS amount_text FROM csv_fields),
+csv_flags AS (
+  SELECT *,
+    line_no > 1 AND n >= 5 AND regexp_full_match(amount_text, '{_NON_FINITE_SQL_RE}') AS non_finite,
+    line_no > 1 AND n >= 5 AND NOT regexp_full_match(amount_text, '{_NON_FINITE_SQL_RE}')
+      AND NOT regexp_full_match(amount_text, '{_NUMBER_SQL_RE}') AS bad
+  FROM csv_parsed),
+csv_status AS (
+  SELECT *, CASE
+      WHEN line_no = 1 THEN 'header'
+      WHEN stop_at IS NOT NULL AND line_no > stop_at THEN 'after_stop'
+      WHEN n < 5 THEN 'short'
+      WHEN non_finite THEN 'not_finite'
+      WHEN bad THEN 'bad_amount'
+      ELSE 'kept' END AS status,
+    CASE WHEN line_no = 1 THEN 'header' WHEN n < 5 THEN 'short' WHEN non_finite THEN 'not_finite'
+         WHEN bad THEN 'bad_amount' ELSE 'kept' END AS skip_status
+  FROM (SELECT *, min(CASE WHEN bad THEN line_no END) OVER (PARTITION BY file_name, modified_at) AS stop_at
+        FROM csv_flags)),
+csv_sales AS (
+  SELECT CASE WHEN {_ctl_trim_sql("f[1]")} = ''
+              THEN {_gen_id_sql("csv-gen-", "file_name", "CAST(epoch_us(modified_at) AS VARCHAR)", "CAST(line_no AS VARCHAR)")}
+              ELSE {_ctl_trim_sql("f[1]")} END AS sale_id,
+         {_ctl_trim_sql("f[2]")} AS city, {_ctl_trim_sql("f[3]")} AS salesman,
+         TRY_CAST(amount_text AS DECIMAL(18,6)) AS amount,
+         {iso_timestamp_sql(_ctl_trim_sql("f[5]"))} AS event_time,
+         CASE WHEN n >= 6 AND {_ctl_trim_sql("f[6]")} <> '' THEN {_ctl_trim_sql("f[6]")} ELSE 'FS' END AS source,
+         file_name, CAST(line_no AS INTEGER) AS line_no, status, skip_status
+  FROM csv_status)
+"""
+
+SCAN_CSV_SALES_SQL = f"""
+WITH csv_input AS (SELECT * FROM inbox_files), {CSV_LINES_CTE_SQL}
+SELECT sale_id, city, salesman, amount, event_time, source, file_name, line_no
+FROM csv_sales WHERE status = 'kept'
+"""
+
+SCAN_CSV_SALES_SKIP_SQL = f"""
+WITH csv_input AS (SELECT * FROM inbox_files), {CSV_LINES_CTE_SQL}
+SELECT sale_id, city, salesman, amount, event_time, source, file_name, line_no
+FROM csv_sales WHERE skip_status = 'kept'
+"""
+
+CSV_LINE_STATUS_SQL = f"""
+WITH csv_input AS (SELECT * FROM inbox_files), {CSV_LINES_CTE_SQL}
+SELECT file_name, line_no, status FROM csv_sales
+"""
+
+JSON_SALES_CTE_SQL = f"""
+json_files AS (
+  SELECT file_name, modified_at, content FROM json_input
+  WHERE suffix(file_name, '.json') AND json_valid(content) AND json_type(content) = 'ARRAY'),
+json_elems AS (
+  SELECT file_name, modified_at, unnest(generate_series(0, len(els) - 1)) AS elem_no, unnest(els) AS e
+  FROM (SELECT *, json_extract(content, '$[*]') AS els FROM json_files)),
+json_sales AS (
+  SELECT coalesce(e->>'saleId', {_gen_id_sql("json-gen-", "file_name", "CAST(epoch_us(modified_at) AS VARCHAR)", "CAST(elem_no AS VARCHAR)")}) AS sale_id,
+         coalesce(e->>'city', '') AS city, coalesce(e->>'salesman', '') AS salesman,
+         coalesce(CASE WHEN regexp_full_match(trim(e->>'amount'), '{_NUMBER_SQL_RE}')
+                       THEN TRY_CAST(trim(e->>'amount') AS DECIMAL(18,6)) END, 0)::DECIMAL(18,6) AS amount,
+         CASE WHEN e->>'eventTime' IS NULL THEN modified_at ELSE {iso_timestamp_sql("(e->>'eventTime')")} END AS event_time,
+         coalesce(e->>'source', 'FS') AS source,
+         file_name, CAST(elem_no AS INTEGER) AS elem_no
+  FROM json_elems)
+"""
+
+SCAN_JSON_SALES_SQL = f"""
+WITH json_input AS (SELECT * FROM inbox_files), {JSON_SALES_CTE_SQL}
+SELECT * FROM json_sales
+"""
+
+INBOX_ONCE_CTE_SQL = f"""
+first_files AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY modified_at) AS rn
+                 FROM inbox_files WHERE suffix(file_name, '.csv') OR suffix(file_name, '.json')) WHERE rn = 1),
+csv_input AS (SELECT * FROM first_files), json_input AS (SELECT * FROM first_files),
+{CSV_LINES_CTE_SQL}, {JSON_SALES_CTE_SQL},
+inbox_once AS (
+  SELECT sale_id, city, salesman, amount, event_time, source, file_name, line_no AS pos
+  FROM csv_sales WHERE status = 'kept'
+  UNION ALL
+  SELECT sale_id, city, salesman, amount, event_time, source, file_name, elem_no AS pos FROM json_sales)
+"""
+
+SCAN_INBOX_ONCE_SQL = f"""
+WITH {INBOX_ONCE_CTE_SQL}
+SELECT * FROM inbox_once
+"""
+
+FEED_SALES_CTE_SQL = f"""
+ok_polls AS (
+  SELECT * FROM api_polls WHERE status BETWEEN 200 AND 299 AND json_valid(body) AND json_type(body) = 'ARRAY'),
+feed_elems AS (
+  SELECT poll_id, polled_at, unnest(generate_series(0, len(els) - 1)) AS elem_no, unnest(els) AS e
+  FROM (SELECT *, json_extract(body, '$[*]') AS els FROM ok_polls)),
+feed_sales AS (
+  SELECT e->>'saleId' AS sale_id,
+         coalesce(e->>'city', '') AS city, coalesce(e->>'salesman', '') AS salesman,
+         coalesce(CASE WHEN regexp_full_match(trim(e->>'amount'), '{_NUMBER_SQL_RE}')
+                       THEN TRY_CAST(trim(e->>'amount') AS DECIMAL(18,6)) END, 0)::DECIMAL(18,6) AS amount,
+         CASE WHEN e->>'eventTime' IS NULL THEN polled_at ELSE {iso_timestamp_sql("(e->>'eventTime')")} END AS event_time,
+         coalesce(e->>'source', 'WS') AS source,
+         poll_id, CAST(elem_no AS INTEGER) AS elem_no, polled_at
+  FROM feed_elems
+  WHERE e->>'saleId' IS NOT NULL AND NOT regexp_full_match(e->>'saleId', '\\s*')),
+feed_first AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sale_id ORDER BY polled_at, poll_id, elem_no) AS rn
+                 FROM feed_sales) WHERE rn = 1)
+"""
+
+SCAN_API_SALES_SQL = f"""
+WITH {FEED_SALES_CTE_SQL}
+SELECT sale_id, city, salesman, amount, event_time, source, poll_id, elem_no FROM feed_sales
+"""
+
+DEDUP_API_SALES_SQL = f"""
+WITH {FEED_SALES_CTE_SQL}
+SELECT sale_id, city, salesman, amount, event_time, source FROM feed_first
+"""
+
+UNION_SOURCES_SQL = f"""
+WITH {SCAN_SOURCE_SALES_CTE_SQL}, {INBOX_ONCE_CTE_SQL}, {FEED_SALES_CTE_SQL}
+SELECT sale_id, city, salesman, amount, event_time, source, 'DB' AS origin FROM source_sales
+UNION ALL SELECT sale_id, city, salesman, amount, event_time, source, 'FILE' FROM inbox_once
+UNION ALL SELECT sale_id, city, salesman, amount, event_time, source, 'HTTP' FROM feed_first
+"""
+
+CHECK_CONSTRAINTS_SQL = f"""
+WITH u AS ({UNION_SOURCES_SQL})
+SELECT origin, sale_id, reason FROM (
+  SELECT origin, sale_id, CASE
+      WHEN sale_id IS NULL OR regexp_full_match(sale_id, '\\s*') OR length(sale_id) > 64 THEN 'sale_id'
+      WHEN city IS NULL OR length(city) > 120 THEN 'city'
+      WHEN salesman IS NULL OR length(salesman) > 120 THEN 'salesman'
+      WHEN length(source) > 32 THEN 'source'
+      WHEN amount IS NULL OR abs(amount) >= 10000000000 OR amount <> round(amount, 2) THEN 'amount'
+      WHEN event_time IS NULL THEN 'event_time' END AS reason
+  FROM u) WHERE reason IS NOT NULL
+"""
+
+INSERT_IF_ABSENT_SQL = f"""
+WITH {FEED_SALES_CTE_SQL}
+SELECT sale_id, city, salesman, amount, event_time, source, published FROM sales_source
+UNION ALL
+SELECT sale_id, city, salesman, round(amount, 2)::DECIMAL(12,2), coalesce(event_time, polled_at),
+       CASE WHEN source IS NULL OR source = '' THEN 'DB' ELSE source END, false
+FROM feed_first WHERE sale_id NOT IN (SELECT sale_id FROM sales_source)
+"""
+
+RECONCILE_OUTBOX_LOG_SQL = f"""
+WITH {SCAN_SOURCE_SALES_CTE_SQL}, {DECODED_SALES_SQL},
+l AS (SELECT * FROM source_sales WHERE starts_with(sale_id, 'db-')),
+r AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sale_id ORDER BY log_time, log_partition, log_offset) AS rn
+                     FROM decoded WHERE starts_with(sale_id, 'db-')) WHERE rn = 1),
+j AS (SELECT coalesce(l.sale_id, r.sale_id) AS sale_id, l.sale_id IS NOT NULL AS in_l, r.sale_id IS NOT NULL AS in_r,
+             list_filter([CASE WHEN l.city IS DISTINCT FROM r.city THEN 'city' END,
+                          CASE WHEN l.salesman IS DISTINCT FROM r.salesman THEN 'salesman' END,
+                          CASE WHEN l.amount IS DISTINCT FROM r.amount THEN 'amount' END,
+                          CASE WHEN l.event_time IS DISTINCT FROM r.event_time THEN 'event_time' END,
+                          CASE WHEN l.source IS DISTINCT FROM r.source THEN 'source' END], lambda x: x IS NOT NULL) AS d
+      FROM l FULL OUTER JOIN r ON l.sale_id = r.sale_id)
+SELECT sale_id, CASE WHEN NOT in_r THEN 'missing' WHEN NOT in_l THEN 'extra' ELSE 'different' END AS status,
+       CASE WHEN in_l AND in_r THEN d ELSE []::VARCHAR[] END AS diff_columns
+FROM j WHERE NOT in_l OR NOT in_r OR len(d) > 0
+"""
+
+REJECTS_BY_REASON_SQL = f"""
+WITH csv_input AS (SELECT * FROM inbox_files), {CSV_LINES_CTE_SQL}, {DECODED_SALES_SQL},
+http_elems AS (
+  SELECT unnest(json_extract(body, '$[*]')) AS e FROM api_polls
+  WHERE status BETWEEN 200 AND 299 AND json_valid(body) AND json_type(body) = 'ARRAY'),
+counts AS (
+  SELECT 'FILE' AS origin, status AS reason, count(*) AS n FROM csv_sales
+  WHERE status NOT IN ('kept', 'header') GROUP BY status
+  UNION ALL
+  SELECT 'FILE', 'json_root', count(*) FROM inbox_files
+  WHERE suffix(file_name, '.json') AND (NOT json_valid(content) OR json_type(content) <> 'ARRAY')
+  UNION ALL
+  SELECT 'HTTP', 'status', count(*) FROM api_polls WHERE status NOT BETWEEN 200 AND 299
+  UNION ALL
+  SELECT 'HTTP', 'body', count(*) FROM api_polls
+  WHERE status BETWEEN 200 AND 299 AND (NOT json_valid(body) OR json_type(body) <> 'ARRAY')
+  UNION ALL
+  SELECT 'HTTP', 'blank_id', count(*) FROM http_elems
+  WHERE e->>'saleId' IS NULL OR regexp_full_match(e->>'saleId', '\\s*')
+  UNION ALL
+  SELECT 'LOG', reason, count(*) FROM classified WHERE reason IS NOT NULL GROUP BY reason)
+SELECT origin, reason, n FROM counts WHERE n > 0
+"""
+
+INGEST_ALL_SOURCES_SQL = f"""
+WITH {SCAN_SOURCE_SALES_CTE_SQL}, {INBOX_ONCE_CTE_SQL}, {FEED_SALES_CTE_SQL}
+SELECT sale_id, city, salesman, amount, event_time, source, 'DB' AS origin FROM source_sales WHERE NOT published
+UNION ALL SELECT sale_id, city, salesman, amount, event_time, source, 'FILE' FROM inbox_once
+UNION ALL SELECT sale_id, city, salesman, amount, event_time, source, 'HTTP' FROM feed_first
+"""
+
+REPROCESS_ALL_SQL = f"""
+WITH {INBOX_ONCE_CTE_SQL}, {FEED_SALES_CTE_SQL},
+everything AS (
+  SELECT city, salesman, 'DB' AS source, amount::DECIMAL(18,6) AS amount FROM sales_source
+  UNION ALL SELECT city, salesman, source, amount FROM inbox_once
+  UNION ALL SELECT city, salesman, source, amount FROM feed_first),
+totals AS (SELECT city, salesman, source, round(sum(amount), 2)::DECIMAL(14,2) AS total_amount
+           FROM everything GROUP BY ALL)
+SELECT city, salesman, source, total_amount FROM (
+  SELECT *, row_number() OVER (PARTITION BY city ORDER BY total_amount DESC, salesman, source) AS rn
+  FROM totals) WHERE rn = 1
+"""

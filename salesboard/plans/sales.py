@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesboard.operators import rankings, totals
-from salesboard.operators.scan import minute_bucket, running_sum
+from salesboard.operators.envelope import leader_at_points
+from salesboard.operators.scan import minute_bucket, next_in_key, position_in_key, running_sum
 from salesboard.plans.storage import save, save_and_reload
 from salesboard.schema import CITY_KEYS, SALE_COLUMNS, SALESMAN_KEYS
 from salesboard.session import new_run_dir
@@ -15,6 +16,9 @@ from salesboard.sources.tables import read_table
 from salesboard.functions.text import round_cents
 
 
+LOG_ORDER_COLUMNS = ["log_time", "log_partition", "log_offset"]
+
+
 def decoded(spark: SparkSession, folder: str) -> DataFrame:
     """The decoded sales of the event log, with their log position and time."""
     return event_log.decode_events(read_table(spark, folder, "sales_log"))
@@ -78,6 +82,41 @@ def running_totals(spark: SparkSession, folder: str) -> DataFrame:
                        round_cents(F.col("_salesman")).alias("salesman_total"))
 
 
+def leader_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change of a city's leader as the log is applied in order.
+
+    Each record gets its position in its city's timeline and its key's
+    rounded running total; that total holds until the key's next record.
+    The leader after each record is the best total covering its position
+    (``operators.envelope``), and a change is a leader different from the
+    one at the previous position. Every step is a partial aggregation or an
+    equi-join on bucketed keys, so a hot city or seller is never gathered
+    into one task.
+    """
+    sales = decoded(spark, folder).select("city", "salesman", "source", "amount", *LOG_ORDER_COLUMNS)
+    bucket = minute_bucket(F.col("log_time"))
+    order = LOG_ORDER_COLUMNS
+    pos = position_in_key(sales, ["city"], order, "_n", bucket).withColumn("point", F.col("_n") - 1).drop("_n")
+    tot = running_sum(pos, CITY_KEYS, order, F.col("amount"), "_exact", bucket)
+    tot = tot.withColumn("total_amount", round_cents(F.col("_exact"))).drop("_exact")
+    nxt = next_in_key(tot, CITY_KEYS, order, "point", "_next", bucket)
+    sizes = sales.groupBy("city").agg(F.count(F.lit(1)).alias("_size"))
+    records = save_and_reload(spark, nxt.join(sizes, "city"), new_run_dir(spark, "leader_changes") + "/records")
+    max_points = records.agg(F.max("_size")).first()[0] or 1
+    intervals = records.select(
+        "city", F.col("point").alias("lo"), (F.coalesce(F.col("_next"), F.col("_size")) - 1).alias("hi"),
+        F.struct((-F.col("total_amount")).alias("neg"), "salesman", "source").alias("rank"))
+    best = leader_at_points(intervals, records.select("city", "point"), ["city"], "rank", max_points)
+    prev = best.select("city", (F.col("point") + 1).alias("point"), F.col("best").alias("prev"))
+    changed = best.join(prev, ["city", "point"], "left").where(
+        F.col("prev").isNull() | (F.col("prev.salesman") != F.col("best.salesman"))
+        | (F.col("prev.source") != F.col("best.source")))
+    out = changed.join(records.select("city", "point", "log_partition", "log_offset"), ["city", "point"])
+    return out.select("log_partition", "log_offset", "city", F.col("best.salesman").alias("salesman"),
+                      F.col("best.source").alias("source"),
+                      (-F.col("best.neg")).cast("decimal(14,2)").alias("total_amount"))
+
+
 def store_rankings(spark: SparkSession, sales: DataFrame, out: str) -> DataFrame:
     """Write the four ranking tables for ``sales`` under ``out``; return the
     city winners as stored."""
@@ -86,3 +125,140 @@ def store_rankings(spark: SparkSession, sales: DataFrame, out: str) -> DataFrame
     salesman = save_and_reload(spark, totals.salesman_totals(sales), f"{out}/salesman_totals")
     save(rankings.top_salesman_country(salesman), f"{out}/top_salesman_country")
     return save_and_reload(spark, rankings.top_sales_per_city(city), f"{out}/top_sales_per_city")
+
+
+# ----------------------------------------------------------------------------
+# The same results stated in DuckDB SQL over the input tables (used by the
+# tests as an independent statement of each job).
+
+ISO_TIMESTAMP_SQL_RE = r"\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?)?"
+
+
+def iso_timestamp_sql(text: str) -> str:
+    """DuckDB expression: ISO-8601 text to a UTC timestamp, else null."""
+    return (f"CASE WHEN regexp_full_match({text}, '{ISO_TIMESTAMP_SQL_RE}') "
+            f"THEN TRY_CAST(TRY_CAST({text} AS TIMESTAMPTZ) AS TIMESTAMP) END")
+
+
+# Strictly decoded sales of the event log (a CTE named ``decoded``).
+DECODED_SALES_SQL = f"""
+recs AS (SELECT DISTINCT ON (log_partition, log_offset) * FROM sales_log),
+classified AS (
+  SELECT *, CASE
+      WHEN value IS NULL OR trim(value) = 'null' THEN 'null_value'
+      WHEN NOT json_valid(value) THEN 'not_json'
+      WHEN json_type(value) <> 'OBJECT' THEN 'not_object'
+      WHEN len(list_filter(json_keys(value), lambda k: k NOT IN
+           ('saleId', 'city', 'salesman', 'amount', 'eventTime', 'source'))) > 0 THEN 'unknown_field'
+    END AS reason
+  FROM recs),
+decoded AS (
+  SELECT coalesce(value->>'saleId', '') AS sale_id,
+         coalesce(value->>'city', '') AS city,
+         coalesce(value->>'salesman', '') AS salesman,
+         coalesce(TRY_CAST(value->>'amount' AS DECIMAL(18,6)), 0)::DECIMAL(18,6) AS amount,
+         {iso_timestamp_sql("(value->>'eventTime')")} AS event_time,
+         coalesce(value->>'source', '') AS source,
+         log_partition, log_offset, log_time
+  FROM classified WHERE reason IS NULL)
+"""
+
+DECODE_EVENTS_SQL = f"""
+WITH {DECODED_SALES_SQL}
+SELECT sale_id, city, salesman, amount, event_time, source, log_partition, log_offset FROM decoded
+"""
+
+DECODE_REJECTS_SQL = f"""
+WITH {DECODED_SALES_SQL}
+SELECT log_partition, log_offset, key, value, reason FROM classified WHERE reason IS NOT NULL
+"""
+
+CITY_TOTALS_CTE_SQL = """
+city_totals AS (
+  SELECT city, salesman, source, round(sum(amount), 2)::DECIMAL(14,2) AS total_amount
+  FROM decoded GROUP BY city, salesman, source)
+"""
+
+SALESMAN_TOTALS_CTE_SQL = """
+salesman_totals AS (
+  SELECT salesman, source, round(sum(amount), 2)::DECIMAL(14,2) AS total_amount
+  FROM decoded GROUP BY salesman, source)
+"""
+
+CITY_SALES_TOTALS_SQL = f"""
+WITH {DECODED_SALES_SQL}, {CITY_TOTALS_CTE_SQL}
+SELECT * FROM city_totals
+"""
+
+SALESMAN_TOTALS_SQL = f"""
+WITH {DECODED_SALES_SQL}, {SALESMAN_TOTALS_CTE_SQL}
+SELECT * FROM salesman_totals
+"""
+
+TOP_PER_CITY_CTE_SQL = """
+top_city AS (
+  SELECT city, salesman, source, total_amount FROM (
+    SELECT *, row_number() OVER (PARTITION BY city ORDER BY total_amount DESC, salesman, source) AS rn
+    FROM city_totals) WHERE rn = 1)
+"""
+
+TOP_COUNTRY_CTE_SQL = """
+top_country AS (
+  SELECT 1 AS id, salesman, source, total_amount FROM salesman_totals
+  ORDER BY total_amount DESC, salesman, source LIMIT 1)
+"""
+
+TOP_SALES_PER_CITY_SQL = f"""
+WITH {DECODED_SALES_SQL}, {CITY_TOTALS_CTE_SQL}, {TOP_PER_CITY_CTE_SQL}
+SELECT * FROM top_city
+"""
+
+TOP_SALESMAN_COUNTRY_SQL = f"""
+WITH {DECODED_SALES_SQL}, {SALESMAN_TOTALS_CTE_SQL}, {TOP_COUNTRY_CTE_SQL}
+SELECT * FROM top_country
+"""
+
+SERVE_TOP_SALES_PER_CITY_SQL = f"""
+WITH {DECODED_SALES_SQL}, {CITY_TOTALS_CTE_SQL}, {TOP_PER_CITY_CTE_SQL}
+SELECT city, salesman, source, total_amount::DOUBLE AS totalAmount FROM top_city ORDER BY city
+"""
+
+SERVE_TOP_SALESMAN_COUNTRY_SQL = f"""
+WITH {DECODED_SALES_SQL}, {SALESMAN_TOTALS_CTE_SQL}, {TOP_COUNTRY_CTE_SQL}
+SELECT coalesce(t.salesman, '') AS salesman, coalesce(t.source, '') AS source,
+       coalesce(t.total_amount::DOUBLE, 0.0) AS totalAmount
+FROM (SELECT 1 AS id) a LEFT JOIN top_country t ON t.id = a.id
+"""
+
+RUNNING_TOTALS_SQL = f"""
+WITH {DECODED_SALES_SQL}
+SELECT log_partition, log_offset, city, salesman, source, amount,
+       round(sum(amount) OVER (PARTITION BY city, salesman, source
+             ORDER BY log_time, log_partition, log_offset ROWS UNBOUNDED PRECEDING), 2)::DECIMAL(14,2) AS city_total,
+       round(sum(amount) OVER (PARTITION BY salesman, source
+             ORDER BY log_time, log_partition, log_offset ROWS UNBOUNDED PRECEDING), 2)::DECIMAL(14,2) AS salesman_total
+FROM decoded
+"""
+
+LEADER_CHANGES_SQL = f"""
+WITH {DECODED_SALES_SQL},
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY city ORDER BY log_time, log_partition, log_offset) AS pos,
+         round(sum(amount) OVER (PARTITION BY city, salesman, source
+               ORDER BY log_time, log_partition, log_offset ROWS UNBOUNDED PRECEDING), 2) AS tot
+  FROM decoded),
+as_of AS (
+  SELECT q.city, q.pos, k.salesman, k.source, arg_max(k.tot, k.pos) AS tot
+  FROM ordered q JOIN ordered k ON k.city = q.city AND k.pos <= q.pos
+  GROUP BY q.city, q.pos, k.salesman, k.source),
+leader AS (
+  SELECT city, pos, salesman, source, tot FROM (
+    SELECT *, row_number() OVER (PARTITION BY city, pos ORDER BY tot DESC, salesman, source) AS rn
+    FROM as_of) WHERE rn = 1),
+changes AS (
+  SELECT l.*, lag(salesman) OVER w AS prev_salesman, lag(source) OVER w AS prev_source
+  FROM leader l WINDOW w AS (PARTITION BY city ORDER BY pos))
+SELECT o.log_partition, o.log_offset, c.city, c.salesman, c.source, c.tot::DECIMAL(14,2) AS total_amount
+FROM changes c JOIN ordered o ON o.city = c.city AND o.pos = c.pos
+WHERE c.prev_salesman IS NULL OR c.prev_salesman <> c.salesman OR c.prev_source <> c.source
+"""

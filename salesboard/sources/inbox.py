@@ -99,7 +99,7 @@ def _csv_sales(lines: DataFrame) -> DataFrame:
     source = field(5)
     return lines.select(
         F.when(sale_id == "", generated_id(
-            "csv-gen-", F.col("file_name"), F.col("modified_at").cast("string"),
+            "csv-gen-", F.col("file_name"), F.unix_micros("modified_at").cast("string"),
             F.col("line_no").cast("string"))).otherwise(sale_id).alias("sale_id"),
         field(1).alias("city"),
         field(2).alias("salesman"),
@@ -162,7 +162,7 @@ def scan_json_sales(inbox: DataFrame) -> DataFrame:
                           parse_wire_sale(F.col("element")).alias("r"))
     return rec.select(
         F.coalesce(F.col("r.saleId"), generated_id(
-            "json-gen-", F.col("file_name"), F.col("modified_at").cast("string"),
+            "json-gen-", F.col("file_name"), F.unix_micros("modified_at").cast("string"),
             F.col("elem_no").cast("string"))).alias("sale_id"),
         F.coalesce(F.col("r.city"), F.lit("")).alias("city"),
         F.coalesce(F.col("r.salesman"), F.lit("")).alias("salesman"),
