@@ -29,10 +29,6 @@ def clean_samples(samples: DataFrame) -> DataFrame:
         ["ts", "name", "labels"]).withColumn("ts", F.col("ts").cast("timestamp"))
 
 
-def _epoch_s(ts: Column) -> Column:
-    return F.unix_micros(ts) / 1_000_000
-
-
 def minute_steps(samples: DataFrame) -> tuple[Column, Column]:
     """First and last step: minute boundaries inside the samples' time range.
 
@@ -75,7 +71,7 @@ def counter_rates(samples: DataFrame, width_s: int) -> DataFrame:
     """
     stepped = assign_steps(samples, width_s)
     win = stepped.groupBy("name", "labels", "t").agg(
-        F.array_sort(F.collect_list(F.struct(_epoch_s(F.col("ts")).alias("s"), "value"))).alias("pts"))
+        F.array_sort(F.collect_list(F.struct(F.unix_micros("ts").alias("us"), "value"))).alias("pts"))
     win = win.where(F.size("pts") >= 2)
     pts = F.col("pts")
     increase = F.aggregate(
@@ -83,7 +79,7 @@ def counter_rates(samples: DataFrame, width_s: int) -> DataFrame:
         lambda acc, i: acc + F.when(
             F.get(pts, i)["value"] >= F.get(pts, i - 1)["value"],
             F.get(pts, i)["value"] - F.get(pts, i - 1)["value"]).otherwise(F.get(pts, i)["value"]))
-    span = F.element_at(pts, -1)["s"] - F.element_at(pts, 1)["s"]
+    span = (F.element_at(pts, -1)["us"] - F.element_at(pts, 1)["us"]) / 1_000_000
     return win.select("name", "labels", "t", (increase / span).alias("rate"))
 
 

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from salesboard.functions.text import round_cents
 from salesboard.operators import rankings, upsert
 from salesboard.operators.envelope import leader_at_points
-from salesboard.plans.sales import decoded
+from salesboard.plans.sales import (
+    CITY_SALES_TOTALS_SQL, DECODED_SALES_SQL, SALESMAN_TOTALS_SQL, TOP_SALES_PER_CITY_SQL, decoded,
+)
 from salesboard.plans.storage import save_and_reload
 from salesboard.schema import CITY_KEYS, SALESMAN_KEYS
 from salesboard.session import new_run_dir
@@ -104,3 +106,28 @@ def refresh_top_country(spark: SparkSession, folder: str) -> DataFrame:
     stored = save_and_reload(spark, winners.drop("_all"), f"{run}/top_salesman_country_by_day")
     return stored.select(F.col(BATCH).alias("day"), F.lit(rankings.COUNTRY_ROW_ID).alias("id"),
                          "salesman", "source", "total_amount")
+
+
+# ----------------------------------------------------------------------------
+# The same results stated in DuckDB SQL over the input tables.
+
+UPSERT_CITY_TOTALS_SQL = CITY_SALES_TOTALS_SQL
+UPSERT_SALESMAN_TOTALS_SQL = SALESMAN_TOTALS_SQL
+REFRESH_TOP_PER_CITY_SQL = TOP_SALES_PER_CITY_SQL
+
+REFRESH_TOP_COUNTRY_SQL = f"""
+WITH {DECODED_SALES_SQL},
+key_days AS (
+  SELECT salesman, source, CAST(log_time AS DATE) AS day, sum(amount) AS delta
+  FROM decoded GROUP BY ALL),
+running AS (
+  SELECT *, round(sum(delta) OVER (PARTITION BY salesman, source ORDER BY day ROWS UNBOUNDED PRECEDING), 2)
+         AS total FROM key_days),
+days AS (SELECT DISTINCT day FROM key_days),
+as_of AS (
+  SELECT d.day, r.salesman, r.source, arg_max(r.total, r.day) AS total
+  FROM days d JOIN running r ON r.day <= d.day GROUP BY d.day, r.salesman, r.source)
+SELECT day, 1 AS id, salesman, source, total::DECIMAL(14,2) AS total_amount FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY total DESC, salesman, source) AS rn FROM as_of)
+WHERE rn = 1
+"""

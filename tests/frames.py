@@ -26,9 +26,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6) if abs(v) < 1e12 else float(f"{v:.12g}")
+        return None if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
         return None if v != v else _norm(float(v))
     if isinstance(v, pd.Timestamp):
@@ -54,9 +52,25 @@ def query(con: duckdb.DuckDBPyConnection, sql: str) -> pd.DataFrame:
     return con.execute(sql).to_arrow_table().to_pandas()
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return round(v, 3)
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = [tuple(_norm(v) for v in rec) for rec in df[columns].itertuples(index=False, name=None)]
-    return sorted(out, key=repr)
+    return sorted(out, key=lambda r: repr(_coarse(r)))
 
 
 def diff(got: pd.DataFrame, expected: pd.DataFrame, columns: list[str] | None = None,
@@ -72,7 +86,7 @@ def diff(got: pd.DataFrame, expected: pd.DataFrame, columns: list[str] | None =
         e = [tuple(_norm(v) for v in r) for r in expected[columns].itertuples(index=False, name=None)]
     else:
         g, e = rows(got, columns), rows(expected, columns)
-    if g == e:
+    if len(g) == len(e) and all(_same(a, b) for a, b in zip(g, e)):
         return ""
     gs, es = set(map(repr, g)), set(map(repr, e))
     only_g = [r for r in g if repr(r) not in es][:3]
