@@ -51,6 +51,12 @@ SELECT courier_id, p.ts AS ts, p.lat AS lat, p.lon AS lon FROM latest
 WHERE p.ts > (SELECT max(ts) FROM delivery_events) - INTERVAL 15 MINUTE
 """
 
+COURIER_POSITIONS_SQL = f"""
+WITH {_PINGS_CTE_SQL}
+SELECT courier_id, p.ts AS ts, p.lat AS lat, p.lon AS lon FROM (
+  SELECT courier_id, arg_max({{'ts': ts, 'lat': lat, 'lon': lon}}, (ts, event_id)) AS p FROM pings GROUP BY courier_id)
+"""
+
 _WITHIN_CTE_SQL = f"""
 {_PINGS_CTE_SQL},
 orders AS (

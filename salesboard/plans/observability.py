@@ -105,7 +105,7 @@ SELECT DISTINCT i.namespace AS in_namespace, i.name AS in_name, job_namespace, j
 
 _CLEAN_SAMPLES = """
 clean AS (SELECT DISTINCT ON (ts, name, labels) ts, name, labels, value FROM metric_samples
-          WHERE NOT isnan(value) AND value IS NOT NULL)
+          WHERE value IS NOT NULL AND lower(CAST(value AS VARCHAR)) NOT IN ('nan', '-nan'))
 """
 
 SERVICE_UP_SQL = f"""
