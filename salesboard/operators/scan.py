@@ -55,7 +55,7 @@ def next_in_key(df: DataFrame, keys: list[str], order: list[str], point: str, ou
                 bucket: Column) -> DataFrame:
     """Add ``out`` = ``point`` of the next row of the same key (null for the last)."""
     b = df.withColumn("_bucket", bucket)
-    firsts = b.groupBy(*keys, "_bucket").agg(F.min(point).alias("_first"))
+    firsts = b.groupBy(*keys, "_bucket").agg(F.min_by(point, F.struct(*order)).alias("_first"))
     nxt = Window.partitionBy(*keys).orderBy("_bucket")
     follow = firsts.select(*keys, "_bucket", F.lead("_first").over(nxt).alias("_next_bucket_first"))
     joined = b.join(follow, keys + ["_bucket"])
