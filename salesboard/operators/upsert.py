@@ -4,7 +4,9 @@ Parquet has no ``MERGE``, so a keyed table is a folder of batches,
 ``<table>/batch=<id>/``. A batch holds the new absolute value of every key
 it changed. Writing a batch overwrites only its own partition, so replaying
 a batch is a no-op, and the current table is the value of each key in its
-latest batch. ``compact`` folds the batches into one snapshot batch.
+latest batch. ``compact`` writes the table as of a batch into
+``<table>_snapshots/batch=<id>/``; reads start from the newest snapshot and
+add only the batches after it, so their cost does not grow with history.
 """
 
 from __future__ import annotations
@@ -56,14 +58,28 @@ def read_batches(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table)
 
 
-def current(spark: SparkSession, table: str, keys: list[str],
-            drop_deleted: str | None = None) -> DataFrame:
-    """The table as of its latest batch: each key's row from its newest batch.
+def snapshots_of(table: str) -> str:
+    """Folder holding the compacted snapshots of a batch-log table."""
+    return f"{table.rstrip('/')}_snapshots"
 
-    With ``drop_deleted``, keys whose newest row has that boolean column set
-    are removed.
-    """
-    log = read_batches(spark, table)
+
+def _snapshot_ids(spark: SparkSession, table: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(snapshots_of(table))
+    fs = path.getFileSystem(conf)
+    if not fs.exists(path):
+        return []
+    ids = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{BATCH}=") and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
+def _newest(log: DataFrame, keys: list[str], drop_deleted: str | None) -> DataFrame:
     values = [c for c in log.columns if c not in keys and c != BATCH]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_r"))
     out = latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in values])
@@ -72,14 +88,41 @@ def current(spark: SparkSession, table: str, keys: list[str],
     return out
 
 
-def compact(spark: SparkSession, table: str, snapshot: str, keys: list[str]) -> None:
-    """Write the current table as a single batch into a new ``snapshot`` folder.
+def current(spark: SparkSession, table: str, keys: list[str],
+            drop_deleted: str | None = None, before: int | None = None) -> DataFrame:
+    """The table as of its latest batch: each key's row from its newest batch.
 
-    The source folder is never overwritten while it is read.
+    Reads the newest compacted snapshot (if any) and only the batches after
+    it, so the cost is bounded by the table size plus the batches since the
+    last compaction, not by the whole history. ``before`` ignores batches
+    (and snapshots) at or after that id. With ``drop_deleted``, keys whose
+    newest row has that boolean column set are removed.
     """
     log = read_batches(spark, table)
-    last = log.agg(F.max(BATCH)).first()[0]
-    write_batch(current(spark, table, keys), snapshot, last)
+    snaps = [i for i in _snapshot_ids(spark, table) if before is None or i < before]
+    if before is not None:
+        log = log.where(F.col(BATCH) < before)
+    if snaps:
+        last = snaps[-1]
+        snap = spark.read.parquet(f"{snapshots_of(table)}/{BATCH}={last}").withColumn(BATCH, F.lit(last))
+        log = snap.unionByName(log.where(F.col(BATCH) > last), allowMissingColumns=True)
+    return _newest(log, keys, drop_deleted)
+
+
+def compact(spark: SparkSession, table: str, keys: list[str], batch_id: int) -> None:
+    """Write the table as of ``batch_id`` as a snapshot for later reads.
+
+    The snapshot is built from the previous snapshot and the log only, never
+    from the folder it writes, so a replayed batch rewrites it identically.
+    Deletion markers are kept, so later reads still drop those keys.
+    """
+    log = read_batches(spark, table).where(F.col(BATCH) <= batch_id)
+    older = [i for i in _snapshot_ids(spark, table) if i < batch_id]
+    if older:
+        base = spark.read.parquet(f"{snapshots_of(table)}/{BATCH}={older[-1]}").withColumn(BATCH, F.lit(older[-1]))
+        log = base.unionByName(log.where(F.col(BATCH) > older[-1]), allowMissingColumns=True)
+    snapshot = _newest(log, keys, None)
+    snapshot.write.mode("overwrite").parquet(f"{snapshots_of(table)}/{BATCH}={batch_id}")
 
 
 def absolute_after_batches(deltas: DataFrame, keys: list[str], batch: str,

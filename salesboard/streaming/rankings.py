@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from salesboard.functions.text import round_cents
 from salesboard.operators import rankings, upsert
 from salesboard.operators.lineage_log import RunRecorder
+from salesboard.plans import storage as plans_storage
 from salesboard.schema import CITY_KEYS, SALESMAN_KEYS
 from salesboard.sources import event_log
-from salesboard.streaming.runtime import StreamJob
+from salesboard.streaming.runtime import StreamJob, start_without_idle_batches
 
 CAPTURE_DEDUP_DELAY = "1 hour"
 
@@ -47,14 +48,52 @@ def rejects_stream(log: DataFrame) -> DataFrame:
 
 def _totals_query(sales: DataFrame, keys: list[str], name: str, checkpoint: str, handler):
     agg = sales.groupBy(*keys).agg(F.sum("amount").alias("total"))
-    return (agg.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{checkpoint}/{name}")
-            .foreachBatch(handler).start())
+    writer = (agg.writeStream.outputMode("update")
+              .option("checkpointLocation", f"{checkpoint}/{name}").foreachBatch(handler))
+    return start_without_idle_batches(sales.sparkSession, writer)
 
 
 def _quarantine_query(log: DataFrame, table: str, checkpoint: str):
-    return (rejects_stream(log).writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", f"{checkpoint}/quarantine").option("path", table).start())
+    writer = (rejects_stream(log).writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", f"{checkpoint}/quarantine").option("path", table))
+    return start_without_idle_batches(log.sparkSession, writer)
+
+
+COMPACT_EVERY = 16
+
+
+def _maybe_compact(spark: SparkSession, table: str, keys: list[str], batch_id: int) -> None:
+    if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+        upsert.compact(spark, table, keys, batch_id)
+
+
+def refreshed_winners(changed: DataFrame, previous: DataFrame, stored_totals, group: list[str]) -> DataFrame:
+    """Winners of the groups touched by ``changed``, ranked among all their totals.
+
+    A group's previous winner beats every key that did not change, so unless
+    that winner's own total fell, the new winner is the best of the previous
+    winner and the changed keys. Only groups whose winner fell are re-ranked
+    from the stored totals (``stored_totals()`` is called only then).
+    """
+    keys = group + ["salesman", "source"]
+    prev = previous.join(changed.select(*group).distinct(), group, "left_semi") if group else previous
+    moved = prev.alias("p").join(changed.alias("c"), keys, "inner").where(
+        F.col("c.total_amount") < F.col("p.total_amount"))
+    fell = moved.select(*group).distinct() if group else moved.select(F.lit(1).alias("_all")).limit(1)
+    if group:
+        fast_changed = changed.join(fell, group, "left_anti")
+        fast_prev = prev.join(fell, group, "left_anti").join(changed.select(*keys), keys, "left_anti")
+    else:
+        if fell.count() > 0:
+            return rankings.top_salesman_country(stored_totals())
+        fast_changed = changed
+        fast_prev = prev.join(changed.select(*keys), keys, "left_anti")
+    candidates = fast_changed.select(*keys, "total_amount").unionByName(fast_prev.select(*keys, "total_amount"))
+    if not group:
+        return rankings.top_salesman_country(candidates)
+    fast = rankings.top_sales_per_city(candidates)
+    slow = rankings.top_sales_per_city(stored_totals().join(fell, group, "left_semi"))
+    return fast.unionByName(slow)
 
 
 def start_city_totals(spark: SparkSession, log: DataFrame, out: str, checkpoint: str,
@@ -65,13 +104,20 @@ def start_city_totals(spark: SparkSession, log: DataFrame, out: str, checkpoint:
         tables["top_sales_per_city"] = f"{out}/top_sales_per_city"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(*CITY_KEYS, "total", round_cents(F.col("total")).alias("total_amount"))
+        changed = batch.select(*CITY_KEYS, "total", round_cents(F.col("total")).alias("total_amount")).persist()
         upsert.write_batch(changed, tables["city_sales_totals"], batch_id)
         if winners:
-            touched = changed.select("city").distinct()
-            current = upsert.current(spark, tables["city_sales_totals"], CITY_KEYS)
-            city_rows = current.join(touched, "city", "left_semi")
-            upsert.write_batch(rankings.top_sales_per_city(city_rows), tables["top_sales_per_city"], batch_id)
+            board = tables["top_sales_per_city"]
+            previous = (upsert.current(spark, board, ["city"], before=batch_id)
+                        if plans_storage.read_if_any(spark, board) is not None
+                        else changed.limit(0).select("city", "salesman", "source", "total_amount"))
+            fresh = refreshed_winners(
+                changed, previous,
+                lambda: upsert.current(spark, tables["city_sales_totals"], CITY_KEYS), ["city"])
+            upsert.write_batch(fresh, board, batch_id)
+            _maybe_compact(spark, board, ["city"], batch_id)
+        _maybe_compact(spark, tables["city_sales_totals"], CITY_KEYS, batch_id)
+        changed.unpersist()
 
     queries = [_totals_query(decoded_stream(log), CITY_KEYS, "city_totals", checkpoint, handle)]
     if quarantine:
@@ -88,11 +134,24 @@ def start_salesman_totals(spark: SparkSession, log: DataFrame, out: str, checkpo
         tables["top_salesman_country"] = f"{out}/top_salesman_country"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(*SALESMAN_KEYS, "total", round_cents(F.col("total")).alias("total_amount"))
+        changed = batch.select(*SALESMAN_KEYS, "total", round_cents(F.col("total")).alias("total_amount")).persist()
         upsert.write_batch(changed, tables["salesman_totals"], batch_id)
         if winner:
-            current = upsert.current(spark, tables["salesman_totals"], SALESMAN_KEYS)
-            upsert.write_batch(rankings.top_salesman_country(current), tables["top_salesman_country"], batch_id)
+            board = tables["top_salesman_country"]
+            stored = plans_storage.read_if_any(spark, board)
+            if stored is None:
+                previous = changed.limit(0).select("salesman", "source", "total_amount")
+            else:
+                before = stored.where(F.col(upsert.BATCH) < batch_id)
+                last = before.agg(F.max(upsert.BATCH).alias("_last"))
+                previous = before.join(last, before[upsert.BATCH] == last["_last"]).select(
+                    "salesman", "source", "total_amount")
+            fresh = refreshed_winners(
+                changed, previous,
+                lambda: upsert.current(spark, tables["salesman_totals"], SALESMAN_KEYS), [])
+            upsert.write_batch(fresh, board, batch_id)
+        _maybe_compact(spark, tables["salesman_totals"], SALESMAN_KEYS, batch_id)
+        changed.unpersist()
 
     q = _totals_query(decoded_stream(log), SALESMAN_KEYS, "salesman_totals", checkpoint, handle)
     return StreamJob([q], tables)

@@ -25,6 +25,28 @@ def stream_folder(spark: SparkSession, folder: str, schema: StructType,
     return zoned(reader.parquet(folder))
 
 
+NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+
+def start_without_idle_batches(spark: SparkSession, writer) -> StreamingQuery:
+    """Start a query that runs micro-batches only when data arrives.
+
+    For queries whose watermark only bounds de-duplication state, an extra
+    batch after each one just to evict state is wasted work; eviction then
+    happens with the next batch of data. The session setting is restored
+    right after the start (the query keeps its own copy).
+    """
+    previous = spark.conf.get(NO_DATA_BATCHES, None)
+    spark.conf.set(NO_DATA_BATCHES, "false")
+    try:
+        return writer.start()
+    finally:
+        if previous is None:
+            spark.conf.unset(NO_DATA_BATCHES)
+        else:
+            spark.conf.set(NO_DATA_BATCHES, previous)
+
+
 @dataclass
 class StreamJob:
     """The running queries of one streaming job and where it writes."""

@@ -233,3 +233,23 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     assert {r.k: r.total_amount for r in once} == {"a": Decimal("5.00"), "b": Decimal("2.00")}
     stored = save_and_reload(spark, first, f"{scratch}/copy")
     assert stored.count() == 2
+
+
+def test_compacted_reads_equal_full_reads(spark, scratch):
+    table = f"{scratch}/log"
+    schema = "k string, v long, gone boolean"
+    for b in range(6):
+        rows = [(f"k{(b + i) % 4}", b * 10 + i, (b + i) % 5 == 0) for i in range(3)]
+        upsert.write_batch(spark.createDataFrame(rows, schema), table, b)
+        if b == 3:
+            full = sorted(upsert.current(spark, table, ["k"], drop_deleted="gone").collect())
+            upsert.compact(spark, table, ["k"], 3)
+            upsert.compact(spark, table, ["k"], 3)
+            assert sorted(upsert.current(spark, table, ["k"], drop_deleted="gone").collect()) == full
+    latest = {}
+    for b in range(6):
+        for i in range(3):
+            latest[f"k{(b + i) % 4}"] = (b * 10 + i, (b + i) % 5 == 0)
+    expected = sorted((k, v) for k, (v, gone) in latest.items() if not gone)
+    got = sorted((r.k, r.v) for r in upsert.current(spark, table, ["k"], drop_deleted="gone").collect())
+    assert got == expected
