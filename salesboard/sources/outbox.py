@@ -57,16 +57,22 @@ def mark_published(outbox: DataFrame, published_ids: DataFrame) -> DataFrame:
 
 def scan_jdbc_sales(spark: SparkSession, url: str, table: str,
                     properties: dict[str, str] | None = None,
+                    predicates: list[str] | None = None,
                     partition_column: str | None = None, lower_bound: int | None = None,
                     upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
-    """Read the outbox table over JDBC.
+    """Read the outbox table over JDBC, in parallel.
 
-    Give a numeric ``partition_column`` with bounds to split the scan into
-    parallel range queries; filters and the column list are pushed into the
+    Either ``predicates`` (one WHERE clause per partition, for example
+    ranges of ``event_time`` or hash buckets of ``sale_id``) or a numeric
+    ``partition_column`` with bounds split the scan into parallel queries.
+    Filters and the column list applied afterwards are pushed into the
     generated SQL by Spark.
     """
+    props = dict(properties or {})
+    if predicates:
+        return spark.read.jdbc(url, table, predicates=predicates, properties=props).select(*OUTBOX_COLUMNS)
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-    for key, value in (properties or {}).items():
+    for key, value in props.items():
         reader = reader.option(key, value)
     if partition_column:
         reader = (reader.option("partitionColumn", partition_column)
