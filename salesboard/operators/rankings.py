@@ -45,14 +45,15 @@ def serve_top_sales_per_city(stored: DataFrame) -> DataFrame:
 def serve_top_salesman_country(spark: SparkSession, stored: DataFrame) -> DataFrame:
     """The overall winner as the endpoint returns it: always exactly one row.
 
-    ``("", "", 0.0)`` when the stored table holds no row with id 1.
+    ``("", "", 0.0)`` when the stored table holds no row with id 1. The
+    stored row and the empty answer are ranked in one aggregate, so no join
+    is needed.
     """
-    anchor = spark.range(1).select(F.lit(COUNTRY_ROW_ID).alias("id"))
-    row = stored.where(F.col("id") == COUNTRY_ROW_ID).select(
-        "id", "salesman", "source", "total_amount").limit(1)
-    joined = anchor.join(row, "id", "left")
-    return joined.select(
-        F.coalesce(F.col("salesman"), F.lit("")).alias("salesman"),
-        F.coalesce(F.col("source"), F.lit("")).alias("source"),
-        F.coalesce(F.col("total_amount").cast("double"), F.lit(0.0)).alias("totalAmount"),
-    )
+    found = stored.where(F.col("id") == COUNTRY_ROW_ID).select(
+        F.struct(F.lit(1).alias("prio"), "salesman", "source",
+                 F.col("total_amount").cast("double").alias("totalAmount")).alias("r"))
+    empty = spark.range(1).select(
+        F.struct(F.lit(0).alias("prio"), F.lit("").alias("salesman"), F.lit("").alias("source"),
+                 F.lit(0.0).alias("totalAmount")).alias("r"))
+    best = found.unionByName(empty).agg(F.max("r").alias("r"))
+    return best.select("r.salesman", "r.source", "r.totalAmount")
