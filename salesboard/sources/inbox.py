@@ -50,7 +50,7 @@ def _csv_fields(line: Column) -> Column:
     return F.split(F.regexp_replace(line, ",+$", ""), ",")
 
 
-def _line_status(line: Column, index: Column, stop_on_bad: bool) -> Column:
+def line_status(line: Column, index: Column) -> Column:
     """Status of one line before the stop rule (``index`` is 0-based)."""
     fields = _csv_fields(line)
     amount = ctl_trim(F.get(fields, 3))
@@ -71,7 +71,7 @@ def csv_line_status(inbox: DataFrame, stop_on_bad: bool = True) -> DataFrame:
     """
     files = inbox.where(F.col("file_name").endswith(CSV_SUFFIX))
     with_lines = files.select("file_name", "modified_at", _csv_lines(F.col("content")).alias("lines"))
-    statuses = F.transform("lines", lambda line, i: _line_status(line, i, stop_on_bad))
+    statuses = F.transform("lines", lambda line, i: line_status(line, i))
     with_status = with_lines.select(
         "file_name", "modified_at", "lines", statuses.alias("statuses"),
         F.array_position(statuses, F.lit(BAD_AMOUNT)).alias("stop_at"))
@@ -89,7 +89,8 @@ def csv_line_status(inbox: DataFrame, stop_on_bad: bool = True) -> DataFrame:
                            status.alias("status"))
 
 
-def _csv_sales(lines: DataFrame) -> DataFrame:
+def csv_sales(lines: DataFrame) -> DataFrame:
+    """Canonical sales from CSV lines already known to be kept."""
     fields = _csv_fields(F.col("line"))
 
     def field(i: int) -> Column:
@@ -123,7 +124,7 @@ def scan_csv_sales(inbox: DataFrame, on_bad_amount: str = "stop") -> DataFrame:
     if on_bad_amount not in ("stop", "skip"):
         raise ValueError("on_bad_amount must be 'stop' or 'skip'")
     lines = csv_line_status(inbox, stop_on_bad=on_bad_amount == "stop")
-    return _csv_sales(lines.where(F.col("status") == KEPT))
+    return csv_sales(lines.where(F.col("status") == KEPT))
 
 
 # --------------------------------------------------------------- JSON files

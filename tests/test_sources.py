@@ -71,3 +71,28 @@ def test_landing_folder_reads_like_the_inbox_table(spark, scratch):
     q.processAllAvailable()
     q.stop()
     assert spark.table("landed_files").select(F.count("*")).first()[0] == 2
+
+
+def test_split_csv_folder_equals_whole_file_parse(spark, scratch):
+    folder = f"{scratch}/big"
+    os.makedirs(folder)
+    lines = ["saleId,city,salesman,amount,eventTime,source"]
+    for i in range(3000):
+        amount = "oops" if i == 2500 else ("NaN" if i % 97 == 0 else f"{i}.25")
+        lines.append(f"b{i},City {i % 7},Seller {i % 13},{amount},2026-01-01T00:00:00Z" + (",WS" if i % 2 else ""))
+    with open(os.path.join(folder, "big.csv"), "w", encoding="utf-8") as fh:
+        fh.write("\r\n".join(lines) + "\r\n")
+    with open(os.path.join(folder, "small.csv"), "w", encoding="utf-8") as fh:
+        fh.write("h\n,X,Y,1,t\nq,X,Y,2,t,\n")
+    key = "spark.sql.files.maxPartitionBytes"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "8192")
+    try:
+        assert landing.csv_folder_lines(spark, folder).rdd.getNumPartitions() > 4
+        for mode in ("stop", "skip"):
+            split = sorted(landing.scan_csv_folder(spark, folder, mode).collect())
+            whole = sorted(inbox.scan_csv_sales(landing.read_inbox_folder(spark, folder), mode).collect())
+            assert split == whole
+        assert len(split) > 2500
+    finally:
+        spark.conf.set(key, previous)
