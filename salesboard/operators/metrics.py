@@ -86,11 +86,11 @@ def counter_rates(samples: DataFrame, width_s: int) -> DataFrame:
 def service_up(samples: DataFrame, jobs: list[str] = SALES_JOBS, lookback_s: int = GAUGE_LOOKBACK) -> DataFrame:
     """Per job, the maximum of each ``up`` series' latest sample before ``at``.
 
-    ``at`` is the latest sample time of the whole table; a series counts
+    ``at`` is the latest time of any row of the table; a series counts
     when its latest sample lies in ``(at - lookback, at]``.
     """
     clean = clean_samples(samples)
-    at = clean.select(F.max("ts")).scalar()
+    at = samples.select(F.max(F.col("ts").cast("timestamp"))).scalar()
     up = clean.where((F.col("name") == "up") & label(F.col("labels"), "job").isin(*jobs))
     recent = up.where((F.col("ts") > at - F.expr(f"INTERVAL {lookback_s} SECONDS")) & (F.col("ts") <= at))
     latest = recent.groupBy("labels").agg(F.max_by("value", "ts").alias("value"))

@@ -110,7 +110,7 @@ clean AS (SELECT DISTINCT ON (ts, name, labels) ts, name, labels, value FROM met
 
 SERVICE_UP_SQL = f"""
 WITH {_CLEAN_SAMPLES},
-latest_scrape AS (SELECT max(ts) AS t_max FROM clean),
+latest_scrape AS (SELECT max(ts) AS t_max FROM metric_samples),
 up AS (SELECT c.*, {_label_sql("job")} AS job FROM clean c, latest_scrape l
        WHERE name = 'up' AND ts > l.t_max - INTERVAL 300 SECOND AND ts <= l.t_max),
 latest AS (SELECT job, labels, arg_max(value, ts) AS value FROM up

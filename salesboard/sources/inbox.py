@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesboard.functions.text import (
-    ctl_trim, is_blank, is_non_finite_text, is_number_text, parse_iso_timestamp,
+    ctl_trim, is_non_finite_text, is_number_text, parse_iso_timestamp,
 )
 from salesboard.schema import WIRE_TEXT_DDL
 
