@@ -39,6 +39,41 @@ def resolve_voter_identity(logins: DataFrame, salt: str = DEFAULT_SALT) -> DataF
                            voter_id(F.col("_identity"), salt).alias("voter_id"))
 
 
+def register_voters(logins: DataFrame, users: DataFrame | None, identities: DataFrame | None,
+                    salt: str = DEFAULT_SALT) -> tuple[DataFrame, DataFrame]:
+    """Get or create users and voter identities for a batch of sign-ins.
+
+    ``users`` (``user_id, auth_provider, auth_provider_id, created_at``) gets
+    one row per new provider identity; ``identities`` (``voter_id, user_id,
+    identity_hash, created_at``) one row per new verified person. Existing
+    rows never change, so a replayed batch adds nothing. Ids are hashes of
+    their keys, so every task and every run derives the same id. No email
+    or phone is kept. Returns the two tables after the batch.
+    """
+    accounts = logins.groupBy("auth_provider", "auth_provider_id").agg(
+        F.min(F.col("ts").cast("timestamp")).alias("created_at"))
+    accounts = accounts.withColumn("user_id", F.sha2(F.concat_ws(
+        "\u0000", F.lit("user"), "auth_provider", "auth_provider_id"), 256)).select(
+        "user_id", "auth_provider", "auth_provider_id", "created_at")
+    if users is None:
+        users = accounts.limit(0)
+    new_users = accounts.join(users.select("auth_provider", "auth_provider_id"),
+                              ["auth_provider", "auth_provider_id"], "left_anti")
+    users_after = users.unionByName(new_users)
+    verified = logins.where(F.col("verified_identity").isNotNull()).groupBy("verified_identity").agg(
+        F.min_by(F.struct("auth_provider", "auth_provider_id"), F.struct("ts", "login_id")).alias("first"),
+        F.min(F.col("ts").cast("timestamp")).alias("created_at"))
+    people = verified.select(
+        voter_id(F.col("verified_identity"), salt).alias("voter_id"),
+        F.sha2(F.concat_ws("\u0000", F.lit("user"), "first.auth_provider", "first.auth_provider_id"),
+               256).alias("user_id"),
+        voter_id(F.col("verified_identity"), salt).alias("identity_hash"), "created_at")
+    if identities is None:
+        identities = people.limit(0)
+    new_people = people.join(identities.select("identity_hash"), "identity_hash", "left_anti")
+    return users_after, identities.unionByName(new_people.select(*identities.columns))
+
+
 def distinct_attempts(attempts: DataFrame) -> DataFrame:
     """One row per ``vote_id`` (client retries repeat whole rows)."""
     return attempts.dropDuplicates(["vote_id"]).withColumn("ts", F.col("ts").cast("timestamp"))

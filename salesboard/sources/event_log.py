@@ -111,3 +111,16 @@ def encode_events(sales: DataFrame, amount_type: str = "decimal(18,6)") -> DataF
     extra = [c for c in sales.columns if c not in ("sale_id", "city", "salesman", "amount",
                                                    "event_time", "source")]
     return sales.select(F.col("sale_id").alias("key"), value.alias("value"), *extra)
+
+
+def scan_event_log(spark, folder: str, stream: bool = False, schema=None):
+    """The stored event log (``key``, ``value`` plus position columns), as a
+    batch table or, with ``stream=True``, as a stream of newly landed files.
+
+    A stream needs the log's ``schema`` (take it from a batch read).
+    """
+    if stream:
+        if schema is None:
+            schema = spark.read.parquet(folder).schema
+        return spark.readStream.schema(schema).parquet(folder)
+    return spark.read.parquet(folder)

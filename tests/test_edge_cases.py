@@ -253,3 +253,25 @@ def test_compacted_reads_equal_full_reads(spark, scratch):
     expected = sorted((k, v) for k, (v, gone) in latest.items() if not gone)
     got = sorted((r.k, r.v) for r in upsert.current(spark, table, ["k"], drop_deleted="gone").collect())
     assert got == expected
+
+
+def test_register_voters_gets_or_creates(spark):
+    # Made-up sign-ins: one person through two providers, one unverified account.
+    from salesboard.operators import votes
+    ddl = ("login_id long, ts timestamp, auth_provider string, auth_provider_id string, email string, "
+           "phone string, verified_identity string")
+    first = spark.createDataFrame([(1, T0, "google", "g1", "a@x", None, "DOC-1"),
+                                   (2, T0, "apple", "a1", None, None, None)], ddl)
+    later = spark.createDataFrame([(3, T0 + dt.timedelta(days=1), "apple", "a1", None, None, "DOC-1"),
+                                   (4, T0 + dt.timedelta(days=1), "google", "g2", None, None, "DOC-2")], ddl)
+    users, people = votes.register_voters(first, None, None)
+    users, people = votes.register_voters(later, users, people)
+    again_users, again_people = votes.register_voters(later, users, people)
+    assert users.count() == 3 and people.count() == 2
+    assert sorted(again_users.collect()) == sorted(users.collect())
+    assert sorted(again_people.collect()) == sorted(people.collect())
+    assert "email" not in users.columns and "phone" not in people.columns
+    resolved = {(r.auth_provider, r.auth_provider_id): r.voter_id
+                for r in votes.resolve_voter_identity(first.unionByName(later)).collect()}
+    assert resolved[("google", "g1")] == resolved[("apple", "a1")]
+    assert set(r.voter_id for r in people.collect()) == {resolved[("google", "g1")], resolved[("google", "g2")]}
