@@ -49,7 +49,7 @@ def _norm(v):
 
 def query(con: duckdb.DuckDBPyConnection, sql: str) -> pd.DataFrame:
     """Run SQL and return a pandas frame, decimals kept exact."""
-    return con.execute(sql).to_arrow_table().to_pandas()
+    return con.sql(sql).to_arrow_table().to_pandas()
 
 
 def _coarse(v):
