@@ -25,6 +25,10 @@ from salesboard.session import new_run_dir
 
 BATCH = upsert.BATCH
 
+# Largest day index that is broadcast to every task (a century of days is
+# about 36,500 rows); a longer history is joined with a shuffle instead.
+MAX_BROADCAST_DAYS = 200_000
+
 
 def day_batches(sales: DataFrame, keys: list[str]) -> DataFrame:
     """Per batch (UTC day of ``log_time``), each changed key's new total,
@@ -70,7 +74,9 @@ def winners_after_batches(batches: DataFrame, group: list[str], keys: list[str])
     Returns ``group..., batch, salesman, source, total_amount``.
     """
     days, n = _day_index(batches)
-    b = batches.join(F.broadcast(days), BATCH)
+    if n <= MAX_BROADCAST_DAYS:
+        days = F.broadcast(days)
+    b = batches.join(days, BATCH)
     nxt = Window.partitionBy(*keys).orderBy("point")
     intervals = b.select(*group, *keys, "total_amount", F.col("point").alias("lo"),
                          (F.coalesce(F.lead("point").over(nxt), F.lit(n)) - 1).alias("hi"))
@@ -78,7 +84,7 @@ def winners_after_batches(batches: DataFrame, group: list[str], keys: list[str])
         (-F.col("total_amount")).alias("neg"), "salesman", "source"))
     touched = b.select(*group, "point").distinct()
     best = leader_at_points(intervals, touched, group, "rank", n)
-    out = best.join(F.broadcast(days), "point")
+    out = best.join(days, "point")
     return out.select(*group, BATCH, "best.salesman", "best.source",
                       (-F.col("best.neg")).cast("decimal(14,2)").alias("total_amount"))
 
