@@ -95,6 +95,13 @@ def couriers_within_radius(events: DataFrame, radius_km: float = RADIUS_KM,
     p = p.withColumn("row", _lat_row(F.col("lat"), step))
     p = p.withColumn("cell", _lon_cell(F.col("lon"), _lon_width(F.col("row"), step)))
     p = p.withColumn("tb", F.floor(F.unix_seconds("ts") / ttl_s).cast("bigint"))
+    # A bucket is one lifetime wide, so a courier has a ping in an order's
+    # window [ts - ttl, ts] within a cell exactly when its earliest ping in the
+    # order's own bucket is not after the order, or its latest ping in the
+    # bucket before is not older than the lifetime. Frequent pings therefore
+    # shrink to two times per courier, cell and bucket before the join.
+    cells = p.groupBy("courier_id", "row", "cell", "tb").agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
 
     o = new_orders(events)
     o = o.withColumn("orow", _lat_row(F.col("lat"), step))
@@ -108,9 +115,10 @@ def couriers_within_radius(events: DataFrame, radius_km: float = RADIUS_KM,
               .withColumn("_tb0", F.floor(F.unix_seconds("ts") / ttl_s).cast("bigint"))
               .withColumn("tb", F.explode(F.array(F.col("_tb0") - 1, F.col("_tb0"))))
               .select("order_id", F.col("ts").alias("o_ts"), F.col("lat").alias("o_lat"),
-                      F.col("lon").alias("o_lon"), "row", "cell", "tb"))
-    near = probes.join(p, ["row", "cell", "tb"]).where(
-        (F.col("ts") <= F.col("o_ts")) & (F.col("ts") >= F.col("o_ts") - F.expr(f"INTERVAL {ttl_s} SECONDS")))
+                      F.col("lon").alias("o_lon"), "row", "cell", "tb", F.col("_tb0").alias("o_tb")))
+    near = probes.join(cells, ["row", "cell", "tb"]).where(
+        F.when(F.col("tb") == F.col("o_tb"), F.col("first_ts") <= F.col("o_ts"))
+        .otherwise(F.col("last_ts") >= F.col("o_ts") - F.expr(f"INTERVAL {ttl_s} SECONDS")))
     candidates = near.select("order_id", "courier_id", "o_ts", "o_lat", "o_lon").distinct()
 
     # The courier's position for the order is its latest ping in the window,

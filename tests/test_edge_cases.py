@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from salesboard.functions.hashing import string_hash32
-from salesboard.operators import metrics, rankings, totals, upsert
+from salesboard.operators import delivery, metrics, rankings, totals, upsert
 from salesboard.operators.traffic import rollout_assign
 from salesboard.plans.storage import save_and_reload
 from salesboard.sources import event_log, feeds, inbox, outbox
@@ -275,3 +275,37 @@ def test_register_voters_gets_or_creates(spark):
                 for r in votes.resolve_voter_identity(first.unionByName(later)).collect()}
     assert resolved[("google", "g1")] == resolved[("apple", "a1")]
     assert set(r.voter_id for r in people.collect()) == {resolved[("google", "g1")], resolved[("google", "g2")]}
+
+
+def test_couriers_on_the_edges_of_the_position_lifetime(spark):
+    """Pings exactly at the window's ends count; one second outside does not,
+    and a courier's position is its latest ping inside the window."""
+    order_at = dt.datetime(2026, 3, 1, 10, 7, 30)
+    ttl = dt.timedelta(seconds=delivery.POSITION_TTL_S)
+    near, far = (-8.05, -34.89), (-8.15, -34.9)
+    rows = [("o-1", None, "order_created", order_at, -8.05, -34.9)]
+
+    def ping(courier, at, where):
+        rows.append((None, courier, "courier_location", at, *where))
+
+    ping("c1", order_at - ttl, near)
+    ping("c2", order_at - ttl - dt.timedelta(seconds=1), near)
+    ping("c3", order_at, near)
+    ping("c4", order_at + dt.timedelta(seconds=1), near)
+    for minute in (1, 3, 5):
+        ping("c5", dt.datetime(2026, 3, 1, 10, minute), near)
+    ping("c5", dt.datetime(2026, 3, 1, 10, 7), far)
+    ping("c5", dt.datetime(2026, 3, 1, 10, 8), near)
+    ping("c6", dt.datetime(2026, 3, 1, 10, 14), near)
+    ping("c6", dt.datetime(2026, 3, 1, 9, 50), near)
+    ping("c7", dt.datetime(2026, 3, 1, 9, 55), near)
+    ping("c7", dt.datetime(2026, 3, 1, 10, 0), (-8.05, -34.905))
+    ping("c8", order_at, far)
+    events = spark.createDataFrame(
+        [(i, "delivery", o, c, t, ts, lat, lon, None) for i, (o, c, t, ts, lat, lon) in enumerate(rows)],
+        "event_id long, topic string, order_id string, courier_id string, event_type string, "
+        "ts timestamp, lat double, lon double, amount double")
+    got = delivery.couriers_within_radius(events).orderBy("rank").collect()
+    assert [r.courier_id for r in got] == ["c7", "c1", "c3"]
+    assert [r.rank for r in got] == [1, 2, 3]
+    assert got[0].distance_km < 1.0 < got[1].distance_km
