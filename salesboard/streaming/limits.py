@@ -1,19 +1,21 @@
 """Rate-limit breaches over a streamed request log.
 
-Requests are grouped per client address and UTC clock minute with a
-10-minute watermark on request time; a window is emitted once, when it is
-final (10 minutes after it ends), carrying its requests. Each emitted
-window's requests are then ranked by ``(ts, request_id)`` and those beyond
-the limit are appended to the breaches table. A window holds one client's
-requests of one minute, so its size is bounded by that client's rate.
+Requests are grouped per client address, UTC clock minute and second with a
+10-minute watermark on request time. All seconds of a minute are emitted
+together, once, when the minute is final (10 minutes after it ends), each
+carrying its own requests, so a state row holds one client's requests of one
+second rather than of a whole minute. Each emitted minute over the limit is
+then ranked by ``(ts, request_id)`` with the same per-second two-level scan
+as the batch job, and the requests beyond the limit are appended to the
+breaches table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesboard.operators import upsert
+from salesboard.operators import traffic, upsert
 from salesboard.streaming.runtime import StreamJob
 
 LATENESS = "10 minutes"
@@ -24,19 +26,20 @@ def start_rate_limit_breaches(spark: SparkSession, log: DataFrame, table: str, c
     """Append requests beyond ``limit`` per key and minute once their window is final."""
     rows = log.select("request_id", key, F.col("ts").cast("timestamp").alias("ts"))
     rows = rows.withWatermark("ts", LATENESS).where(F.col(key).isNotNull())
-    windows = rows.groupBy(key, F.window("ts", "1 minute").alias("w")).agg(
+    second = F.floor(F.unix_micros("ts") / 1_000_000).cast("bigint").alias("second")
+    seconds = rows.groupBy(key, F.window("ts", "1 minute").alias("w"), second).agg(
         F.count(F.lit(1)).alias("n"),
         F.collect_list(F.struct("ts", "request_id")).alias("reqs"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        over = batch.where(F.col("n") > limit).select(
-            key, F.col("w.start").alias("window_start"), F.explode("reqs").alias("r"))
-        order = Window.partitionBy(key, "window_start").orderBy("r.ts", "r.request_id")
-        ranked = over.select(F.col("r.request_id").alias("request_id"), key, "window_start",
-                             F.row_number().over(order).cast("bigint").alias("n"))
-        upsert.write_batch(ranked.where(F.col("n") > limit), table, batch_id)
-
-    q = (windows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+        batch = batch.persist()
+        over = batch.groupBy(key, "w").agg(F.sum("n").alias("total")).where(F.col("total") > limit)
+        reqs = batch.join(over, [key, "w"], "left_semi").select(key, F.explode("reqs").alias("r"))
+        requests = reqs.select(F.col("r.request_id").alias("request_id"), key, F.col("r.ts").alias("ts"))
+        upsert.write_batch(traffic.rate_limit_breaches(requests, limit, key), table, batch_id)
+        batch.unpersist()
+
+    q = (seconds.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
          .foreachBatch(handle).start())
     return StreamJob([q], {"table": table})
 
