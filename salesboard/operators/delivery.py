@@ -122,13 +122,20 @@ def couriers_within_radius(events: DataFrame, radius_km: float = RADIUS_KM,
     candidates = near.select("order_id", "courier_id", "o_ts", "o_lat", "o_lon").distinct()
 
     # The courier's position for the order is its latest ping in the window,
-    # wherever it is; look it up per candidate in the two possible buckets.
-    c = (candidates.withColumn("_tb0", F.floor(F.unix_seconds("o_ts") / ttl_s).cast("bigint"))
-         .withColumn("tb", F.explode(F.array(F.col("_tb0") - 1, F.col("_tb0")))).drop("_tb0"))
+    # wherever it is. In the order's own bucket that is the latest ping not
+    # after the order; in the bucket before, every ping precedes the order, so
+    # only that bucket's newest ping can matter.
+    o_tb = F.floor(F.unix_seconds("o_ts") / ttl_s).cast("bigint")
     own = p.select("courier_id", "tb", F.col("ts").alias("p_ts"), "event_id",
                    F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"))
-    inwin = c.join(own, ["courier_id", "tb"]).where(
-        (F.col("p_ts") <= F.col("o_ts")) & (F.col("p_ts") >= F.col("o_ts") - F.expr(f"INTERVAL {ttl_s} SECONDS")))
+    newest = own.groupBy("courier_id", "tb").agg(
+        F.max_by(F.struct("p_ts", "event_id", "p_lat", "p_lon"), F.struct("p_ts", "event_id")).alias("n")
+    ).select("courier_id", "tb", "n.*")
+    same = candidates.withColumn("tb", o_tb).join(own, ["courier_id", "tb"]).where(
+        F.col("p_ts") <= F.col("o_ts"))
+    before = candidates.withColumn("tb", o_tb - 1).join(newest, ["courier_id", "tb"]).where(
+        F.col("p_ts") >= F.col("o_ts") - F.expr(f"INTERVAL {ttl_s} SECONDS"))
+    inwin = same.unionByName(before)
     latest = inwin.groupBy("order_id", "courier_id", "o_lat", "o_lon").agg(
         F.max_by(F.struct("p_lat", "p_lon"), F.struct("p_ts", "event_id")).alias("pos"))
     dist = latest.select("order_id", "courier_id",
