@@ -8,9 +8,9 @@ import json
 from decimal import Decimal
 
 from salesboard.operators import rankings as batch_rankings
-from salesboard.operators import totals
+from salesboard.operators import totals, traffic
 from salesboard.sources import event_log
-from salesboard.streaming import rankings, tracking
+from salesboard.streaming import limits, rankings, tracking
 from salesboard.streaming.runtime import stream_folder
 
 LOG_DDL = "log_partition int, log_offset long, log_time timestamp, key string, value string"
@@ -98,3 +98,49 @@ def test_stream_backlog_deletes_acked(spark, scratch):
     job.stop()
     out = [(r.id, r.status, r.attempts) for r in tracking.keyed_table(spark, job, ["id"], deletes=True).collect()]
     assert out == [(2, "queued", 1)]
+
+
+def test_stream_rate_limit_breaches_equal_batch(spark, scratch):
+    """Made-up requests: one busy client over the limit across many seconds,
+    with tied timestamps, a second client just over it and rows without an
+    address; a later request moves event time on so the minutes become final."""
+    ddl = "request_id long, remote_addr string, ts timestamp"
+    rows, rid = [], 0
+    minute = dt.datetime(2026, 1, 1, 10, 0)
+    for i in range(40):
+        rid += 1
+        rows.append((rid, "10.0.0.1", minute + dt.timedelta(seconds=i // 3)))
+    for i in range(7):
+        rid += 1
+        rows.append((rid, "10.0.0.2", minute + dt.timedelta(seconds=50 - i)))
+    for i in range(3):
+        rid += 1
+        rows.append((rid, "10.0.0.1", minute + dt.timedelta(minutes=1, seconds=i)))
+        rid += 1
+        rows.append((rid, None, minute + dt.timedelta(seconds=i)))
+    rows.append((rid + 1, "10.0.0.9", minute + dt.timedelta(hours=1)))
+
+    landing = f"{scratch}/landing"
+    schema = spark.createDataFrame(rows, ddl).schema
+    ordered = sorted(rows, key=lambda r: (r[2], r[0]))
+    cuts = [ordered[:20], ordered[20:45], ordered[45:]]
+
+    def start():
+        return limits.start_rate_limit_breaches(spark, stream_folder(spark, landing, schema),
+                                                f"{scratch}/breaches", f"{scratch}/ck", limit=5)
+
+    spark.createDataFrame(cuts[0], ddl).write.parquet(landing)
+    job = start()
+    job.process_all_available()
+    spark.createDataFrame(cuts[1], ddl).write.mode("append").parquet(landing)
+    job.process_all_available()
+    job.stop()
+    job = start()
+    spark.createDataFrame(cuts[2], ddl).write.mode("append").parquet(landing)
+    job.process_all_available()
+    job.stop()
+
+    got = sorted(limits.breaches_table(spark, job).collect())
+    expected = sorted(traffic.rate_limit_breaches(spark.createDataFrame(rows, ddl), limit=5).collect())
+    assert len(expected) == 35 + 2
+    assert got == expected
