@@ -13,13 +13,23 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesboard.llm import bpe, decontamination, exact_dedup, language_id, simhash, token_counts
+from salesboard.llm import (
+    bpe, chat_format, decontamination, exact_dedup, language_id, simhash, token_counts, url_rules)
 from salesboard.sources.tables import read_table
 
 CONTEXT_TOKENS = 512
 SHINGLE_WORDS = 3
 FINGERPRINT_DISTANCE = 2
 
+# Hosts (with all subdomains) and path beginnings that are let in or kept out.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
 
 def vocabulary(name: str) -> str:
     """The path of a vocabulary file."""
@@ -76,3 +86,15 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark question, word for word or with other
     numbers, units and names."""
     return decontamination.leaked_questions(documents(spark, folder), read_table(spark, folder, "benchmark"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each web page may be used, by the rules on its host and path."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(read_table(spark, folder, "pages"), rules)
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Turns and learned text of each conversation, read back from its
+    formatted text, for comparison with the source."""
+    return chat_format.read_back(chat_format.format_conversations(turns))
