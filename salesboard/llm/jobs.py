@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesboard.llm import (
-    bpe, chat_format, decontamination, exact_dedup, language_id, simhash, token_counts, url_rules)
+    attention_lm, bpe, chat_format, decontamination, exact_dedup, language_id, private_data, simhash,
+    token_counts, url_rules)
 from salesboard.sources.tables import read_table
 
 CONTEXT_TOKENS = 512
@@ -98,3 +99,28 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     """Turns and learned text of each conversation, read back from its
     formatted text, for comparison with the source."""
     return chat_format.read_back(chat_format.format_conversations(turns))
+
+
+def private_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """How much personal data of each kind a document holds, and where."""
+    found = private_data.find_private_data(documents(spark, folder))
+    base = F.filter("spans", lambda s: s["kind"] != private_data.TERM)
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *map(count, private_data.KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How predictable each document is, to word counts and to a trained
+    language model. A fifth of the documents (``held_out``) is not learned from."""
+    held_out = fold(F.col("doc_id"), 5) == 1
+    scored = attention_lm.score_texts(documents(spark, folder), ~held_out, vocabulary("byte_bpe_50k.tiktoken"))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
+                         "score")
