@@ -14,10 +14,9 @@ BLOCK = 16
 WIDTH = 24
 CLASSES = 256
 EMBEDDED = 1024
-BATCH_BLOCKS = 64
+BATCH_BLOCKS = 32
 RATE = 0.01
 LARGEST = np.float32(40)
-ONES = np.ones(CLASSES, np.float32)
 
 # Distance of each key of a window of two blocks from each query of the second,
 # and what a query sees: no later key, and an empty first block not at all.
@@ -88,16 +87,14 @@ def _forward(p: dict[str, np.ndarray], rows: np.ndarray, empty: np.ndarray) -> t
     x = p["embed"].take(rows, 0)
     now = x[:, BLOCK:]
     q, k, v = _each(now, p["query"]), _each(x, p["key"]), _each(x, p["value"])
-    weights = q @ np.ascontiguousarray(k.transpose(0, 2, 1))
-    weights *= np.float32(WIDTH ** -0.5)
+    weights = (q * np.float32(WIDTH ** -0.5)) @ np.ascontiguousarray(k.transpose(0, 2, 1))
     weights += p["distance"][AT]
     np.exp(np.minimum(weights, LARGEST, out=weights), out=weights)
     weights *= VISIBLE.take(empty.astype(np.int64), 0)
     weights /= weights.sum(-1, keepdims=True)
     seen = weights @ v
     hidden = np.tanh(_each(now, p["own"]) + _each(seen, p["context"]))
-    logits = _each(hidden, p["out"])
-    logits += p["bias"]
+    logits = _each(hidden, p["out"])  # before the bias
     return x, now, q, k, v, weights, seen, hidden, logits
 
 
@@ -111,15 +108,16 @@ def log_probabilities(p: dict[str, np.ndarray], vocabulary: Vocabulary, texts: l
     """The natural log-probability of every id of the texts but their first
     ones, in order. Each is scored once, in one window."""
     rows, targets, scored = windows(texts, vocabulary)
-    found = []
+    found, prior = [], np.exp(p["bias"])
     for part in range(0, len(scored), BATCH_BLOCKS):
         at = scored[part:part + BATCH_BLOCKS]
         logits = _flat(_forward(p, *_windows_of(rows, at))[-1])
         wanted = targets[at].ravel()
         real = np.flatnonzero(wanted >= 0)
         known = wanted[real]
-        chosen = logits[real, vocabulary.kind.take(known)]
-        totals = (np.exp(logits, out=logits) @ ONES)[real]
+        kinds = vocabulary.kind.take(known)
+        chosen = logits[real, kinds] + p["bias"].take(kinds)
+        totals = (np.exp(logits, out=logits) @ prior)[real]
         found.append(chosen - np.log(totals) + vocabulary.within.take(known))
     return np.concatenate(found) if found else np.zeros(0)
 
@@ -127,6 +125,7 @@ def log_probabilities(p: dict[str, np.ndarray], vocabulary: Vocabulary, texts: l
 def _gradients(p: dict[str, np.ndarray], rows: np.ndarray, empty: np.ndarray, kinds: np.ndarray) -> dict:
     """Gradients of the mean loss; ``kinds`` are the classes to predict, -1 none."""
     x, now, q, k, v, weights, seen, hidden, logits = _forward(p, rows, empty)
+    logits += p["bias"]
     logits -= logits.max(-1, keepdims=True)
     slope = np.exp(logits)
     slope /= slope.sum(-1, keepdims=True)

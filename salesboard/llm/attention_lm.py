@@ -25,6 +25,7 @@ COUNTED_WORDS = 200_000
 BATCH_BYTES = 1 << 18
 SNIPPET_CHARS = 160
 ROUNDS = 3
+ATTENTION_SHARE = 0.5
 
 
 class Subwords:
@@ -151,14 +152,13 @@ SCORES = "n_tokens long, n_known long, base double, score double, rare array<lon
 
 
 def _scores(text: Column, ranks: str, vocabulary: attention.Vocabulary, model: dict[str, np.ndarray],
-            words: np.ndarray, counts: np.ndarray, total: int, distinct: int, unseen: float) -> Column:
+            words: np.ndarray, counts: np.ndarray, total: int, distinct: int) -> Column:
     """Scores of a text, but for the words not among the frequent ``words``
-    (sorted hashes), which are returned in ``rare``. ``unseen`` is the share of
-    words expected to be new."""
+    (sorted hashes), which are returned in ``rare``."""
     kind = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()),
                       ("score", pa.float64()), ("rare", pa.list_(pa.int64()))])
     base = np.log10((counts + 0.5) / (total + 0.5 * (distinct + 1)))
-    listed = np.log(np.maximum(counts, 1) / max(1, counts.sum()) * (1 - unseen))
+    listed = np.log(np.maximum(counts, 1) / max(1, counts.sum()) * (1 - ATTENTION_SHARE))
 
     @F.arrow_udf(SCORES)
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -169,7 +169,7 @@ def _scores(text: Column, ranks: str, vocabulary: attention.Vocabulary, model: d
                 ids = [np.array([subwords.end, *subwords.ids(t[:-1]), subwords.end]) for t in texts]
                 chances = attention.log_probabilities(model, vocabulary, ids)
                 starts = np.flatnonzero(subwords.starts_word[np.concatenate([i[1:] for i in ids])])
-                by_word = np.add.reduceat(chances, starts) + np.log(unseen)
+                by_word = np.add.reduceat(chances, starts) + np.log(ATTENTION_SHARE)
                 own = np.array([hashes[w] for t in texts for w in t], np.int64)
                 place = np.minimum(np.searchsorted(words, own), max(0, len(words) - 1))
                 known = words[place] == own if len(words) else np.zeros(len(own), bool)
@@ -198,8 +198,7 @@ def score_texts(docs: DataFrame, learn: Column, ranks_file: str, key: str = "doc
 
     ``score`` is that of the trained model. A causal self-attention model gives
     the probability of each subword after those before it, and so of each word.
-    It is averaged with the word's frequency in the corpus; the more words occur
-    only once there, the more the attention model weighs. ``ranks_file`` has the subword vocabulary.
+    It is averaged with the word's share of the most frequent words' occurrences. ``ranks_file`` has the subword vocabulary.
 
     The most frequent words, a fixed number, go to all tasks; only occurrences
     of others are shuffled, to be joined with their counts. Null texts count as
@@ -211,8 +210,7 @@ def score_texts(docs: DataFrame, learn: Column, ranks_file: str, key: str = "doc
     training = source.where("learn").select("text")
     counts = stored(corpus_counts(training, ranks), "corpus-counts")
     words = counts.where("word is not null").select("word", "n")
-    total, distinct, once = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n"), F.count_if(F.col("n") == 1)).first()
-    unseen = (once + 1) / (total + 2)  # as likely as words that were seen once (Good and Turing)
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
 
     known = counts.where("subword is not null").select("subword", "n").toArrow()
     subword_counts = np.zeros(len(ranks.splitlines()) + 1)
@@ -222,7 +220,7 @@ def score_texts(docs: DataFrame, learn: Column, ranks_file: str, key: str = "doc
 
     frequent = words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow().sort_by("word")
     found = _scores(F.col("text"), ranks, vocabulary, model, frequent["word"].to_numpy(), frequent["n"].to_numpy(),
-                    total, distinct, unseen)
+                    total, distinct)
     scored = stored(source.select("id", found.alias("s")).select("id", "s.*"), "text-scores")
 
     chance = F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(total + 0.5 * (distinct + 1)))

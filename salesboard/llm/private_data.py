@@ -150,19 +150,19 @@ def _term_counts(docs: DataFrame, text: str, wanted: HashFilter) -> DataFrame:
 def revealing_terms(docs: DataFrame, near: DataFrame, text: str = "text") -> DataFrame:
     """Terms that give an entity away: ``term`` (hash), ``share``, ``bits``.
 
-    ``near`` has a row (entity, term, context) for each term beside personal
-    data. ``share`` is how many of the documents with the term have the entity
+    ``near`` has a row (id, entity, term, context) for each term beside personal
+    data in a document. ``share`` is how many of the documents with the term have the entity
     beside it, and ``bits`` how much more likely the term makes the entity than
     it is at large. A term must stand beside the entity in three different
     contexts, so that copies of one passage prove nothing.
     """
     joint = stored(near.groupBy("term", "entity").agg(F.countDistinct("context").alias("together"))
                    .where(F.col("together") >= MIN_CONTEXTS), "terms-beside-entities")
-    at_large = near.groupBy("entity").agg(F.countDistinct("context").alias("contexts"))
+    at_large = near.groupBy("entity").agg(F.countDistinct("id").alias("with_entity"))
     counts = _term_counts(docs, text, HashFilter.build(joint.select("term")))
     total = docs.count()
     share = F.least(F.lit(1.0), F.col("together") / F.col("docs"))
-    bits = F.log2(F.col("share") * total / F.least(F.col("contexts"), F.lit(total)))
+    bits = F.log2(F.col("share") * total / F.col("with_entity"))
     return (joint.join(counts, "term").join(at_large, "entity")
             .withColumn("share", share).withColumn("bits", bits)
             .where((F.col("share") >= MIN_SHARE) & (F.col("bits") >= MIN_BITS))
@@ -201,7 +201,7 @@ def find_private_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     """
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     known = stored(docs.select("id", _known_data(F.col("text")).alias("found")).select("id", "found.*"), "private-data")
-    near = known.select(F.explode("near").alias("n")).select("n.*")
+    near = known.select("id", F.explode("near").alias("n")).select("id", "n.*")
     terms = stored(revealing_terms(docs, near), "revealing-terms")
     spans = known.select(F.col("id").alias(key), "spans")
     if terms.isEmpty():
