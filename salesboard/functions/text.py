@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 # time after 'T' or a space, optional fraction, optional 'Z' or offset.
 ISO_TIMESTAMP_RE = (
     r"^\d{4}-\d{2}-\d{2}"
-    r"([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$"
+    r"([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?)?\z"
 )
 
 # A decimal number with an optional exponent ("10.50", "-3", ".5", "1e3").
-NUMBER_RE = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+NUMBER_RE = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 # Not-a-number and infinities, as number parsers spell them.
-NON_FINITE_RE = r"^(?i)[+-]?(nan|inf|infinity)$"
+NON_FINITE_RE = r"^(?i)[+-]?(nan|inf|infinity)\z"
 
 # Leading or trailing characters U+0000..U+0020 (spaces and control codes).
-_CTL_EDGES_RE = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_CTL_EDGES_RE = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def ctl_trim(col: Column) -> Column:

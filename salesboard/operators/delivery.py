@@ -73,16 +73,17 @@ def _lat_row(lat: Column, step: float) -> Column:
     return F.floor((lat + 90.0) / step).cast("int")
 
 
-def _lon_width(row: Column, step: float) -> Column:
-    """Longitude cell width for a latitude row, wide enough for the radius
-    anywhere in that row and its neighbours (whole circle near the poles)."""
+def _lon_cells(row: Column, step: float) -> Column:
+    """How many equal longitude cells a latitude row has: each is wide enough
+    for the radius anywhere in that row and its neighbours (one near the poles)."""
     edge = F.greatest(F.abs(row * step - 90.0), F.abs((row + 2) * step - 90.0)) + step
     cos_edge = F.cos(F.radians(F.least(edge, F.lit(90.0))))
-    return F.when(cos_edge < 0.02, F.lit(360.0)).otherwise(F.least(F.lit(360.0), F.lit(step) / cos_edge))
+    return F.when(cos_edge < 0.02, F.lit(1)).otherwise(F.floor(360.0 * cos_edge / step).cast("int"))
 
 
-def _lon_cell(lon: Column, width: Column) -> Column:
-    return F.floor((lon + 180.0) / width).cast("int")
+def _lon_cell(lon: Column, cells: Column) -> Column:
+    """The cell of a longitude; 180 degrees lies in the cell of -180."""
+    return F.pmod(F.floor((lon + 180.0) / 360.0 * cells).cast("int"), cells)
 
 
 def couriers_within_radius(events: DataFrame, radius_km: float = RADIUS_KM,
@@ -93,7 +94,7 @@ def couriers_within_radius(events: DataFrame, radius_km: float = RADIUS_KM,
     step = _lat_step(radius_km)
     p = pings(events)
     p = p.withColumn("row", _lat_row(F.col("lat"), step))
-    p = p.withColumn("cell", _lon_cell(F.col("lon"), _lon_width(F.col("row"), step)))
+    p = p.withColumn("cell", _lon_cell(F.col("lon"), _lon_cells(F.col("row"), step)))
     p = p.withColumn("tb", F.floor(F.unix_seconds("ts") / ttl_s).cast("bigint"))
     # A bucket is one lifetime wide, so a courier has a ping in an order's
     # window [ts - ttl, ts] within a cell exactly when its earliest ping in the
@@ -106,12 +107,10 @@ def couriers_within_radius(events: DataFrame, radius_km: float = RADIUS_KM,
     o = new_orders(events)
     o = o.withColumn("orow", _lat_row(F.col("lat"), step))
     probes = (o.withColumn("row", F.explode(F.array(F.col("orow") - 1, F.col("orow"), F.col("orow") + 1)))
-              .withColumn("_w", _lon_width(F.col("row"), step))
-              .withColumn("_c", _lon_cell(F.col("lon"), F.col("_w")))
-              .withColumn("cell", F.explode(F.array_distinct(F.array(
-                  F.col("_c") - 1, F.col("_c"), F.col("_c") + 1,
-                  F.pmod(F.col("_c") - 1, F.ceil(360.0 / F.col("_w")).cast("int")),
-                  F.pmod(F.col("_c") + 1, F.ceil(360.0 / F.col("_w")).cast("int"))))))
+              .withColumn("_n", _lon_cells(F.col("row"), step))
+              .withColumn("_c", _lon_cell(F.col("lon"), F.col("_n")))
+              .withColumn("cell", F.explode(F.array_distinct(F.array(*[
+                  F.pmod(F.col("_c") + beside, F.col("_n")) for beside in (-1, 0, 1)]))))
               .withColumn("_tb0", F.floor(F.unix_seconds("ts") / ttl_s).cast("bigint"))
               .withColumn("tb", F.explode(F.array(F.col("_tb0") - 1, F.col("_tb0"))))
               .select("order_id", F.col("ts").alias("o_ts"), F.col("lat").alias("o_lat"),

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesboard.functions.hashing import md5_bucket, string_hash32
+from salesboard.functions.json import is_json_object
 from salesboard.operators.scan import position_in_key
 
 LEGACY, NEW = "legacy", "new"
@@ -162,7 +163,7 @@ PATCH_FIELDS = [("name", "string"), ("price", "double"), ("stock", "bigint")]
 def product_writes(log: DataFrame) -> DataFrame:
     """Successful PUT/PATCH requests on ``/products/{id}`` with an object body."""
     path = url_path(F.col("url"))
-    keys = F.json_object_keys("body")
+    keys = F.when(is_json_object(F.col("body")), F.json_object_keys("body"))
     return log.where(F.col("method").isin("PUT", "PATCH") & F.col("status").between(200, 299)
                      & path.rlike(PRODUCT_PATH_RE) & keys.isNotNull()).select(
         percent_decode(F.regexp_extract(path, PRODUCT_PATH_RE, 1)).alias("product_id"),

@@ -51,11 +51,10 @@ def write_batch(changed: DataFrame, table: str, batch_id) -> None:
 def write_batches(changed: DataFrame, table: str) -> None:
     """Store many batches at once; ``changed`` carries its ``batch`` column.
 
-    Rows are first grouped by batch, so each batch folder is written by one
-    task as one file; a batch holds one row per changed key, however many
-    records changed it.
+    Rows are first grouped by batch, so each batch folder gets few files; a batch
+    too large for one task is split.
     """
-    (changed.repartition(BATCH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (changed.hint("rebalance", BATCH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BATCH).parquet(table))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesboard.functions.hashing import md5_bucket
+from salesboard.functions.json import is_json_object
 
 ACCEPTED, ALREADY_VOTED = "accepted", "already_voted"
 DEFAULT_SALT = "pepper-2026"
@@ -100,7 +101,7 @@ def one_vote_per_election(attempts: DataFrame, deduplicated: bool = False) -> Da
 
 def vote_choice(payload: Column) -> Column:
     """The top-level ``choice`` of a JSON-object payload; null otherwise."""
-    return F.when(F.json_object_keys(payload).isNotNull(), F.get_json_object(payload, "$.choice"))
+    return F.when(is_json_object(payload), F.get_json_object(payload, "$.choice"))
 
 
 INTEGRITY_REASONS = ["unknown_election", "missing_receipt", "repeated_receipt",

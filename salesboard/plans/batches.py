@@ -25,10 +25,6 @@ from salesboard.session import new_run_dir
 
 BATCH = upsert.BATCH
 
-# Largest day index that is broadcast to every task (a century of days is
-# about 36,500 rows); a longer history is joined with a shuffle instead.
-MAX_BROADCAST_DAYS = 200_000
-
 
 def day_batches(sales: DataFrame, keys: list[str]) -> DataFrame:
     """Per batch (UTC day of ``log_time``), each changed key's new total,
@@ -74,8 +70,6 @@ def winners_after_batches(batches: DataFrame, group: list[str], keys: list[str])
     Returns ``group..., batch, salesman, source, total_amount``.
     """
     days, n = _day_index(batches)
-    if n <= MAX_BROADCAST_DAYS:
-        days = F.broadcast(days)
     b = batches.join(days, BATCH)
     nxt = Window.partitionBy(*keys).orderBy("point")
     intervals = b.select(*group, *keys, "total_amount", F.col("point").alias("lo"),
@@ -104,14 +98,19 @@ def refresh_top_per_city(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_top_country(spark: SparkSession, folder: str) -> DataFrame:
-    """The overall winner stored as row id 1 after each day's batch."""
+    """The overall winner after each day's batch.
+
+    The leaderboard has one row, of id 1, which every batch replaces
+    (``upsert.current`` by id gives the stored row).
+    """
     run = new_run_dir(spark, "refresh_top_country")
     batches = save_and_reload(spark, day_batches(decoded(spark, folder), SALESMAN_KEYS),
                               f"{run}/salesman_batches")
     winners = winners_after_batches(batches.withColumn("_all", F.lit(1)), ["_all"], SALESMAN_KEYS)
-    stored = save_and_reload(spark, winners.drop("_all"), f"{run}/top_salesman_country_by_day")
-    return stored.select(F.col(BATCH).alias("day"), F.lit(rankings.COUNTRY_ROW_ID).alias("id"),
-                         "salesman", "source", "total_amount")
+    board = f"{run}/top_salesman_country"
+    upsert.write_batches(winners.drop("_all").withColumn("id", F.lit(rankings.COUNTRY_ROW_ID)), board)
+    return upsert.read_batches(spark, board).select(
+        F.col(BATCH).alias("day"), "id", "salesman", "source", "total_amount")
 
 
 # ----------------------------------------------------------------------------

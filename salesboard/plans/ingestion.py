@@ -17,7 +17,7 @@ from salesboard.operators.scan import global_row_number
 from salesboard.operators.upsert import insert_if_absent as insert_rows
 from salesboard.plans.sales import DECODED_SALES_SQL, iso_timestamp_sql
 from salesboard.plans.sales import decoded as decoded_log, store_rankings
-from salesboard.plans.storage import exists, save, save_and_reload
+from salesboard.plans.storage import exists, read_if_any, save, save_and_reload
 from salesboard.schema import SALE_COLUMNS
 from salesboard.session import new_run_dir
 from salesboard.sources import event_log, feeds, inbox, outbox
@@ -73,37 +73,47 @@ def mark_published(spark: SparkSession, folder: str) -> DataFrame:
     return outbox.mark_published(src, spark.read.parquet(f"{run}/published_ids"))
 
 
-def drain(spark: SparkSession, src: DataFrame, log: str, ledger: str,
-          batch_size: int = outbox.BATCH_SIZE) -> DataFrame:
+def committed(spark: SparkSession, log: str, origin: str) -> DataFrame | None:
+    """Event-log records of one origin, or None when there is no log yet.
+
+    What a run has still to publish is decided by these records alone. They
+    are written in one commit, so a stop at any point loses and repeats nothing.
+    """
+    stored = read_if_any(spark, log)
+    return None if stored is None else stored.where(F.col("origin") == origin)
+
+
+def append_events(sales: DataFrame, log: str, origin: str) -> None:
+    """Append sales to the log with their origin, cycle and file, if any."""
+    for name, kind in (("cycle", "int"), ("file_name", "string")):
+        if name not in sales.columns:
+            sales = sales.withColumn(name, F.lit(None).cast(kind))
+    records = event_log.encode_events(sales.select(*SALE_COLUMNS, "cycle", "file_name"))
+    save(records.withColumn("origin", F.lit(origin)), log, mode="append")
+
+
+def drain(spark: SparkSession, src: DataFrame, log: str, batch_size: int = outbox.BATCH_SIZE) -> DataFrame:
     """Publish every pending outbox row in cycles of ``batch_size``.
 
     Cycle ``k`` holds the rows ranked ``(k-1)*n+1 .. k*n`` by event time and
-    sale id. All cycles are numbered and appended to the log in one pass
-    (each record carries its ``cycle``); the ``(sale_id, cycle)`` ledger is
-    then rebuilt from the committed log. Rows already in the ledger are
-    skipped and numbering resumes after its last cycle, so a stopped drain
-    restarts at the next pending row.
+    sale id. All cycles are numbered and appended to the log in one pass. Rows
+    already in the log are skipped and numbering resumes after its last cycle,
+    so a stopped drain restarts at the next pending row. Returns ``sale_id`` and
+    ``cycle`` of all published rows.
     """
     pending = outbox.scan_source_sales(outbox.pending(src))
-    start = 0
-    if exists(spark, ledger):
-        done = spark.read.parquet(ledger)
-        pending = pending.join(done.select("sale_id"), "sale_id", "left_anti")
+    start, done = 0, committed(spark, log, DB)
+    if done is not None:
+        pending = pending.join(done.select(F.col("key").alias("sale_id")), "sale_id", "left_anti")
         start = done.agg(F.max("cycle")).first()[0] or 0
     ranked = global_row_number(pending, ["event_time", "sale_id"], "_rank")
-    cycles = ranked.withColumn("cycle", (F.ceil(F.col("_rank") / batch_size) + start).cast("int")).drop("_rank")
-    save(event_log.encode_events(cycles).withColumn("origin", F.lit(DB)), log, mode="append")
-    committed = spark.read.parquet(log).where(F.col("origin") == DB).select(
-        F.col("key").alias("sale_id"), "cycle")
-    save(committed, ledger, mode="overwrite")
-    return spark.read.parquet(ledger)
+    append_events(ranked.withColumn("cycle", (F.ceil(F.col("_rank") / batch_size) + start).cast("int")), log, DB)
+    return committed(spark, log, DB).select(F.col("key").alias("sale_id"), "cycle")
 
 
 def drain_outbox(spark: SparkSession, folder: str) -> DataFrame:
     """Each initially unpublished outbox row with the cycle that published it."""
-    run = new_run_dir(spark, "drain_outbox")
-    ledger = drain(spark, _outbox(spark, folder), f"{run}/event_log", f"{run}/published_ids")
-    return ledger.select("sale_id", "cycle")
+    return drain(spark, _outbox(spark, folder), new_run_dir(spark, "drain_outbox") + "/event_log")
 
 
 def publish_event_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,7 +140,7 @@ def scan_csv_sales_skip(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_line_status(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every CSV inbox file, kept or dropped and why."""
-    return inbox.csv_line_status(_inbox(spark, folder)).select("file_name", "line_no", "status")
+    return inbox.csv_line_status(_inbox(spark, folder)).select("file_name", "modified_at", "line_no", "status")
 
 
 def scan_json_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -249,64 +259,61 @@ def rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
     return out.where(F.col("n") > 0).select("origin", "reason", "n")
 
 
-def ingest(spark: SparkSession, src: DataFrame, files: DataFrame, polls: DataFrame, run: str,
+def ingest(spark: SparkSession, src: DataFrame, files: DataFrame, polls: DataFrame, state: str,
            record_lineage: bool = True) -> DataFrame:
-    """One ingestion run over the three sources into the folder ``run``.
-
-    Pending outbox rows are drained in cycles of 500; new inbox files and
-    new feed sale ids are taken once (ledgers ``seen_files``, ``seen_ids``).
-    Every event is appended to ``run/event_log`` as ``key`` (sale id),
-    ``value`` (JSON), ``origin`` and ``cycle``; outbox rows are flagged from
-    the committed log; rows breaking an outbox rule are also written to
-    ``run/quarantine`` with a reason. A failing source does not stop the
-    others, and the run then ends with a ``FAIL`` lineage event.
+    """One ingestion run over the three sources, continuing from ``state``.
+
+    Pending outbox rows are drained in cycles of 500; inbox files and feed sale
+    ids are taken once. Every event is appended to ``state/event_log`` as
+    ``key`` (sale id), ``value`` (JSON), ``cycle``, ``file_name`` and ``origin``;
+    a later run with the same folder publishes only what the log doesn't hold.
+    Rows breaking an outbox rule are also written to ``state/quarantine`` with a
+    reason, and the flagged outbox to ``state/sales_source``.
+
+    A failing source does not stop the others. The run then ends with a ``FAIL``
+    lineage event and raises the first error, so that nobody takes the log for
+    complete; the next run publishes the rest.
     """
-    log = f"{run}/event_log"
-    recorder = RunRecorder(spark, f"{run}/lineage" if record_lineage else None,
+    log = f"{state}/event_log"
+    recorder = RunRecorder(spark, f"{state}/lineage" if record_lineage else None,
                            "ingestion-cycle", INGEST_INPUTS, INGEST_OUTPUTS)
     recorder.start()
-    failed = False
-
-    def append(rows: DataFrame, origin: str) -> None:
-        records = event_log.encode_events(rows.select(*SALE_COLUMNS))
-        save(records.withColumn("cycle", F.lit(None).cast("int")).withColumn("origin", F.lit(origin)),
-             log, mode="append")
-
-    def db_step() -> None:
-        drain(spark, src, log, f"{run}/published_ids")
+    errors: list[Exception] = []
 
     def file_step() -> None:
-        rows, names = ingest_inbox(spark, files, f"{run}/seen_files")
-        append(rows, FILE)
-        save(names, f"{run}/seen_files", mode="append")
+        done = committed(spark, log, FILE)
+        append_events(inbox.scan_inbox_once(files, None if done is None else done.select("file_name")), log, FILE)
 
     def http_step() -> None:
-        append(new_feed_sales(spark, polls, f"{run}/seen_ids"), HTTP)
-        committed = spark.read.parquet(log).where(F.col("origin") == HTTP)
-        save(committed.select(F.col("key").alias("sale_id")), f"{run}/seen_ids", mode="overwrite")
+        done = committed(spark, log, HTTP)
+        seen = None if done is None else done.select(F.col("key").alias("sale_id"))
+        append_events(feeds.dedup_api_sales(feeds.scan_api_sales(polls), seen), log, HTTP)
 
-    for step in (db_step, file_step, http_step):
+    for step in (lambda: drain(spark, src, log), file_step, http_step):
         try:
             step()
-        except Exception:  # one bad source must not stop the others
-            failed = True
-    stored = spark.read.parquet(log)
-    _, rejects = checks.check_constraints(event_log.decode_values(stored, "origin"))
-    save(rejects, f"{run}/quarantine")
-    if exists(spark, f"{run}/published_ids"):
-        save(outbox.mark_published(src, spark.read.parquet(f"{run}/published_ids")),
-             f"{run}/sales_source")
-    if failed:
+        except Exception as error:  # one bad source must not stop the others
+            errors.append(error)
+    stored = read_if_any(spark, log)
+    if stored is not None:
+        _, rejects = checks.check_constraints(event_log.decode_values(stored, "origin"))
+        save(rejects, f"{state}/quarantine")
+        sent = committed(spark, log, DB).select(F.col("key").alias("sale_id"))
+        save(outbox.mark_published(src, sent), f"{state}/sales_source")
+    if errors:
         recorder.fail()
-    else:
-        recorder.complete()
+        raise errors[0]
+    recorder.complete()
     return stored
 
 
-def ingest_all_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """The ingestion service end to end; one row per published event."""
-    run = new_run_dir(spark, "ingest_all_sources")
-    stored = ingest(spark, _outbox(spark, folder), _inbox(spark, folder), _polls(spark, folder), run)
+def ingest_all_sources(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """The ingestion service end to end; one row per published event.
+
+    With ``state``, the folder of earlier runs, only new input is published.
+    """
+    state = state or new_run_dir(spark, "ingest_all_sources")
+    stored = ingest(spark, _outbox(spark, folder), _inbox(spark, folder), _polls(spark, folder), state)
     return event_log.decode_values(stored, "origin")
 
 
@@ -377,7 +384,7 @@ CSV_LINES_CTE_SQL = f"""
 csv_files AS (
   SELECT file_name, modified_at,
          CASE WHEN content = '' THEN []::VARCHAR[]
-              ELSE string_split_regex(regexp_replace(content, '\\r?\\n$', ''), '\\r?\\n') END AS lines
+              ELSE string_split_regex(regexp_replace(content, '\\r?\\n\\z', ''), '\\r?\\n') END AS lines
   FROM csv_input WHERE suffix(file_name, '.csv')),
 csv_lines AS (
   SELECT file_name, modified_at, unnest(generate_series(1, len(lines))) AS line_no, unnest(lines) AS line
@@ -412,25 +419,25 @@ csv_sales AS (
          TRY_CAST(amount_text AS DECIMAL(18,6)) AS amount,
          {iso_timestamp_sql(_ctl_trim_sql("f[5]"))} AS event_time,
          CASE WHEN n >= 6 AND {_ctl_trim_sql("f[6]")} <> '' THEN {_ctl_trim_sql("f[6]")} ELSE 'FS' END AS source,
-         file_name, CAST(line_no AS INTEGER) AS line_no, status, skip_status
+         file_name, modified_at, CAST(line_no AS INTEGER) AS line_no, status, skip_status
   FROM csv_status)
 """
 
 SCAN_CSV_SALES_SQL = f"""
 WITH csv_input AS (SELECT * FROM inbox_files), {CSV_LINES_CTE_SQL}
-SELECT sale_id, city, salesman, amount, event_time, source, file_name, line_no
+SELECT sale_id, city, salesman, amount, event_time, source, file_name, modified_at, line_no
 FROM csv_sales WHERE status = 'kept'
 """
 
 SCAN_CSV_SALES_SKIP_SQL = f"""
 WITH csv_input AS (SELECT * FROM inbox_files), {CSV_LINES_CTE_SQL}
-SELECT sale_id, city, salesman, amount, event_time, source, file_name, line_no
+SELECT sale_id, city, salesman, amount, event_time, source, file_name, modified_at, line_no
 FROM csv_sales WHERE skip_status = 'kept'
 """
 
 CSV_LINE_STATUS_SQL = f"""
 WITH csv_input AS (SELECT * FROM inbox_files), {CSV_LINES_CTE_SQL}
-SELECT file_name, line_no, status FROM csv_sales
+SELECT file_name, modified_at, line_no, status FROM csv_sales
 """
 
 JSON_SALES_CTE_SQL = f"""
@@ -447,7 +454,7 @@ json_sales AS (
                        THEN TRY_CAST(trim(e->>'amount') AS DECIMAL(18,6)) END, 0)::DECIMAL(18,6) AS amount,
          CASE WHEN e->>'eventTime' IS NULL THEN modified_at ELSE {iso_timestamp_sql("(e->>'eventTime')")} END AS event_time,
          coalesce(e->>'source', 'FS') AS source,
-         file_name, CAST(elem_no AS INTEGER) AS elem_no
+         file_name, modified_at, CAST(elem_no AS INTEGER) AS elem_no
   FROM json_elems)
 """
 

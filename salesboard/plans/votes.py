@@ -57,7 +57,7 @@ def partition_votes(spark: SparkSession, folder: str) -> DataFrame:
     accepted = votes.one_vote_per_election(_attempts(spark, folder)).where(
         F.col("status") == votes.ACCEPTED)
     sharded = accepted.withColumn("shard", votes.vote_shard(F.col("voter_id"), SHARDS))
-    save(sharded.repartition("election_id", "shard"), out, partition_by=["election_id", "shard"])
+    save(sharded.hint("rebalance", "election_id", "shard"), out, partition_by=["election_id", "shard"])
     stored = spark.read.parquet(out)
     return stored.groupBy("election_id", F.col("shard").cast("int").alias("shard")).agg(
         F.count(F.lit(1)).alias("rows"))

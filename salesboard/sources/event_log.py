@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesboard.functions.json import AMOUNT_DDL, exact_number, is_json, is_json_null
 from salesboard.functions.text import parse_iso_timestamp
 from salesboard.schema import WIRE_FIELDS, WIRE_TEXT_DDL
 
@@ -34,11 +35,9 @@ def reject_reason(value: Column) -> Column:
     """Why a value does not decode strictly, or null when it decodes."""
     keys = F.json_object_keys(value)
     unknown = F.size(F.array_except(keys, F.array(*[F.lit(f) for f in WIRE_FIELDS])))
-    valid_other = (F.json_array_length(value).isNotNull()
-                   | F.get_json_object(value, "$").isNotNull())
-    return (F.when(value.isNull() | (F.trim(value) == "null"), F.lit(NULL_VALUE))
-            .when(keys.isNull() & valid_other, F.lit(NOT_OBJECT))
-            .when(keys.isNull(), F.lit(NOT_JSON))
+    return (F.when(value.isNull() | is_json_null(value), F.lit(NULL_VALUE))
+            .when(~is_json(value), F.lit(NOT_JSON))
+            .when(keys.isNull(), F.lit(NOT_OBJECT))
             .when(unknown > 0, F.lit(UNKNOWN_FIELD)))
 
 
@@ -60,12 +59,13 @@ def decode_events(log: DataFrame) -> DataFrame:
 
 def decode_values(df: DataFrame, *extra: str) -> DataFrame:
     """Decode a ``value`` column already known to be a strict sale object."""
-    rec = df.select(*extra, F.from_json(F.col("value"), WIRE_TEXT_DDL).alias("r"))
+    rec = df.select(*extra, F.from_json(F.col("value"), WIRE_TEXT_DDL).alias("r"),
+                    F.from_json(F.col("value"), AMOUNT_DDL)["amount"].alias("_amount"))
     return rec.select(
         F.coalesce(F.col("r.saleId"), F.lit("")).alias("sale_id"),
         F.coalesce(F.col("r.city"), F.lit("")).alias("city"),
         F.coalesce(F.col("r.salesman"), F.lit("")).alias("salesman"),
-        F.coalesce(F.col("r.amount").try_cast("decimal(18,6)"),
+        F.coalesce(exact_number(F.col("r.amount"), F.col("_amount")),
                    F.lit(0).cast("decimal(18,6)")).alias("amount"),
         parse_iso_timestamp(F.col("r.eventTime")).alias("event_time"),
         F.coalesce(F.col("r.source"), F.lit("")).alias("source"),

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesboard.functions.text import is_blank, parse_iso_timestamp
-from salesboard.sources.inbox import json_amount, json_array_elements, parse_wire_sale
+from salesboard.functions.json import is_json_array
+from salesboard.sources.inbox import json_amount, json_array_elements, parse_wire_sale, wire_amount
 
 # Python functions of this module run on the executors; ship them by value
 # so the workers need no copy of this package on their path.
@@ -39,7 +40,7 @@ def feed_elements(polls: DataFrame) -> DataFrame:
         "poll_id", "url", "polled_at",
         F.posexplode(json_array_elements(F.col("body"))).alias("elem_no", "element"),
     ).select("poll_id", "url", "polled_at", F.col("elem_no").cast("int").alias("elem_no"),
-             parse_wire_sale(F.col("element")).alias("r"))
+             parse_wire_sale(F.col("element.0")).alias("r"), wire_amount(F.col("element")).alias("exact"))
 
 
 def scan_api_sales(polls: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def scan_api_sales(polls: DataFrame) -> DataFrame:
         F.col("r.saleId").alias("sale_id"),
         F.coalesce(F.col("r.city"), F.lit("")).alias("city"),
         F.coalesce(F.col("r.salesman"), F.lit("")).alias("salesman"),
-        json_amount(F.col("r.amount")).alias("amount"),
+        json_amount(F.col("r.amount"), F.col("exact")).alias("amount"),
         F.when(F.col("r.eventTime").isNull(), F.col("polled_at").cast("timestamp"))
          .otherwise(parse_iso_timestamp(F.col("r.eventTime"))).alias("event_time"),
         F.coalesce(F.col("r.source"), F.lit(FEED_DEFAULT_SOURCE)).alias("source"),
@@ -87,7 +88,7 @@ def feed_rejects(polls: DataFrame) -> DataFrame:
     Returns ``reason, n``.
     """
     status = polls.where(~F.col("status").between(200, 299)).select(F.lit("status").alias("reason"))
-    body = ok_polls(polls).where(F.json_array_length("body").isNull()).select(
+    body = ok_polls(polls).where(~is_json_array(F.col("body"))).select(
         F.lit("body").alias("reason"))
     blank = feed_elements(polls).where(is_blank(F.col("r.saleId"))).select(
         F.lit("blank_id").alias("reason"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesboard.functions.json import exact_number, is_json_array
 from salesboard.functions.text import (
     ctl_trim, is_non_finite_text, is_number_text, parse_iso_timestamp,
 )
@@ -41,7 +42,7 @@ def _csv_lines(content: Column) -> Column:
 
     A final empty piece after the last newline is not a line.
     """
-    body = F.regexp_replace(content, r"\r?\n$", "")
+    body = F.regexp_replace(content, r"\r?\n\z", "")
     return F.when(content == "", F.array().cast("array<string>")).otherwise(F.split(body, r"\r?\n"))
 
 
@@ -107,7 +108,7 @@ def csv_sales(lines: DataFrame) -> DataFrame:
         field(3).try_cast("decimal(18,6)").alias("amount"),
         parse_iso_timestamp(field(4)).alias("event_time"),
         F.when(source.isNull() | (source == ""), F.lit(CSV_DEFAULT_SOURCE)).otherwise(source).alias("source"),
-        "file_name", "line_no",
+        "file_name", "modified_at", "line_no",
     )
 
 
@@ -130,14 +131,23 @@ def scan_csv_sales(inbox: DataFrame, on_bad_amount: str = "stop") -> DataFrame:
 # --------------------------------------------------------------- JSON files
 
 def json_array_elements(text: Column) -> Column:
-    """Elements of a JSON array root as raw JSON text; null for any other root."""
-    return F.when(F.json_array_length(text).isNotNull(), F.from_json(text, "array<string>"))
+    """Elements of a JSON array root, as structs of the raw JSON text (``0``)
+    and of the value itself (``1``, null where an object repeats a name); null
+    for any other root."""
+    values = F.coalesce(F.try_variant_get(F.try_parse_json(text), "$", "array<variant>"),
+                        F.array().cast("array<variant>"))
+    return F.when(is_json_array(text), F.arrays_zip(F.from_json(text, "array<string>"), values))
 
 
-def json_amount(text: Column) -> Column:
+def wire_amount(element: Column) -> Column:
+    """The exact amount of a sale object from ``json_array_elements``."""
+    return F.try_variant_get(element["1"], "$.amount", "decimal(38,18)")
+
+
+def json_amount(text: Column, exact: Column) -> Column:
     """A number, or a string holding a number, as decimal(18,6); else 0."""
     trimmed = F.trim(text)
-    return F.coalesce(F.when(is_number_text(trimmed), trimmed.try_cast("decimal(18,6)")),
+    return F.coalesce(F.when(is_number_text(trimmed), exact_number(trimmed, exact)),
                       F.lit(0).cast("decimal(18,6)"))
 
 
@@ -160,25 +170,26 @@ def scan_json_sales(inbox: DataFrame) -> DataFrame:
         "file_name", "modified_at",
         F.posexplode(json_array_elements(F.col("content"))).alias("elem_no", "element"))
     rec = elements.select("file_name", "modified_at", "elem_no",
-                          parse_wire_sale(F.col("element")).alias("r"))
+                          parse_wire_sale(F.col("element.0")).alias("r"),
+                          wire_amount(F.col("element")).alias("exact"))
     return rec.select(
         F.coalesce(F.col("r.saleId"), generated_id(
             "json-gen-", F.col("file_name"), F.unix_micros("modified_at").cast("string"),
             F.col("elem_no").cast("string"))).alias("sale_id"),
         F.coalesce(F.col("r.city"), F.lit("")).alias("city"),
         F.coalesce(F.col("r.salesman"), F.lit("")).alias("salesman"),
-        json_amount(F.col("r.amount")).alias("amount"),
+        json_amount(F.col("r.amount"), F.col("exact")).alias("amount"),
         F.when(F.col("r.eventTime").isNull(), F.col("modified_at").cast("timestamp"))
          .otherwise(parse_iso_timestamp(F.col("r.eventTime"))).alias("event_time"),
         F.coalesce(F.col("r.source"), F.lit(JSON_DEFAULT_SOURCE)).alias("source"),
-        "file_name", F.col("elem_no").cast("int").alias("elem_no"),
+        "file_name", "modified_at", F.col("elem_no").cast("int").alias("elem_no"),
     )
 
 
 def json_root_rejects(inbox: DataFrame) -> DataFrame:
     """``.json`` files whose content is not valid JSON or not an array."""
     return inbox.where(F.col("file_name").endswith(JSON_SUFFIX)
-                       & F.json_array_length("content").isNull())
+                       & ~is_json_array(F.col("content")))
 
 
 # ---------------------------------------------------------- the whole inbox
@@ -187,11 +198,11 @@ def first_landing(inbox: DataFrame) -> DataFrame:
     """Each file name once: its earliest landed version.
 
     A later drop of the same name, edited or not, is ignored. Planned as a
-    partial aggregation, so only one candidate per name leaves each task.
+    partial aggregation over names and times alone; contents are joined after.
     """
-    best = inbox.groupBy("file_name").agg(
-        F.min_by(F.struct("modified_at", "size_bytes", "content"), F.col("modified_at")).alias("f"))
-    return best.select("file_name", "f.modified_at", "f.size_bytes", "f.content")
+    first = inbox.groupBy("file_name").agg(F.min("modified_at").alias("modified_at"))
+    return inbox.join(first, ["file_name", "modified_at"], "left_semi").select(
+        "file_name", "modified_at", "size_bytes", "content")
 
 
 def scan_inbox(inbox: DataFrame) -> DataFrame:

@@ -7,10 +7,10 @@ city query re-ranks only the cities the batch touched, among all of their
 stored totals; the salesman query recomputes the overall winner row id 1.
 The third appends undecodable records to a quarantine table.
 
-A capture that repeats a record (same partition and offset, same append
-time) is dropped with ``dropDuplicatesWithinWatermark`` on the append time
-``log_time``; that watermark bounds only the de-duplication state and never
-touches event time, so old sales always count.
+A capture that repeats a record (same partition and offset) is dropped,
+however late it comes. No watermark applies, so late captures and old sales
+always count; the state keeps the position of every record, for which large
+logs need the RocksDB state store.
 """
 
 from __future__ import annotations
@@ -26,14 +26,10 @@ from salesboard.schema import CITY_KEYS, SALESMAN_KEYS
 from salesboard.sources import event_log
 from salesboard.streaming.runtime import StreamJob, start_without_idle_batches
 
-CAPTURE_DEDUP_DELAY = "1 hour"
-
 
 def records(log: DataFrame) -> DataFrame:
     """Distinct log records of a streamed capture, tagged with a reject reason."""
-    distinct = (log.withWatermark("log_time", CAPTURE_DEDUP_DELAY)
-                .dropDuplicatesWithinWatermark(event_log.RECORD_KEYS))
-    return distinct.withColumn("_reason", event_log.reject_reason(F.col("value")))
+    return log.dropDuplicates(event_log.RECORD_KEYS).withColumn("_reason", event_log.reject_reason(F.col("value")))
 
 
 def decoded_stream(log: DataFrame) -> DataFrame:
