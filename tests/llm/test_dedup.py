@@ -8,7 +8,7 @@ import re
 
 import pytest
 import xxhash
-from conftest import ODD_TEXTS
+from odd_texts import ODD_TEXTS
 
 from salesboard.llm.components import smallest_reachable
 from salesboard.llm.exact_dedup import equal_texts

@@ -6,7 +6,7 @@ import math
 from collections import Counter
 
 import numpy as np
-from conftest import ODD_TEXTS
+from odd_texts import ODD_TEXTS
 from pyspark.sql import functions as F
 
 from salesboard.llm import attention, jobs

@@ -5,7 +5,7 @@ from __future__ import annotations
 from array import array
 
 import pytest
-from conftest import ODD_TEXTS
+from odd_texts import ODD_TEXTS
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
