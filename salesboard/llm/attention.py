@@ -3,18 +3,25 @@
 Each position reads its own embedding and, by attention weighted with learned
 distances, those of up to 31 positions before it. It predicts the next id as
 one of the most frequent ids or as "another one"; which other one follows from
-how frequent those are in the corpus.
+how frequent those are in the corpus. The frequent ids are in groups: the model
+predicts the group first, then the member, so it computes few of the chances.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 BLOCK = 16
 WIDTH = 24
-CLASSES = 256
+GROUPS = 32
+MEMBERS = 32
+CLASSES = GROUPS * MEMBERS
 EMBEDDED = 1024
 BATCH_BLOCKS = 32
+OUTPUT_BATCHES = 16
+TRAINING_BLOCKS = 64
 RATE = 0.01
 LARGEST = np.float32(40)
 
@@ -26,7 +33,8 @@ VISIBLE = np.stack([DISTANCE >= 0, (DISTANCE >= 0) & (np.arange(2 * BLOCK) >= BL
 
 
 class Vocabulary:
-    """How ids are embedded and predicted, from their counts in the corpus."""
+    """How ids are embedded and predicted, from their counts in the corpus.
+    There are more ids than classes."""
 
     def __init__(self, counts: np.ndarray):
         order = np.argsort(-counts, kind="stable")
@@ -44,6 +52,7 @@ class Vocabulary:
 def initial(vocabulary: Vocabulary) -> dict[str, np.ndarray]:
     """Parameters before training: the same on every machine."""
     random = np.random.default_rng(7)
+    start = vocabulary.start.reshape(GROUPS, MEMBERS)
 
     def matrix(rows: int, columns: int) -> np.ndarray:
         return (random.standard_normal((rows, columns)) / np.sqrt(rows)).astype(np.float32)
@@ -51,7 +60,9 @@ def initial(vocabulary: Vocabulary) -> dict[str, np.ndarray]:
     return {"embed": matrix(EMBEDDED, WIDTH) * np.float32(np.sqrt(EMBEDDED) / 2), "query": matrix(WIDTH, WIDTH),
             "key": matrix(WIDTH, WIDTH), "value": matrix(WIDTH, WIDTH), "own": matrix(WIDTH, WIDTH),
             "context": matrix(WIDTH, WIDTH), "distance": np.zeros(2 * BLOCK, np.float32),
-            "out": matrix(WIDTH, CLASSES) * np.float32(0.1), "bias": vocabulary.start.copy()}
+            "group": matrix(WIDTH, GROUPS) * np.float32(0.1), "group_bias": np.log(np.exp(start).sum(1)),
+            "member": (matrix(WIDTH, CLASSES) * np.float32(0.1)).reshape(WIDTH, GROUPS, MEMBERS).transpose(1, 0, 2).copy(),
+            "member_bias": start.copy()}
 
 
 def windows(texts: list[np.ndarray], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -94,8 +105,31 @@ def _forward(p: dict[str, np.ndarray], rows: np.ndarray, empty: np.ndarray) -> t
     weights /= weights.sum(-1, keepdims=True)
     seen = weights @ v
     hidden = np.tanh(_each(now, p["own"]) + _each(seen, p["context"]))
-    logits = _each(hidden, p["out"])  # before the bias
-    return x, now, q, k, v, weights, seen, hidden, logits
+    return x, now, q, k, v, weights, seen, hidden
+
+
+def _by_group(groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each group that occurs, and where."""
+    order = np.argsort(groups, kind="stable")
+    ends = np.cumsum(np.bincount(groups, minlength=GROUPS))
+    for group, (start, end) in enumerate(zip([0, *ends], ends)):
+        if end > start:
+            yield group, order[start:end]
+
+
+def _chosen(logits: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The log-probability of one ``wanted`` column in each row. Overwrites ``logits``."""
+    chosen = logits[np.arange(len(wanted)), wanted]
+    return chosen - np.log(np.exp(logits, out=logits).sum(-1))
+
+
+def _slopes(logits: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Gradients of the loss of each row by its ``logits``, which are overwritten."""
+    logits -= logits.max(-1, keepdims=True)
+    np.exp(logits, out=logits)
+    logits /= logits.sum(-1, keepdims=True)
+    logits[np.arange(len(wanted)), wanted] -= 1
+    return logits
 
 
 def _windows_of(rows: np.ndarray, scored: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,37 +138,72 @@ def _windows_of(rows: np.ndarray, scored: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.concatenate([np.maximum(rows[scored - 1], 0), np.maximum(rows[scored], 0)], 1), rows[scored - 1, 0] < 0
 
 
-def log_probabilities(p: dict[str, np.ndarray], vocabulary: Vocabulary, texts: list[np.ndarray]) -> np.ndarray:
-    """The natural log-probability of every id of the texts but their first
-    ones, in order. Each is scored once, in one window."""
-    rows, targets, scored = windows(texts, vocabulary)
-    found, prior = [], np.exp(p["bias"])
-    for part in range(0, len(scored), BATCH_BLOCKS):
-        at = scored[part:part + BATCH_BLOCKS]
-        logits = _flat(_forward(p, *_windows_of(rows, at))[-1])
-        wanted = targets[at].ravel()
-        real = np.flatnonzero(wanted >= 0)
-        known = wanted[real]
-        kinds = vocabulary.kind.take(known)
-        chosen = logits[real, kinds] + p["bias"].take(kinds)
-        totals = (np.exp(logits, out=logits) @ prior)[real]
-        found.append(chosen - np.log(totals) + vocabulary.within.take(known))
-    return np.concatenate(found) if found else np.zeros(0)
+class Scorer:
+    """A trained model as tables by embedding row, so that scoring a position
+    looks up its products with the parameters instead of computing them."""
+
+    def __init__(self, p: dict[str, np.ndarray], vocabulary: Vocabulary):
+        self.parameters, self.vocabulary, self.distance = p, vocabulary, p["distance"][AT]
+        self.query = p["embed"] @ p["query"] * np.float32(WIDTH ** -0.5)
+        self.own = p["embed"] @ p["own"]
+        self.key = p["embed"] @ p["key"]
+        # The last column adds up the attention weights.
+        self.value = np.hstack([p["embed"] @ p["value"] @ p["context"], np.ones((EMBEDDED, 1), np.float32)])
+
+    def _hidden(self, rows: np.ndarray, empty: np.ndarray) -> np.ndarray:
+        """As ``_forward``, for windows of embedding rows; one row a position."""
+        now = rows[:, BLOCK:]
+        weights = self.query.take(now, 0) @ np.ascontiguousarray(self.key.take(rows, 0).transpose(0, 2, 1))
+        weights += self.distance
+        np.exp(np.minimum(weights, LARGEST, out=weights), out=weights)
+        weights *= VISIBLE.take(empty.astype(np.int64), 0)
+        seen = weights @ self.value.take(rows, 0)
+        hidden = seen[..., :-1] / seen[..., -1:]
+        hidden += self.own.take(now, 0)
+        return _flat(np.tanh(hidden, out=hidden))
+
+    def _chances(self, hidden: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """The log-probability of one id after each position."""
+        p = self.parameters
+        groups, members = np.divmod(self.vocabulary.kind.take(ids), MEMBERS)
+        found = _chosen(hidden @ p["group"] + p["group_bias"], groups) + self.vocabulary.within.take(ids)
+        for group, at in _by_group(groups):
+            found[at] += _chosen(hidden.take(at, 0) @ p["member"][group] + p["member_bias"][group], members[at])
+        return found
+
+    def log_probabilities(self, texts: list[np.ndarray]) -> np.ndarray:
+        """The natural log-probability of every id of the texts but their first
+        ones, in order. Each is scored once, in one window."""
+        rows, targets, scored = windows(texts, self.vocabulary)
+        found = []
+        for start in range(0, len(scored), OUTPUT_BATCHES * BATCH_BLOCKS):
+            some = scored[start:start + OUTPUT_BATCHES * BATCH_BLOCKS]
+            hidden = np.concatenate([self._hidden(*_windows_of(rows, some[part:part + BATCH_BLOCKS]))
+                                     for part in range(0, len(some), BATCH_BLOCKS)])
+            wanted = targets[some].ravel()
+            real = np.flatnonzero(wanted >= 0)
+            found.append(self._chances(hidden.take(real, 0), wanted[real]))
+        return np.concatenate(found) if found else np.zeros(0)
 
 
 def _gradients(p: dict[str, np.ndarray], rows: np.ndarray, empty: np.ndarray, kinds: np.ndarray) -> dict:
     """Gradients of the mean loss; ``kinds`` are the classes to predict, -1 none."""
-    x, now, q, k, v, weights, seen, hidden, logits = _forward(p, rows, empty)
-    logits += p["bias"]
-    logits -= logits.max(-1, keepdims=True)
-    slope = np.exp(logits)
-    slope /= slope.sum(-1, keepdims=True)
-    real = kinds >= 0
-    at = np.nonzero(real)
-    slope[(*at, kinds[at])] -= 1
-    slope *= (real / np.float32(max(1, real.sum())))[..., None].astype(np.float32)
-    g = {"out": _flat(hidden).T @ _flat(slope), "bias": _flat(slope).sum(0)}
-    inner = _each(slope, p["out"].T) * (1 - hidden * hidden)
+    x, now, q, k, v, weights, seen, hidden = _forward(p, rows, empty)
+    real = np.flatnonzero(kinds.ravel() >= 0)
+    share = np.float32(1 / max(1, len(real)))
+    groups, members = np.divmod(kinds.ravel()[real], MEMBERS)
+    h = _flat(hidden)[real]
+    slope = _slopes(h @ p["group"] + p["group_bias"], groups) * share
+    g = {"group": h.T @ slope, "group_bias": slope.sum(0),
+         "member": np.zeros_like(p["member"]), "member_bias": np.zeros_like(p["member_bias"])}
+    back = slope @ p["group"].T
+    for group, at in _by_group(groups):
+        slope = _slopes(h[at] @ p["member"][group] + p["member_bias"][group], members[at]) * share
+        g["member"][group], g["member_bias"][group] = h[at].T @ slope, slope.sum(0)
+        back[at] += slope @ p["member"][group].T
+    inner = np.zeros_like(hidden)
+    _flat(inner)[real] = back
+    inner *= 1 - hidden * hidden
     g["own"], g["context"] = _flat(now).T @ _flat(inner), _flat(seen).T @ _flat(inner)
     d_seen = _each(inner, p["context"].T)
     d_value = weights.transpose(0, 2, 1) @ d_seen
@@ -146,8 +215,8 @@ def _gradients(p: dict[str, np.ndarray], rows: np.ndarray, empty: np.ndarray, ki
     g["query"], g["key"], g["value"] = _flat(now).T @ _flat(d_query), _flat(x).T @ _flat(d_key), _flat(x).T @ _flat(d_value)
     d_x = _each(d_key, p["key"].T) + _each(d_value, p["value"].T)
     d_x[:, BLOCK:] += _each(inner, p["own"].T) + _each(d_query, p["query"].T)
-    g["embed"] = np.zeros_like(p["embed"])
-    np.add.at(g["embed"], rows.ravel(), _flat(d_x))
+    cells = rows.reshape(-1, 1) * WIDTH + np.arange(WIDTH)
+    g["embed"] = np.bincount(cells.ravel(), d_x.ravel(), EMBEDDED * WIDTH).reshape(EMBEDDED, WIDTH).astype(np.float32)
     return g
 
 
@@ -156,8 +225,8 @@ def train(p: dict[str, np.ndarray], vocabulary: Vocabulary, texts: list[np.ndarr
     rows, targets, scored = windows(texts, vocabulary)
     scored = np.random.default_rng(len(scored)).permutation(scored)
     mean, square = ({name: np.zeros_like(a) for name, a in p.items()} for _ in range(2))
-    for step, part in enumerate(range(0, len(scored), BATCH_BLOCKS), 1):
-        at = scored[part:part + BATCH_BLOCKS]
+    for step, part in enumerate(range(0, len(scored), TRAINING_BLOCKS), 1):
+        at = scored[part:part + TRAINING_BLOCKS]
         wanted = targets[at]
         kinds = np.where(wanted >= 0, vocabulary.kind[np.maximum(wanted, 0)], -1)
         for name, slope in _gradients(p, *_windows_of(rows, at), kinds).items():

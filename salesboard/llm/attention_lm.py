@@ -25,7 +25,7 @@ COUNTED_WORDS = 200_000
 BATCH_BYTES = 1 << 18
 SNIPPET_CHARS = 160
 ROUNDS = 3
-ATTENTION_SHARE = 0.5
+ATTENTION_SHARE = 0.8
 
 
 class Subwords:
@@ -162,12 +162,12 @@ def _scores(text: Column, ranks: str, vocabulary: attention.Vocabulary, model: d
 
     @F.arrow_udf(SCORES)
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        subwords, hashes = Subwords(ranks), _WordHashes()
+        subwords, hashes, scorer = Subwords(ranks), _WordHashes(), attention.Scorer(model, vocabulary)
         for column in columns:
             for part in by_bytes(column, BATCH_BYTES):
                 texts = [[*words_of(t), END_WORD] for t in part.to_pylist()]
                 ids = [np.array([subwords.end, *subwords.ids(t[:-1]), subwords.end]) for t in texts]
-                chances = attention.log_probabilities(model, vocabulary, ids)
+                chances = scorer.log_probabilities(ids)
                 starts = np.flatnonzero(subwords.starts_word[np.concatenate([i[1:] for i in ids])])
                 by_word = np.add.reduceat(chances, starts) + np.log(ATTENTION_SHARE)
                 own = np.array([hashes[w] for t in texts for w in t], np.int64)
@@ -198,7 +198,8 @@ def score_texts(docs: DataFrame, learn: Column, ranks_file: str, key: str = "doc
 
     ``score`` is that of the trained model. A causal self-attention model gives
     the probability of each subword after those before it, and so of each word.
-    It is averaged with the word's share of the most frequent words' occurrences. ``ranks_file`` has the subword vocabulary.
+    It is averaged, with the larger weight, with the word's share of the most
+    frequent words' occurrences. ``ranks_file`` has the subword vocabulary.
 
     The most frequent words, a fixed number, go to all tasks; only occurrences
     of others are shuffled, to be joined with their counts. Null texts count as

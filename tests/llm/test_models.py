@@ -46,22 +46,22 @@ def test_word_counts_and_base_scores(odd_docs, vocabularies, spark):
 
 
 def _model():
-    vocabulary = attention.Vocabulary(np.array([50.0, 40, 30, 20, 10, 0] + [0] * 600))
+    vocabulary = attention.Vocabulary(np.array([50.0, 40, 30, 20, 10, 0] + [0] * 1600))
     return vocabulary, attention.initial(vocabulary)
 
 
 def test_probabilities_add_up_to_one():
     vocabulary, model = _model()
-    texts = [np.array([1, 2, 3, following]) for following in range(606)]
-    last = attention.log_probabilities(model, vocabulary, texts)[2::3]
+    texts = [np.array([1, 2, 3, following]) for following in range(1606)]
+    last = attention.Scorer(model, vocabulary).log_probabilities(texts)[2::3]
     assert math.isclose(np.exp(last).sum(), 1, rel_tol=1e-4)
 
 
 def test_later_ids_and_other_texts_change_nothing():
     vocabulary, model = _model()
     text = np.random.default_rng(1).integers(0, 6, 100)
-    whole = attention.log_probabilities(model, vocabulary, [text[:7], text])[6:]
-    part = attention.log_probabilities(model, vocabulary, [text[:60]])
+    whole = attention.Scorer(model, vocabulary).log_probabilities([text[:7], text])[6:]
+    part = attention.Scorer(model, vocabulary).log_probabilities([text[:60]])
     assert len(whole) == 99 and np.allclose(whole[:59], part, atol=1e-4)
 
 
@@ -73,7 +73,7 @@ def test_gradients_match_differences():
     kinds = np.where(targets[scored] >= 0, vocabulary.kind[np.maximum(targets[scored], 0)], -1)
 
     def loss():
-        return -attention.log_probabilities(model, vocabulary, [np.arange(40) % 6]).mean()
+        return -attention.Scorer(model, vocabulary).log_probabilities([np.arange(40) % 6]).mean()
 
     slopes = attention._gradients(model, seen, empty, kinds)
     for name, slope in slopes.items():
@@ -91,4 +91,4 @@ def test_training_learns_a_pattern():
     vocabulary, model = _model()
     texts = [np.arange(start, start + 50) % 5 for start in range(5)] * 200
     attention.train(model, vocabulary, texts)
-    assert attention.log_probabilities(model, vocabulary, texts[:5]).mean() > math.log(0.9)
+    assert attention.Scorer(model, vocabulary).log_probabilities(texts[:5]).mean() > math.log(0.9)
