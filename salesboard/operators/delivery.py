@@ -18,6 +18,7 @@ from salesboard.functions.geo import EARTH_RADIUS_KM, haversine_km, valid_positi
 
 LOCATION = "courier_location"
 ORDER_CREATED = "order_created"
+HALF_A_CENT = 0.005
 POSITION_TTL_S = 15 * 60
 RADIUS_KM = 5.0
 
@@ -180,3 +181,25 @@ def finish_orders(summary: DataFrame) -> DataFrame:
 def order_lifecycle(events: DataFrame) -> DataFrame:
     """Each order's current stage from the order and payment topics."""
     return finish_orders(summarize_orders(order_events(events)))
+
+
+def reconcile_payments(events: DataFrame) -> DataFrame:
+    """Orders that are unpaid, paid without an order, twice or wrongly.
+
+    Returns ``order_id, status, ordered, paid, payments``; orders that are
+    paid once and rightly give no row. Missing amounts count as 0.
+    """
+    def of(event_type: str) -> Column:
+        return F.col("event_type") == event_type
+
+    once = events.where(F.col("order_id").isNotNull()).dropDuplicates(["event_id"]).withColumn(
+        "value", F.coalesce(F.nanvl("amount", F.lit(0.0)), F.lit(0.0)))
+    orders = once.groupBy("order_id").agg(
+        F.min(F.when(of(ORDER_CREATED), F.struct("ts", "event_id", "value")))["value"].alias("ordered"),
+        F.coalesce(F.sum(F.when(of("payment_completed"), F.col("value"))), F.lit(0.0)).alias("paid"),
+        F.count_if(of("payment_completed")).alias("payments"), F.bool_or(of("order_confirmed")).alias("confirmed"))
+    created, unpaid = F.col("ordered").isNotNull(), F.col("payments") == 0
+    status = (F.when(unpaid & F.col("confirmed"), "confirmed_unpaid").when(unpaid & created, "unpaid")
+              .when(~unpaid & ~created, "no_order").when(F.col("payments") > 1, "paid_twice")
+              .when(F.abs(F.col("ordered") - F.col("paid")) >= HALF_A_CENT, "amount_differs"))
+    return orders.select("order_id", status.alias("status"), "ordered", "paid", "payments").where("status is not null")

@@ -17,9 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesboard.functions.labels import label
+from salesboard.operators.scan import running_sum
 
 SALES_JOBS = ["ingestion-service", "processing-service", "api-service"]
 MINUTE = 60
+DAY_MICROS = 86_400_000_000
 GAUGE_LOOKBACK = 300
 
 
@@ -137,3 +139,21 @@ def cpu_by_job(samples: DataFrame, jobs: list[str] = SALES_JOBS) -> DataFrame:
     lab = F.col("labels")
     return latest.select("t", label(lab, "job").alias("job"), label(lab, "instance").alias("instance"),
                          "value")
+
+
+def service_outages(samples: DataFrame) -> DataFrame:
+    """Each unbroken run of failed scrapes of an ``up`` series.
+
+    Samples are grouped by how many successful ones came before, counted in
+    daily buckets. Such a group is one outage and the sample that ends it.
+    """
+    s = clean_samples(samples).where(F.col("name") == "up").select("labels", "ts", (F.col("value") != 0).alias("up"))
+    counted = running_sum(s, ["labels"], ["ts"], F.col("up").cast("bigint"), "ups",
+                          F.floor(F.unix_micros("ts") / DAY_MICROS))
+    runs = counted.groupBy("labels", (F.col("ups") - F.col("up").cast("bigint")).alias("before")).agg(
+        F.min(F.when(~F.col("up"), F.col("ts"))).alias("started"), F.min(F.when(F.col("up"), F.col("ts"))).alias("ended"),
+        F.count_if(~F.col("up")).alias("failed_scrapes"))
+    lab = F.col("labels")
+    return runs.where("failed_scrapes > 0").select(
+        "labels", label(lab, "job").alias("job"), label(lab, "instance").alias("instance"), "started", "ended",
+        "failed_scrapes")

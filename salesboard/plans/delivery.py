@@ -32,6 +32,11 @@ def order_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.order_lifecycle(_events(spark, folder))
 
 
+def reconcile_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that are unpaid, paid twice, or paid wrongly."""
+    return delivery.reconcile_payments(_events(spark, folder))
+
+
 # ----------------------------------------------------------------------------
 # The same results stated in DuckDB SQL over the input tables (a direct
 # search over every order and ping, for checking the grid join).
@@ -99,3 +104,21 @@ SELECT order_id, arg_max(stage, (ts, event_id)) AS stage,
        arg_max(courier_id, (ts, event_id)) FILTER (WHERE event_type = 'courier_assigned') AS courier_id
 FROM ev GROUP BY order_id
 """
+
+RECONCILE_PAYMENTS_SQL = """
+WITH ev AS (SELECT DISTINCT ON (event_id) *, CASE WHEN amount IS NULL OR isnan(amount) THEN 0 ELSE amount END AS v
+            FROM delivery_events WHERE order_id IS NOT NULL),
+orders AS (
+  SELECT order_id, arg_min(v, (ts, event_id)) FILTER (event_type = 'order_created') AS ordered,
+         coalesce(sum(v) FILTER (event_type = 'payment_completed'), 0)::DOUBLE AS paid,
+         count(*) FILTER (event_type = 'payment_completed') AS payments,
+         bool_or(event_type = 'order_confirmed') AS confirmed
+  FROM ev GROUP BY order_id),
+judged AS (
+  SELECT order_id, CASE
+      WHEN payments = 0 AND confirmed THEN 'confirmed_unpaid' WHEN payments = 0 AND ordered IS NOT NULL THEN 'unpaid'
+      WHEN payments > 0 AND ordered IS NULL THEN 'no_order' WHEN payments > 1 THEN 'paid_twice'
+      WHEN abs(ordered - paid) >= 0.005 THEN 'amount_differs' END AS status, ordered, paid, payments
+  FROM orders)
+SELECT * FROM judged WHERE status IS NOT NULL
+"""

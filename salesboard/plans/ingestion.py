@@ -83,16 +83,17 @@ def committed(spark: SparkSession, log: str, origin: str) -> DataFrame | None:
     return None if stored is None else stored.where(F.col("origin") == origin)
 
 
-def append_events(sales: DataFrame, log: str, origin: str) -> None:
-    """Append sales to the log with their origin, cycle and file, if any."""
+def append_events(sales: DataFrame, log: str, origin: str, run: int = 1) -> None:
+    """Append sales to the log with their run, origin, cycle and file, if any."""
     for name, kind in (("cycle", "int"), ("file_name", "string")):
         if name not in sales.columns:
             sales = sales.withColumn(name, F.lit(None).cast(kind))
     records = event_log.encode_events(sales.select(*SALE_COLUMNS, "cycle", "file_name"))
-    save(records.withColumn("origin", F.lit(origin)), log, mode="append")
+    save(records.withColumns({"origin": F.lit(origin), "run": F.lit(run)}), log, mode="append")
 
 
-def drain(spark: SparkSession, src: DataFrame, log: str, batch_size: int = outbox.BATCH_SIZE) -> DataFrame:
+def drain(spark: SparkSession, src: DataFrame, log: str, batch_size: int = outbox.BATCH_SIZE,
+          run: int = 1) -> DataFrame:
     """Publish every pending outbox row in cycles of ``batch_size``.
 
     Cycle ``k`` holds the rows ranked ``(k-1)*n+1 .. k*n`` by event time and
@@ -107,7 +108,7 @@ def drain(spark: SparkSession, src: DataFrame, log: str, batch_size: int = outbo
         pending = pending.join(done.select(F.col("key").alias("sale_id")), "sale_id", "left_anti")
         start = done.agg(F.max("cycle")).first()[0] or 0
     ranked = global_row_number(pending, ["event_time", "sale_id"], "_rank")
-    append_events(ranked.withColumn("cycle", (F.ceil(F.col("_rank") / batch_size) + start).cast("int")), log, DB)
+    append_events(ranked.withColumn("cycle", (F.ceil(F.col("_rank") / batch_size) + start).cast("int")), log, DB, run)
     return committed(spark, log, DB).select(F.col("key").alias("sale_id"), "cycle")
 
 
@@ -265,7 +266,7 @@ def ingest(spark: SparkSession, src: DataFrame, files: DataFrame, polls: DataFra
 
     Pending outbox rows are drained in cycles of 500; inbox files and feed sale
     ids are taken once. Every event is appended to ``state/event_log`` as
-    ``key`` (sale id), ``value`` (JSON), ``cycle``, ``file_name`` and ``origin``;
+    ``key`` (sale id), ``value`` (JSON), ``cycle``, ``file_name``, ``origin`` and ``run``;
     a later run with the same folder publishes only what the log doesn't hold.
     Rows breaking an outbox rule are also written to ``state/quarantine`` with a
     reason, and the flagged outbox to ``state/sales_source``.
@@ -275,6 +276,8 @@ def ingest(spark: SparkSession, src: DataFrame, files: DataFrame, polls: DataFra
     complete; the next run publishes the rest.
     """
     log = f"{state}/event_log"
+    before = read_if_any(spark, log)
+    run = 1 if before is None else 1 + (before.agg(F.max("run")).first()[0] or 0)
     recorder = RunRecorder(spark, f"{state}/lineage" if record_lineage else None,
                            "ingestion-cycle", INGEST_INPUTS, INGEST_OUTPUTS)
     recorder.start()
@@ -282,14 +285,14 @@ def ingest(spark: SparkSession, src: DataFrame, files: DataFrame, polls: DataFra
 
     def file_step() -> None:
         done = committed(spark, log, FILE)
-        append_events(inbox.scan_inbox_once(files, None if done is None else done.select("file_name")), log, FILE)
+        append_events(inbox.scan_inbox_once(files, None if done is None else done.select("file_name")), log, FILE, run)
 
     def http_step() -> None:
         done = committed(spark, log, HTTP)
         seen = None if done is None else done.select(F.col("key").alias("sale_id"))
-        append_events(feeds.dedup_api_sales(feeds.scan_api_sales(polls), seen), log, HTTP)
+        append_events(feeds.dedup_api_sales(feeds.scan_api_sales(polls), seen), log, HTTP, run)
 
-    for step in (lambda: drain(spark, src, log), file_step, http_step):
+    for step in (lambda: drain(spark, src, log, run=run), file_step, http_step):
         try:
             step()
         except Exception as error:  # one bad source must not stop the others

@@ -66,6 +66,11 @@ def request_rate_by_status(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.request_rate_by_status(_samples(spark, folder))
 
 
+def service_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every outage of each service instance, from first failed scrape to recovery."""
+    return metrics.service_outages(_samples(spark, folder))
+
+
 # ----------------------------------------------------------------------------
 # The same results stated in DuckDB SQL over the input tables.
 
@@ -182,3 +187,13 @@ f AS (SELECT * FROM clean WHERE name = 'process_cpu_usage'
 {_latest_sql("f")}
 SELECT t, {_label_sql("job")} AS job, {_label_sql("instance")} AS instance, value FROM latest
 """
+
+SERVICE_OUTAGES_SQL = f"""
+WITH {_CLEAN_SAMPLES},
+s AS (SELECT labels, ts, value, lead(ts) OVER (PARTITION BY labels ORDER BY ts) AS following,
+             count(*) FILTER (value <> 0) OVER (PARTITION BY labels ORDER BY ts) AS ups
+      FROM clean WHERE name = 'up')
+SELECT labels, {_label_sql("job")} AS job, {_label_sql("instance")} AS instance, min(ts) AS started,
+       CASE WHEN count(following) = count(*) THEN max(following) END AS ended, count(*) AS failed_scrapes
+FROM s WHERE value = 0 GROUP BY labels, ups
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import frames
-from salesboard.plans import batches, delivery, ingestion, observability, sales, traffic, votes
+from salesboard.plans import audits, batches, delivery, ingestion, observability, sales, traffic, votes
 
 CASES = [
     (sales.decode_events, sales.DECODE_EVENTS_SQL),
@@ -42,6 +42,11 @@ CASES = [
     (batches.refresh_top_country, batches.REFRESH_TOP_COUNTRY_SQL),
     (observability.lineage_runs, observability.LINEAGE_RUNS_SQL),
     (observability.lineage_edges, observability.LINEAGE_EDGES_SQL),
+    (audits.missed_feed_edits, audits.MISSED_FEED_EDITS_SQL),
+    (audits.overcounted_totals, audits.OVERCOUNTED_TOTALS_SQL),
+    (audits.monthly_rank_moves, audits.MONTHLY_RANK_MOVES_SQL),
+    (observability.service_outages, observability.SERVICE_OUTAGES_SQL),
+    (delivery.reconcile_payments, delivery.RECONCILE_PAYMENTS_SQL),
     (observability.service_up, observability.SERVICE_UP_SQL),
     (observability.api_requests_per_min, observability.API_REQUESTS_PER_MIN_SQL),
     (observability.heap_mb_by_job, observability.HEAP_MB_BY_JOB_SQL),
