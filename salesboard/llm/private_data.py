@@ -156,8 +156,9 @@ def revealing_terms(docs: DataFrame, near: DataFrame, text: str = "text") -> Dat
     it is at large. A term must stand beside the entity in three different
     contexts, so that copies of one passage prove nothing.
     """
-    joint = stored(near.groupBy("term", "entity").agg(F.countDistinct("context").alias("together"))
-                   .where(F.col("together") >= MIN_CONTEXTS), "terms-beside-entities")
+    joint = stored(near.groupBy("term", "entity")
+                   .agg(F.countDistinct("id").alias("together"), F.countDistinct("context").alias("contexts"))
+                   .where(F.col("contexts") >= MIN_CONTEXTS).drop("contexts"), "terms-beside-entities")
     at_large = near.groupBy("entity").agg(F.countDistinct("id").alias("with_entity"))
     counts = _term_counts(docs, text, HashFilter.build(joint.select("term")))
     total = docs.count()

@@ -91,6 +91,17 @@ def test_terms_that_give_personal_data_away(spark):
     assert "zorblax" not in text and "<email>" in text
 
 
+def test_terms_repeated_in_few_contexts(spark):
+    # The address and the code name are made up. Forty documents use four phrases.
+    fill = ["red", "blue", "green", "white"]
+    near = [(i, f"They said {fill[i % 4]} zorblax {fill[i % 4]}ish wrote from x.y@example.com about things today")
+            for i in range(40)]
+    plain = [(100 + i, f"They said nothing about {fill[i % 4]} things and wrote from home today") for i in range(12000)]
+    docs = spark.createDataFrame([*near, *plain, (20000, "Ask Zorblax.")], "doc_id long, text string")
+    found = private_data.find_private_data(docs).where("doc_id = 20000").first()
+    assert [(s.kind, s.start, s.end) for s in found.spans] == [("term", 4, 11)]
+
+
 def test_odd_documents(odd_docs, no_docs):
     found = private_data.find_private_data(odd_docs).collect()
     assert len(found) == odd_docs.count() and not any(r.spans for r in found)
