@@ -26,6 +26,7 @@ IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 WORD = re.compile(r"[^\W\d_]{3,}")
+LETTER = re.compile(r"[^\W\d_]")
 
 NEARBY_CHARS = 80
 MIN_CONTEXTS = 3
@@ -87,9 +88,20 @@ def _hash(text: str) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
+def words_nearby(text: str, start: int, end: int) -> list[str]:
+    """The lower-cased words up to 80 characters before and after a span, but
+    for those of which only a part lies there."""
+    return [m.group().lower()
+            for a, b in ((max(0, start - NEARBY_CHARS), start), (end, min(len(text), end + NEARBY_CHARS)))
+            for m in WORD.finditer(text, a, b)
+            if not (m.start() and LETTER.match(text, m.start() - 1)) and not LETTER.match(text, m.end())]
+
+
 def _known_data(text: Column) -> Column:
     """Spans of personal data, and the terms around each: what it is, which
-    term, and the words beside the term, as hashes."""
+    term, and up to two words on each side of the term, as hashes. The words
+    after personal data follow those before it, so that a name right beside an
+    address has words on both sides."""
     near = pa.list_(pa.struct([("entity", pa.int64()), ("term", pa.int64()), ("context", pa.int64())]))
 
     @F.arrow_udf(f"spans {SPANS}, near array<struct<entity: long, term: long, context: long>>")
@@ -101,12 +113,11 @@ def _known_data(text: Column) -> Column:
                     own = entities(text)
                     spans.append([{"kind": KINDS[k], "start": a, "end": b} for a, k, b in own])
                     around.append([
-                        {"entity": _hash(text[a:b]), "term": _hash(word), "context": _hash(" ".join(beside))}
+                        {"entity": entity, "term": _hash(word),
+                         "context": _hash(" ".join([*words[max(0, i - 2):i], "", *words[i + 1:i + 3]]))}
                         for a, _, b in own
-                        for side in (text[max(0, a - NEARBY_CHARS):a], text[b:b + NEARBY_CHARS])
-                        if (words := WORD.findall(side.lower())[1:-1])
-                        for word, beside in ((w, words[max(0, i - 1):i] + words[i + 1:i + 2])
-                                             for i, w in enumerate(words))])
+                        for entity, words in [(_hash(text[a:b]), words_nearby(text, a, b))]
+                        for i, word in enumerate(words)])
                 yield pa.StructArray.from_arrays(
                     [pa.array(spans, SPANS_TYPE), pa.array(around, near)], names=["spans", "near"])
 
@@ -136,7 +147,7 @@ def _term_counts(docs: DataFrame, text: str, wanted: HashFilter) -> DataFrame:
 
         for batch in batches:
             for text in batch[0]:
-                own = np.array([hashes[w] for w in set(WORD.findall(text.as_py().lower()))], np.int64)
+                own = np.array([hashes[w] for w in {w.lower() for w in WORD.findall(text.as_py())}], np.int64)
                 totals.update(own[wanted.may_contain(own)].tolist())
                 if len(totals) > COUNTED_TERMS:
                     yield flush()

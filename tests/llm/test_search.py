@@ -102,6 +102,16 @@ def test_terms_repeated_in_few_contexts(spark):
     assert [(s.kind, s.start, s.end) for s in found.spans] == [("term", 4, 11)]
 
 
+def test_words_right_beside_personal_data():
+    # The name and the address are made up.
+    text = "write to Anna Novak a.n@example.com soon"
+    (start, _, end), = private_data.entities(text)
+    assert private_data.words_nearby(text, start, end) == ["write", "anna", "novak", "soon"]
+    cut = "x" * 60 + " " + "y" * 28 + " a.n@example.com " + "z" * 78 + " " + "word" * 3
+    (start, _, end), = private_data.entities(cut)
+    assert private_data.words_nearby(cut, start, end) == ["y" * 28, "z" * 78]
+
+
 def test_odd_documents(odd_docs, no_docs):
     found = private_data.find_private_data(odd_docs).collect()
     assert len(found) == odd_docs.count() and not any(r.spans for r in found)
