@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,8 @@ from salesboard.llm.tables import stored
 WINDOW = 5
 COVERAGE = 0.8
 CACHED_WORDS = 300_000
+COMMON_WORDS = 1 << 16
+COMMON_SHARE = 0.1
 
 TOKENS = re.compile(r"[^\W\d_]+|\d+(?:[.,]\d+)*|[%$€£°]|[.!?:\n]")
 UNITS = frozenset("""
@@ -27,15 +30,24 @@ UNITS = frozenset("""
 """.split())
 
 # What a token is, in the low bits of its code: anything else is a plain word.
-NUMBER, UNIT, TITLE, STOP = 1, 2, 4, 8
-KINDS = 15
+NUMBER, UNIT, TITLE, STOP, COMMON = 1, 2, 4, 8, 16
+KINDS = 31
 # Codes of the placeholders for numbers, units and names.
-NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = 16, 32, 48
+NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = 32, 64, 96
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _hash(lowered: str) -> int:
+    return xxhash.xxh64_intdigest(lowered.encode("utf-8", "surrogatepass")) & ~KINDS
+
+
 class _Codes(dict):
-    """Token to code: a hash of its lower-cased form and what the token is."""
+    """Token to code: a hash of its lower-cased form and what the token is.
+    ``common`` has the hashes of common words."""
+
+    def __init__(self, common: frozenset[int] = frozenset()):
+        super().__init__()
+        self.common = common
 
     def __missing__(self, token: str) -> int:
         if len(self) >= CACHED_WORDS:
@@ -46,65 +58,110 @@ class _Codes(dict):
             kind |= UNIT
         if token[0].isupper() and token[1:] == lowered[1:] and len(token) > 1:
             kind |= TITLE
-        value = xxhash.xxh64_intdigest(lowered.encode("utf-8", "surrogatepass")) & ~KINDS | kind
-        self[token] = value
+        value = _hash(lowered)
+        if value in self.common:
+            kind |= COMMON
+        self[token] = value = value | kind
         return value
 
 
-def template(text: str, codes: _Codes) -> tuple[np.ndarray, np.ndarray]:
+def common_words(texts: DataFrame) -> frozenset[int]:
+    """Hashes of the most frequent words, a fixed number, of a column of texts
+    that are usually no names: in lower case at least a tenth as often as
+    capitalised. Only words between white space are counted."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = Counter()
+
+        def flush() -> pa.RecordBatch:
+            found = [(_hash(w.lower()), n * w.islower(), n * w.istitle()) for w, n in words.items() if w.isalpha()]
+            hashes, lower, title = zip(*found) if found else ((), (), ())
+            return pa.record_batch([pa.array(np.array(hashes, np.uint64).view(np.int64)), pa.array(lower, pa.int64()),
+                                    pa.array(title, pa.int64())], names=["word", "lower", "title"])
+
+        for batch in batches:
+            for text in batch[0]:
+                words.update((text.as_py() or "").split())
+                if len(words) > CACHED_WORDS:
+                    yield flush()
+                    words.clear()
+        yield flush()
+
+    found = (texts.mapInArrow(count, "word long, lower long, title long")
+             .groupBy("word").agg(F.sum("lower").alias("lower"), F.sum("title").alias("title"))
+             .where((F.col("lower") > 0) & (F.col("lower") >= COMMON_SHARE * F.col("title")))
+             .orderBy(F.desc("lower"), "word").limit(COMMON_WORDS).select("word").toArrow())
+    return frozenset(found["word"].to_numpy().view(np.uint64).tolist())
+
+
+def templates(text: str, codes: _Codes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The words of a text as a template, and what fills its slots.
 
-    Numbers, units after a number, and capitalised words inside a sentence
-    become placeholders of their type; other words are lower-cased. The second
-    array has the hash of the original for placeholders and 0 for other words.
+    Numbers, units after a number, and names become placeholders of their type;
+    other words are lower-cased. Names are capitalised words inside a sentence,
+    and those that open one and are no common words. The second array has the
+    hash of the original for placeholders, marked if it is a name, and 0 for
+    other words.
+
+    Common words that open a sentence, but are also capitalised inside one
+    ("Will"), may be either. A text with such words gives a second template,
+    in which they are names.
     """
     found = np.array([codes[t] for piece in pieces(text) for t in TOKENS.findall(piece)], np.uint64)
     kind = found & np.uint64(KINDS)
     before = np.concatenate([np.array([STOP], np.uint64), kind[:-1]])[:len(kind)]
     number = kind & np.uint64(NUMBER) > 0
     unit = (kind & np.uint64(UNIT) > 0) & (before & np.uint64(NUMBER) > 0)
-    name = (kind & np.uint64(TITLE) > 0) & (before & np.uint64(STOP) == 0) & ~unit
+    title = (kind & np.uint64(TITLE) > 0) & ~unit
+    inside = title & (before & np.uint64(STOP) == 0)
+    name = inside | title & (kind & np.uint64(COMMON) == 0)
     value = found & ~np.uint64(KINDS)
-    words = np.select([number, unit, name], [np.uint64(s) for s in (NUMBER_SLOT, UNIT_SLOT, NAME_SLOT)], value)
     kept = kind & np.uint64(STOP) == 0
-    return words[kept], np.where(number | unit | name, value, np.uint64(0))[kept]
-
-
-def template_windows(text: str, codes: _Codes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash and place of every run of five template words, and the slots of the
-    whole text. Runs with fewer than two plain words say too little and are
-    left out, as are texts of fewer than five words."""
-    words, slots = template(text, codes)
+    either = title & ~name
+    either[either] = np.isin(value[either], value[inside])
+    for names in (name, name | either) if either.any() else (name,):
+        words = np.select([number, unit, names], [np.uint64(s) for s in (NUMBER_SLOT, UNIT_SLOT, NAME_SLOT)], value)
+        slots = np.select([number | unit, names], [value, value | np.uint64(TITLE)], np.uint64(0))
+        yield words[kept], slots[kept]
+
+
+def template_windows(words: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and place of every run of five words of a template. Runs with fewer
+    than two plain words say too little and are left out, as are texts of fewer
+    than five words."""
     count = len(words) - WINDOW + 1
     if count <= 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), slots
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     mixed, plain = np.zeros(count, np.uint64), np.zeros(count, np.int8)
     for k in range(WINDOW):
         mixed = (mixed ^ words[k:k + count]) * FACTOR
         mixed ^= mixed >> np.uint64(29)
         plain += slots[k:k + count] == 0
     at = np.flatnonzero(plain >= 2)
-    return mixed[at].view(np.int64), at, slots
+    return mixed[at].view(np.int64), at
 
 
-def windows(text: Column, known: HashFilter | None = None) -> Column:
+def windows(text: Column, common: frozenset[int], known: HashFilter | None = None) -> Column:
     """``array<struct<hash, place, slots>>`` of a text's template windows, or of
     those only that may be in ``known``. Null counts as empty."""
     kind = pa.list_(pa.struct([("hash", pa.int64()), ("place", pa.int32()), ("slots", pa.list_(pa.int64()))]))
 
     @F.arrow_udf("array<struct<hash: long, place: int, slots: array<long>>>")
     def find(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codes = _Codes()
+        codes = _Codes(common)
         for column in columns:
             for part in by_bytes(column):
                 out = []
                 for text in part.to_pylist():
-                    hashes, places, slots = template_windows(text, codes)
-                    if known is not None:
-                        hit = known.may_contain(hashes)
-                        hashes, places = hashes[hit], places[hit]
-                    out.append([{"hash": h, "place": p, "slots": [s for s in slots[p:p + WINDOW].view(np.int64).tolist() if s]}
-                                for h, p in zip(hashes.tolist(), places.tolist())])
+                    own = []
+                    for words, slots in templates(text, codes):
+                        hashes, places = template_windows(words, slots)
+                        if known is not None:
+                            hit = known.may_contain(hashes)
+                            hashes, places = hashes[hit], places[hit]
+                        own += [{"hash": h, "place": p, "slots": [s for s in slots[p:p + WINDOW].view(np.int64).tolist() if s]}
+                                for h, p in zip(hashes.tolist(), places.tolist())]
+                    out.append(own)
                 yield pa.array(out, kind)
 
     return find(F.coalesce(text, F.lit("")))
@@ -127,12 +184,13 @@ def leaked_questions(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
     Items under five words can't be told from ordinary text and match nothing.
     Null texts count as empty. Rows repeated in either table give one pair.
     """
+    common = common_words(docs.select(text))
     items = stored(
-        benchmark.select(F.col(item_key).alias("item"), F.explode(windows(F.col(item_text))).alias("w"))
+        benchmark.select(F.col(item_key).alias("item"), F.explode(windows(F.col(item_text), common)).alias("w"))
         .select("item", "w.*").distinct(), "benchmark-windows")
     sizes = items.groupBy("item").agg(F.countDistinct("place").alias("windows"))
     known = HashFilter.build(items.select("hash"))
-    hits = (docs.select(F.col(key).alias("doc"), F.explode(windows(F.col(text), known)).alias("w"))
+    hits = (docs.select(F.col(key).alias("doc"), F.explode(windows(F.col(text), common, known)).alias("w"))
             .select("doc", "w.hash", F.col("w.place").alias("doc_place"), F.col("w.slots").alias("doc_slots")))
     runs = (hits.join(items, "hash")
             .groupBy("doc", "item", (F.col("doc_place") - F.col("place")).alias("shift"))

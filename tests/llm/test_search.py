@@ -52,6 +52,17 @@ def test_leaked_questions(spark, odd_docs, no_docs):
     assert leaked_questions(docs, items.limit(0)).count() == 0
 
 
+def test_questions_whose_sentences_open_with_names(spark):
+    question = "Anna has 12 apples. Anna gives 5 apples to Boris. How many apples are left?"
+    renamed = question.replace("Anna", "Maria").replace("12", "40").replace("Boris", "Pavel").replace("5", "7")
+    will = question.replace("Anna", "Will").replace("Boris", "Anna")
+    docs = spark.createDataFrame([(1, f"So it goes. {renamed}"), (2, f"We saw that Will came. {will}"),
+                                  (3, "they will ask how many apples the will names and how")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, question)], "item_id long, text string")
+    got = {(r.doc_id, r.coverage, r.verbatim) for r in leaked_questions(docs, items).collect()}
+    assert got == {(1, 1.0, False), (2, 1.0, False)}
+
+
 PATTERNS = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
 
