@@ -21,6 +21,7 @@ COVERAGE = 0.8
 CACHED_WORDS = 300_000
 COMMON_WORDS = 1 << 16
 COMMON_SHARE = 0.1
+NAME_SHARE = 2 / 3
 
 TOKENS = re.compile(r"[^\W\d_]+|\d+(?:[.,]\d+)*|[%$€£°]|[.!?:\n]")
 UNITS = frozenset("""
@@ -167,6 +168,36 @@ def windows(text: Column, common: frozenset[int], known: HashFilter | None = Non
     return find(F.coalesce(text, F.lit("")))
 
 
+def agreeing_places(run: list[dict]) -> list[int]:
+    """Places of the windows of a run whose slots keep to the run's mapping.
+
+    A number or unit of the item stands for the value it has in most windows;
+    of equals, for itself. Different ones may share a value. A name must stand
+    for one name, and that for it, in two thirds of the windows of each: where
+    one person becomes two, it is unclear who is who, and neither counts.
+    """
+    windows = [(w["place"], set(zip(w["slots"], w["doc_slots"]))) for w in run]
+    pairs = Counter(pair for _, own in windows for pair in own)
+    old, new, best = Counter(), Counter(), {}
+    for (a, b), n in pairs.items():
+        old[a] += n
+        new[b] += n
+        best[a] = max(best.get(a, (0, False, 0)), (n, a == b, b))
+    kept = {(a, b) for (a, b), n in pairs.items()
+            if (n >= NAME_SHARE * max(old[a], new[b]) if a & TITLE else best[a][2] == b)}
+    return sorted({place for place, own in windows if own <= kept})
+
+
+def _agreeing(run: Column) -> Column:
+    """``agreeing_places`` of a run; null for null."""
+
+    @F.arrow_udf("array<int>")
+    def find(runs: pa.Array) -> pa.Array:
+        return pa.array([run and agreeing_places(run) for run in runs.to_pylist()], pa.list_(pa.int32()))
+
+    return find(run)
+
+
 def leaked_questions(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
                      item_key: str = "item_id", item_text: str = "text", coverage: float = COVERAGE) -> DataFrame:
     """Pairs of a document and a benchmark item it holds: ``doc_id``,
@@ -175,11 +206,11 @@ def leaked_questions(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
     Both sides are turned into templates, in which numbers, units and names
     are placeholders, and cut into windows of five words. A document's windows
     pass a filter of the benchmark's windows, then an exact join. Windows that
-    lie at one distance from the item's form a run. In a run, each slot value
-    of the item must stand for one value of the document and the other way
-    round, or the run doesn't count. ``coverage`` is the share of the item's
-    windows found, at least the given one; ``verbatim`` says that some run kept
-    all slot values, so that the question was not given new numbers or names.
+    lie at one distance from the item's form a run. Windows whose slots
+    contradict the others of their run are left out, see ``agreeing_places``.
+    ``coverage`` is the share of the item's windows found, at least the given
+    one; ``verbatim`` says that some run kept all slot values, so that the
+    question was not given new numbers or names.
 
     Items under five words can't be told from ordinary text and match nothing.
     Null texts count as empty. Rows repeated in either table give one pair.
@@ -194,12 +225,13 @@ def leaked_questions(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
             .select("doc", "w.hash", F.col("w.place").alias("doc_place"), F.col("w.slots").alias("doc_slots")))
     runs = (hits.join(items, "hash")
             .groupBy("doc", "item", (F.col("doc_place") - F.col("place")).alias("shift"))
-            .agg(F.collect_set("place").alias("places"),
+            .agg(F.collect_set(F.struct("place", "slots", "doc_slots")).alias("run"),
                  F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("slots", "doc_slots")))).alias("pairs")))
     pairs = F.size("pairs")
     consistent = ((F.size(F.array_distinct("pairs.slots")) == pairs)
                   & (F.size(F.array_distinct("pairs.doc_slots")) == pairs))
-    found = (runs.where(consistent)
+    places = F.coalesce(_agreeing(F.when(~consistent, F.col("run"))), F.col("run.place"))
+    found = (runs.select("doc", "item", "pairs", places.alias("places"))
              .groupBy("doc", "item")
              .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"),
                   F.max(F.forall("pairs", lambda p: p["slots"] == p["doc_slots"])).alias("verbatim"))

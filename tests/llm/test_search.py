@@ -63,6 +63,15 @@ def test_questions_whose_sentences_open_with_names(spark):
     assert got == {(1, 1.0, False), (2, 1.0, False)}
 
 
+def test_questions_with_contradicting_numbers(spark):
+    equal = QUESTION.replace("12", "5")
+    docs = spark.createDataFrame([(1, QUESTION.replace("12", "5")), (2, QUESTION.replace("12", "8").replace("5", "8")),
+                                  (3, equal.replace("gave 5", "gave 6"))], "doc_id long, text string")
+    items = spark.createDataFrame([(7, QUESTION), (8, equal)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.verbatim) for r in leaked_questions(docs, items).collect()}
+    assert got == {(1, 7, False), (1, 8, True), (2, 7, False), (2, 8, False), (3, 7, False), (3, 8, False)}
+
+
 PATTERNS = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
 
