@@ -23,7 +23,6 @@ END_WORD = b"\n"
 FREQUENT_WORDS = 1 << 18
 COUNTED_WORDS = 200_000
 BATCH_BYTES = 1 << 18
-SNIPPET_CHARS = 160
 ROUNDS = 3
 ATTENTION_SHARE = 0.8
 
@@ -111,34 +110,30 @@ def _restore(values: np.ndarray, like: dict[str, np.ndarray]) -> dict[str, np.nd
 
 
 def fit(texts: DataFrame, vocabulary: attention.Vocabulary, ranks: str, rounds: int = ROUNDS) -> dict[str, np.ndarray]:
-    """An attention model trained on a passage of every text.
+    """An attention model trained on all texts, from start to end.
 
-    In each round, every task trains the model on passages of its own share of
-    the texts, and the results are averaged, weighted by passages. So the work
-    grows with the corpus, and the driver gets one model a round.
+    Each text belongs to one round. In each round, every task trains the model
+    on its own share of the texts, and the results are averaged, weighted by
+    subwords. So the work grows with the corpus, and the driver gets one model
+    a round.
     """
     column = F.col(texts.columns[0])
-    start = F.pmod(F.xxhash64(column), F.greatest(F.lit(1), F.char_length(column) - SNIPPET_CHARS)).cast("int")
-    passages = stored(texts.where(column.isNotNull()).select(
-        F.substring(column, start + 1, F.lit(SNIPPET_CHARS)).alias("passage"),
-        F.pmod(F.xxhash64(column, F.lit(1)), F.lit(rounds)).alias("round")), "training-passages")
     model = attention.initial(vocabulary)
 
     def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords, own, seen = Subwords(ranks), {name: a.copy() for name, a in model.items()}, 0
         for batch in batches:
-            ids = [subwords.ids(words_of(t)) for t in batch[0].to_pylist()]
-            ids = [np.array(i) for i in ids if len(i) > 1]
-            if ids:
+            for part in by_bytes(batch[0]):
+                ids = [np.array([subwords.end, *subwords.ids(words_of(t)), subwords.end]) for t in part.to_pylist()]
                 attention.train(own, vocabulary, ids)
-                seen += len(ids)
+                seen += sum(map(len, ids))
         if seen:
             values = _flatten(own)
             yield pa.record_batch([pa.array(np.arange(len(values))), pa.array(values * seen),
                                    pa.array(np.full(len(values), seen))], names=["place", "value", "weight"])
 
     for number in range(rounds):
-        found = (passages.where(F.col("round") == number).select("passage")
+        found = (texts.where(column.isNotNull() & (F.pmod(F.xxhash64(column), F.lit(rounds)) == number))
                  .mapInArrow(improve, "place long, value double, weight long")
                  .groupBy("place").agg((F.sum("value") / F.sum("weight")).alias("value")).toArrow())
         if len(found):

@@ -45,6 +45,12 @@ def test_word_counts_and_base_scores(odd_docs, vocabularies, spark):
         assert r.score < 0
 
 
+def test_long_texts_are_learned_whole(vocabularies, spark):
+    docs = spark.createDataFrame([(1, "one two three four five " * 20_000)], "doc_id long, text string")
+    row = score_texts(docs, F.lit(True), f"{vocabularies}/byte_bpe_50k.tiktoken").first()
+    assert row.score / row.n_tokens > math.log10(0.7)
+
+
 def _model():
     vocabulary = attention.Vocabulary(np.array([50.0, 40, 30, 20, 10, 0] + [0] * 1600))
     return vocabulary, attention.initial(vocabulary)
