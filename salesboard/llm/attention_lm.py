@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import math
 from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
@@ -143,17 +144,19 @@ def fit(texts: DataFrame, vocabulary: attention.Vocabulary, ranks: str, rounds:
     return model
 
 
-SCORES = "n_tokens long, n_known long, base double, score double, rare array<long>"
+SCORES = "n_tokens long, n_known long, base double, score double, rare array<struct<word: long, chance: double>>"
 
 
 def _scores(text: Column, ranks: str, vocabulary: attention.Vocabulary, model: dict[str, np.ndarray],
             words: np.ndarray, counts: np.ndarray, total: int, distinct: int) -> Column:
     """Scores of a text, but for the words not among the frequent ``words``
-    (sorted hashes), which are returned in ``rare``."""
+    (sorted hashes), which are returned in ``rare``, each with the attention
+    model's part of its probability (natural log)."""
+    rare = pa.struct([("word", pa.int64()), ("chance", pa.float64())])
     kind = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()),
-                      ("score", pa.float64()), ("rare", pa.list_(pa.int64()))])
+                      ("score", pa.float64()), ("rare", pa.list_(rare))])
     base = np.log10((counts + 0.5) / (total + 0.5 * (distinct + 1)))
-    listed = np.log(np.maximum(counts, 1) / max(1, counts.sum()) * (1 - ATTENTION_SHARE))
+    listed = np.log(counts / max(1, total) * (1 - ATTENTION_SHARE))
 
     @F.arrow_udf(SCORES)
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -175,7 +178,9 @@ def _scores(text: Column, ranks: str, vocabulary: attention.Vocabulary, model: d
                     hit = known[a:b]
                     out.append({"n_tokens": int(b - a), "n_known": int(hit.sum()),
                                 "base": float(base[place[a:b][hit]].sum()),
-                                "score": float(by_word[a:b].sum() / np.log(10)), "rare": own[a:b][~hit]})
+                                "score": float(by_word[a:b][hit].sum() / np.log(10)),
+                                "rare": [{"word": w, "chance": c} for w, c in
+                                         zip(own[a:b][~hit].tolist(), by_word[a:b][~hit].tolist())]})
                 yield pa.array(out, kind)
 
     return score(F.coalesce(text, F.lit("")))
@@ -193,8 +198,8 @@ def score_texts(docs: DataFrame, learn: Column, ranks_file: str, key: str = "doc
 
     ``score`` is that of the trained model. A causal self-attention model gives
     the probability of each subword after those before it, and so of each word.
-    It is averaged, with the larger weight, with the word's share of the most
-    frequent words' occurrences. ``ranks_file`` has the subword vocabulary.
+    It is averaged, with the larger weight, with the word's share of all
+    ``train_tokens``. ``ranks_file`` has the subword vocabulary.
 
     The most frequent words, a fixed number, go to all tasks; only occurrences
     of others are shuffled, to be joined with their counts. Null texts count as
@@ -220,9 +225,14 @@ def score_texts(docs: DataFrame, learn: Column, ranks_file: str, key: str = "doc
     scored = stored(source.select("id", found.alias("s")).select("id", "s.*"), "text-scores")
 
     chance = F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(total + 0.5 * (distinct + 1)))
-    rare = (scored.select("id", F.explode("rare").alias("word")).join(words, "word", "left")
-            .groupBy("id").agg(F.count("n").alias("more_known"), F.sum(chance).alias("more_base")))
+    # The log of the sum of both parts, which may be too small to be added as they are.
+    listed = F.log(F.col("n") / F.lit(max(1, total)) * (1 - ATTENTION_SHARE))
+    mixed = F.greatest("chance", listed) + F.log1p(F.exp(-F.abs(F.col("chance") - listed)))
+    rare = (scored.select("id", F.explode("rare").alias("r")).select("id", "r.*").join(words, "word", "left")
+            .groupBy("id").agg(F.count("n").alias("more_known"), F.sum(chance).alias("more_base"),
+                               (F.sum(F.coalesce(mixed, "chance")) / math.log(10)).alias("more_score")))
     return scored.join(rare, "id", "left").select(
         F.col("id").alias(key), "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"), "score")
+        (F.col("base") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"),
+        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"))

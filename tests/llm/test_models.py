@@ -9,7 +9,7 @@ import numpy as np
 from odd_texts import ODD_TEXTS
 from pyspark.sql import functions as F
 
-from salesboard.llm import attention, jobs
+from salesboard.llm import attention, attention_lm, jobs
 from salesboard.llm.attention_lm import score_texts
 from salesboard.llm.language_id import fit_language_model, identify_languages
 
@@ -45,6 +45,16 @@ def test_word_counts_and_base_scores(odd_docs, vocabularies, spark):
         assert r.score < 0
 
 
+def test_rare_words_are_scored_like_frequent_ones(odd_docs, vocabularies, monkeypatch):
+    def scores():
+        found = score_texts(odd_docs.dropDuplicates(["doc_id"]), F.col("doc_id") < 8, f"{vocabularies}/byte_bpe_50k.tiktoken")
+        return [r.score for r in found.orderBy("doc_id").collect()]
+
+    expected = scores()
+    monkeypatch.setattr(attention_lm, "FREQUENT_WORDS", 2)
+    assert np.allclose(scores(), expected, rtol=1e-4)
+
+
 def test_long_texts_are_learned_whole(vocabularies, spark):
     docs = spark.createDataFrame([(1, "one two three four five " * 20_000)], "doc_id long, text string")
     row = score_texts(docs, F.lit(True), f"{vocabularies}/byte_bpe_50k.tiktoken").first()
