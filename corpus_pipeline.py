@@ -23,8 +23,11 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told: those without text or letters go."""
+    """Documents whose language can be told: those without text or letters go.
+    Without any labelled document, no others do."""
     model = language_id.fit_language_model(docs)
+    if not model.labels:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language_id.language(F.col("text"), model)["lang"] != language_id.UNDETERMINED)
 
 

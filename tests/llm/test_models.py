@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import corpus_pipeline
 import numpy as np
 from odd_texts import ODD_TEXTS
 from pyspark.sql import functions as F
@@ -29,6 +30,12 @@ def test_odd_languages(odd_docs, no_docs):
     assert {r.lang_pred for r in nothing_learned} == {"und"}
 
 
+def test_unlabelled_documents_stay(spark):
+    docs = spark.createDataFrame([(1, "Some words", None), (2, "Ünï", None), (3, "12 + 3", None), (4, None, None)],
+                                 "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 2}
+
+
 def test_word_counts_and_base_scores(odd_docs, vocabularies, spark):
     texts = dict(ODD_TEXTS)
     docs = odd_docs.dropDuplicates(["doc_id"])
