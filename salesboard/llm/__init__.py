@@ -13,4 +13,7 @@ conversations, and ``jobs`` applies them to a folder of input tables:
 * ``decontamination`` - documents that repeat benchmark questions.
 * ``private_data``    - personal data, and terms that give it away.
 * ``language_id``     - the language of each document.
+* ``whitening``       - embeddings along independent components of equal variance.
+* ``token_alignment`` - how the tokens of two vocabularies cover the same text.
+* ``sentence_pieces`` - SentencePiece encoding that knows each piece's bytes.
 """

@@ -1,7 +1,7 @@
 """Corpus preparation jobs over a folder of input tables.
 
 Every job takes a Spark session and a folder with ``documents``, ``pages``,
-``conversations`` and ``benchmark`` tables (``<name>.parquet``), reads whole
+``conversations``, ``embeddings`` and ``benchmark`` tables (``<name>.parquet``), reads whole
 tables and whole texts, and returns its result as a DataFrame. Vocabulary files
 are looked up in the folder that TOKENIZER_DIR names.
 """
@@ -14,13 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesboard.llm import (
-    attention_lm, bpe, chat_format, decontamination, exact_dedup, language_id, private_data, simhash,
-    token_counts, url_rules)
+    attention_lm, bpe, chat_format, decontamination, exact_dedup, language_id, private_data, sentence_pieces, simhash,
+    token_alignment, token_counts, url_rules, whitening)
 from salesboard.sources.tables import read_table
 
 CONTEXT_TOKENS = 512
 SHINGLE_WORDS = 3
 FINGERPRINT_DISTANCE = 2
+COMPONENTS = 32
 
 # Hosts (with all subdomains) and path beginnings that are let in or kept out.
 URL_RULES = [
@@ -124,3 +125,40 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = attention_lm.score_texts(documents(spark, folder), ~held_out, vocabulary("byte_bpe_50k.tiktoken"))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
                          "score")
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's SentencePiece ids and of the text they decode
+    to, for comparing encodings between runs and systems."""
+    encoded = sentence_pieces.encode_pieces(documents(spark, folder), vocabulary("piece_bpe_32k.model"))
+    ids = F.array_join(F.col("tokens.id").cast("array<string>"), ",")
+    return encoded.select("doc_id", "n_tokens", F.sha2(ids, 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How two vocabularies divide each document: groups of tokens that cover the
+    same bytes, and how usual the links between their tokens are in the corpus."""
+    aligned = token_alignment.align_tokens(
+        documents(spark, folder), vocabulary("byte_bpe_50k.tiktoken"), vocabulary("piece_bpe_32k.model"))
+    scores = token_alignment.link_scores(aligned, token_alignment.pair_counts(aligned))
+    digests = aligned.select(
+        "doc_id", "row", "n_a", "n_b", "n_groups", F.size("link_a").cast("long").alias("n_links"),
+        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
+    return digests.join(scores, "row", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", *[F.coalesce(n, F.lit(0)).alias(n) for n in ("n_best", "count_sum")],
+        "groups_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding along the 32 strongest components of the table, scaled to
+    unit variance, with figures that show how exact the whitening is.
+
+    Entries are first rounded down to 64ths, so that sums over them are exact.
+    Embeddings that are null, or hold nulls or entries that aren't finite (or of
+    2**40 and more, whose squares would be lost), are left out.
+    """
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", F.col("embedding").cast("array<double>"))
+    usable = vectors.where(F.forall("embedding", lambda e: e.isNotNull() & (F.abs(e) < 2.0 ** 40)))
+    steps = usable.select("vec_id", F.transform("embedding", lambda e: F.floor(e * 64) + 1_000_000).alias("steps"))
+    return whitening.whiten(steps, whitening.fit_whitening(steps, "steps", COMPONENTS), "vec_id", "steps")
