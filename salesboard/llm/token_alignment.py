@@ -21,6 +21,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from salesboard.llm.batches import PIECE_CHARS, by_bytes, pieces
 from salesboard.llm.sentence_pieces import PieceModel
@@ -170,18 +171,24 @@ def _structs(fragments: list[Fragment | None]) -> pa.Array:
     return pa.StructArray.from_arrays(columns, fields=list(FRAGMENT_TYPE), mask=pa.array([f is None for f in fragments]))
 
 
-def _align_short(texts: Column, ranks: bytes, model: bytes) -> Column:
-    """The fragment of each text; null if its tokens don't spell it."""
+def _align_short(rows: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
+    """The last column's texts, null ones as empty, as fragments ``_f``; null if
+    the tokens don't spell the text. The results of one small batch leave the
+    worker before the next is read."""
+    *names, text = rows.columns
 
-    @F.arrow_udf(f"struct<{FRAGMENT_DDL}>")
-    def align(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(ranks, model)
-        for column in columns:
-            parts = [_structs([found and aligner.closed(*found) for found in aligner.encode(batch.to_pylist())])
-                     for batch in by_bytes(column)]
-            yield pa.concat_arrays(parts) if parts else pa.array([], FRAGMENT_TYPE)
+        for batch in batches:
+            done = 0
+            for texts in by_bytes(batch.column(text)):
+                found = [own and aligner.closed(*own) for own in aligner.encode([t or "" for t in texts.to_pylist()])]
+                same = batch.slice(done, len(texts))
+                done += len(texts)
+                yield pa.RecordBatch.from_arrays([*map(same.column, names), _structs(found)], [*names, "_f"])
 
-    return align(texts)
+    fragment = StructField("_f", StructType.fromDDL(FRAGMENT_DDL))
+    return rows.mapInArrow(align, StructType([*map(rows.schema.__getitem__, names), fragment]))
 
 
 def _parts(text: Column) -> Column:
@@ -271,12 +278,11 @@ def align_tokens(docs: DataFrame, ranks_file: str, model_file: str, key: str = "
     rows = docs.select(F.col(key), F.col(text).alias("_text"), F.monotonically_increasing_id().alias("_row"))
     # Even numbers for short texts, odd ones for long texts: both are numbered apart.
     is_long = F.coalesce(F.length("_text") > PIECE_CHARS, F.lit(False))
-    short = rows.where(~is_long).select(
-        key, (F.col("_row") * 2).alias("_row"), _align_short(F.coalesce("_text", F.lit("")), ranks, model).alias("_f"))
+    short = _align_short(rows.where(~is_long).select(key, (F.col("_row") * 2).alias("_row"), "_text"), ranks, model)
     parts = rows.where(is_long).select(
         key, (F.col("_row") * 2 + 1).alias("_row"), F.explode(_parts(F.col("_text"))).alias("_part"))
     parts = parts.select("_row", key, "_part.*").repartition("_row", "start")
-    found = short.unionByName(_align_long(parts, key, ranks, model))
+    found = short.select("_row", key, "_f").unionByName(_align_long(parts, key, ranks, model))
     return stored(found.select(
         key, F.col("_row").alias("row"), F.coalesce(F.rtrim(F.col("_f.groups"), F.lit(";")), F.lit("")).alias("groups"),
         *[F.coalesce(f"_f.{n}", F.lit(0)).alias(n) for n in COUNTS],
