@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from salesboard.llm import (
     attention_lm, bpe, chat_format, decontamination, exact_dedup, language_id, private_data, sentence_pieces, simhash,
     token_alignment, token_counts, url_rules, whitening)
+from salesboard.llm.tables import stored
 from salesboard.sources.tables import read_table
 
 CONTEXT_TOKENS = 512
@@ -141,13 +142,12 @@ def document_alignments(spark: SparkSession, folder: str) -> DataFrame:
     same bytes, and how usual the links between their tokens are in the corpus."""
     aligned = token_alignment.align_tokens(
         documents(spark, folder), vocabulary("byte_bpe_50k.tiktoken"), vocabulary("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "alignment")
     scores = token_alignment.link_scores(aligned, token_alignment.pair_counts(aligned))
-    digests = aligned.select(
-        "doc_id", "row", "n_a", "n_b", "n_groups", F.size("link_a").cast("long").alias("n_links"),
-        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
-    return digests.join(scores, "row", "left").select(
-        "doc_id", "n_a", "n_b", "n_groups", "n_links", *[F.coalesce(n, F.lit(0)).alias(n) for n in ("n_best", "count_sum")],
-        "groups_sha256")
+    return aligned.withColumn("n_links", F.size("link_a").cast("long")).join(scores, "row", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", F.coalesce("n_best", F.lit(0)).alias("n_best"),
+        F.coalesce("count_sum", F.lit(0)).alias("count_sum"), "groups_sha256")
 
 
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:

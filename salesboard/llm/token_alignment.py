@@ -265,7 +265,7 @@ def _aligner(ranks: bytes, model: bytes) -> Aligner:
 
 def align_tokens(docs: DataFrame, ranks_file: str, model_file: str, key: str = "doc_id",
                  text: str = "text") -> DataFrame:
-    """Token groups and links of each document, written to a table.
+    """Token groups and links of each document.
 
     ``ranks_file`` holds a byte-level vocabulary (A), encoding a space and the
     text; ``model_file`` a SentencePiece model (B), encoding the text. One row per
@@ -273,6 +273,9 @@ def align_tokens(docs: DataFrame, ranks_file: str, model_file: str, key: str = "
     each group as ``a1,a2|b1;a3|b2,b3``), ``n_groups``, ``n_a`` and ``n_b`` (tokens),
     and ``link_a``, ``link_b`` (the ids of each link). A text that is null or empty, or that the tokens of A
     or B don't spell, has no groups: an empty string, 0 and empty lists.
+
+    Rows are numbered anew each time the result is computed, so write it, or the
+    columns needed, before counting and scoring its links.
     """
     ranks, model = Path(ranks_file).read_bytes(), Path(model_file).read_bytes()
     rows = docs.select(F.col(key), F.col(text).alias("_text"), F.monotonically_increasing_id().alias("_row"))
@@ -283,10 +286,10 @@ def align_tokens(docs: DataFrame, ranks_file: str, model_file: str, key: str = "
         key, (F.col("_row") * 2 + 1).alias("_row"), F.explode(_parts(F.col("_text"))).alias("_part"))
     parts = parts.select("_row", key, "_part.*").repartition("_row", "start")
     found = short.select("_row", key, "_f").unionByName(_align_long(parts, key, ranks, model))
-    return stored(found.select(
+    return found.select(
         key, F.col("_row").alias("row"), F.coalesce(F.rtrim(F.col("_f.groups"), F.lit(";")), F.lit("")).alias("groups"),
         *[F.coalesce(f"_f.{n}", F.lit(0)).alias(n) for n in COUNTS],
-        *[F.coalesce(f"_f.{n}", F.array().cast("array<int>")).alias(n) for n in ("link_a", "link_b")]), "alignment")
+        *[F.coalesce(f"_f.{n}", F.array().cast("array<int>")).alias(n) for n in ("link_a", "link_b")])
 
 
 def _links(aligned: DataFrame) -> DataFrame:
