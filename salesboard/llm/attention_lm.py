@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import math
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
@@ -37,14 +38,30 @@ class Subwords:
         table = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
         self.end = len(table)
         self.size = self.end + 1
-        self.encoding = tiktoken.Encoding("subwords", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
-        self.starts_word = np.zeros(self.size, bool)
-        self.starts_word[[self.end, *(rank for token, rank in table.items() if token[:1] == b" ")]] = True
+        encoding = tiktoken.Encoding("subwords", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
+        self.known = _WordIds(encoding.encode_ordinary)
 
-    def ids(self, words: list[bytes]) -> list[int]:
-        """The ids of the words, each after a space."""
-        line = b" ".join([b"", *words]).decode("utf-8", "replace")
-        return self.encoding.encode_ordinary(line) if words else []
+    def ids(self, words: list[bytes]) -> np.ndarray:
+        """The ids of the words, each encoded by itself after a space."""
+        return np.frombuffer(b"".join([self.known[w] for w in words]), np.int32)
+
+    def lengths(self, words: list[bytes]) -> list[int]:
+        """How many ids each word has, 1 at least."""
+        return [len(self.known[w]) // 4 for w in words]
+
+
+class _WordIds(dict):
+    """Packed ids of the words met so far; emptied when it grows too large."""
+
+    def __init__(self, encode):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= COUNTED_WORDS:
+            self.clear()
+        self[word] = ids = array("i", self.encode(" " + word.decode("utf-8", "replace"))).tobytes()
+        return ids
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -75,6 +92,7 @@ def corpus_counts(texts: DataFrame, ranks: str) -> DataFrame:
             for word, n in words.items():
                 if word != END_WORD:
                     by_count.setdefault(n, []).append(word)
+            totals[subwords.end] += words[END_WORD]
             for n, some in by_count.items():
                 totals[:] += n * np.bincount(subwords.ids(some), minlength=subwords.size)
             hashes = _WordHashes()
@@ -88,7 +106,6 @@ def corpus_counts(texts: DataFrame, ranks: str) -> DataFrame:
                 if len(words) > COUNTED_WORDS:
                     yield flush()
                     words.clear()
-        totals[subwords.end] += words[END_WORD]
         yield flush()
         used = np.flatnonzero(totals)
         yield pa.record_batch([pa.array(used, pa.int32()), pa.nulls(len(used), pa.int64()), pa.array(totals[used])],
@@ -116,7 +133,8 @@ def fit(texts: DataFrame, vocabulary: attention.Vocabulary, ranks: str, rounds:
     Each text belongs to one round. In each round, every task trains the model
     on its own share of the texts, and the results are averaged, weighted by
     subwords. So the work grows with the corpus, and the driver gets one model
-    a round.
+    a round. The average, and with it every score, depends somewhat on how the
+    texts are divided among tasks.
     """
     column = F.col(texts.columns[0])
     model = attention.initial(vocabulary)
@@ -166,7 +184,7 @@ def _scores(text: Column, ranks: str, vocabulary: attention.Vocabulary, model: d
                 texts = [[*words_of(t), END_WORD] for t in part.to_pylist()]
                 ids = [np.array([subwords.end, *subwords.ids(t[:-1]), subwords.end]) for t in texts]
                 chances = scorer.log_probabilities(ids)
-                starts = np.flatnonzero(subwords.starts_word[np.concatenate([i[1:] for i in ids])])
+                starts = np.cumsum([0, *(n for t in texts for n in (*subwords.lengths(t[:-1]), 1))])[:-1]
                 by_word = np.add.reduceat(chances, starts) + np.log(ATTENTION_SHARE)
                 own = np.array([hashes[w] for t in texts for w in t], np.int64)
                 place = np.minimum(np.searchsorted(words, own), max(0, len(words) - 1))

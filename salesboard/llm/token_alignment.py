@@ -78,11 +78,9 @@ class Aligner:
         spelling = {base64.b64decode(spelt): int(rank) for spelt, rank in entries.items()}
         self.encode_a = tiktoken.Encoding("own", pat_str=WORDS, mergeable_ranks=spelling,
                                           special_tokens={}).encode_ordinary
-        self.spelling_a = [b""] * (1 + max(spelling.values()))
-        for spelt, i in spelling.items():
-            self.spelling_a[i] = spelt
+        self.length_a = np.zeros(1 + max(spelling.values()), np.int64)
+        self.length_a[list(spelling.values())] = list(map(len, spelling))
         self.pieces = PieceModel(model)
-        self.length_a = np.array([len(s) for s in self.spelling_a])
         self.length_b = np.array([len(s) for s in self.pieces.spelling])
         #: Each id with what may follow it in the names of groups.
         self.names = [f"{i}{mark}" for i in range(max(len(self.length_a), len(self.length_b))) for mark in ",|;"]
@@ -92,11 +90,12 @@ class Aligner:
         don't spell a space and the text."""
         normal = [self.pieces.normalise(text)[0] for text in texts]
         for text, b in zip(texts, self.pieces.encode(normal)):
-            a = self.encode_a(f" {text}")
+            a = np.array(self.encode_a(f" {text}"), np.int32)
             whole = f" {text}".encode()
-            if (b"".join(map(self.spelling_a.__getitem__, a)) == whole
+            # Tokens of A are cut from the text's own bytes, so their length tells.
+            if (self.length_a[a].sum() == len(whole)
                     and b"".join(map(self.pieces.spelling.__getitem__, b.tolist())) == whole):
-                yield np.array(a, np.int32), b
+                yield a, b
             else:
                 yield None
 
@@ -105,9 +104,11 @@ class Aligner:
         if not len(a):
             return Fragment(NONE, NONE, True)
         ends_a, ends_b = np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b])
-        cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        ends = np.sort(np.concatenate([ends_a, ends_b]), kind="stable")
+        is_cut = ends[1:] == ends[:-1]
+        cuts = ends[1:][is_cut]
         # Between two neighbouring ends lies one link.
-        ends = np.union1d(ends_a, ends_b)
+        ends = ends[np.append(~is_cut, True)]
         link_a, link_b = a[np.searchsorted(ends_a, ends)], b[np.searchsorted(ends_b, ends)]
         # Each group's tokens of the first vocabulary, then those of the second.
         side = np.concatenate([2 * np.searchsorted(cuts, ends_a), 2 * np.searchsorted(cuts, ends_b) + 1])

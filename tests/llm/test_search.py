@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -93,6 +94,12 @@ def test_personal_data_matches_plain_patterns(text):
     assert private_data.entities(text) == expected
 
 
+def test_long_runs_of_digits_take_linear_time():
+    start = time.process_time()
+    assert private_data.entities("7" * 1_000_000 + " 1.2.3.4") == [(1_000_001, 1, 1_000_008)]
+    assert time.process_time() - start < 2
+
+
 def test_terms_that_give_personal_data_away(spark):
     # The address and the code name are made up. The name stands by the address
     # in many contexts and nowhere else; the other words occur everywhere.
