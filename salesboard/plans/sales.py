@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesboard.operators import rankings, totals
-from salesboard.operators.envelope import leader_at_points
-from salesboard.operators.scan import minute_bucket, next_in_key, position_in_key, running_sum
+from salesboard.operators import leaders, rankings, totals
+from salesboard.operators.scan import minute_bucket, running_sum
 from salesboard.plans.storage import save, save_and_reload
 from salesboard.schema import CITY_KEYS, SALE_COLUMNS, SALESMAN_KEYS
 from salesboard.session import new_run_dir
@@ -83,38 +82,9 @@ def running_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def leader_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Every change of a city's leader as the log is applied in order.
-
-    Each record gets its position in its city's timeline and its key's
-    rounded running total; that total holds until the key's next record.
-    The leader after each record is the best total covering its position
-    (``operators.envelope``), and a change is a leader different from the
-    one at the previous position. Every step is a partial aggregation or an
-    equi-join on bucketed keys, so a hot city or seller is never gathered
-    into one task.
-    """
-    sales = decoded(spark, folder).select("city", "salesman", "source", "amount", *LOG_ORDER_COLUMNS)
-    bucket = minute_bucket(F.col("log_time"))
-    order = LOG_ORDER_COLUMNS
-    pos = position_in_key(sales, ["city"], order, "_n", bucket).withColumn("point", F.col("_n") - 1).drop("_n")
-    tot = running_sum(pos, CITY_KEYS, order, F.col("amount"), "_exact", bucket)
-    tot = tot.withColumn("total_amount", round_cents(F.col("_exact"))).drop("_exact")
-    nxt = next_in_key(tot, CITY_KEYS, order, "point", "_next", bucket)
-    sizes = sales.groupBy("city").agg(F.count(F.lit(1)).alias("_size"))
-    records = save_and_reload(spark, nxt.join(sizes, "city"), new_run_dir(spark, "leader_changes") + "/records")
-    max_points = records.agg(F.max("_size")).first()[0] or 1
-    intervals = records.select(
-        "city", F.col("point").alias("lo"), (F.coalesce(F.col("_next"), F.col("_size")) - 1).alias("hi"),
-        F.struct((-F.col("total_amount")).alias("neg"), "salesman", "source").alias("rank"))
-    best = leader_at_points(intervals, records.select("city", "point"), ["city"], "rank", max_points)
-    prev = best.select("city", (F.col("point") + 1).alias("point"), F.col("best").alias("prev"))
-    changed = best.join(prev, ["city", "point"], "left").where(
-        F.col("prev").isNull() | (F.col("prev.salesman") != F.col("best.salesman"))
-        | (F.col("prev.source") != F.col("best.source")))
-    out = changed.join(records.select("city", "point", "log_partition", "log_offset"), ["city", "point"])
-    return out.select("log_partition", "log_offset", "city", F.col("best.salesman").alias("salesman"),
-                      F.col("best.source").alias("source"),
-                      (-F.col("best.neg")).cast("decimal(14,2)").alias("total_amount"))
+    """Every change of a city's leader as the log is applied in order."""
+    found = leaders.leader_changes(decoded(spark, folder), new_run_dir(spark, "leader_changes"))
+    return found.drop("log_time")
 
 
 def store_rankings(spark: SparkSession, sales: DataFrame, out: str) -> DataFrame:

@@ -16,6 +16,8 @@ from salesboard.schema import WIRE_FIELDS, WIRE_TEXT_DDL
 
 RECORD_KEYS = ["log_partition", "log_offset"]
 LOG_ORDER = ["log_time", "log_partition", "log_offset"]
+# The most repeated positions that are sent to all tasks (12 bytes each).
+SENT_POSITIONS = 1 << 20
 
 # Reasons a record does not decode, in the order they are tested.
 NULL_VALUE, NOT_JSON, NOT_OBJECT, UNKNOWN_FIELD = (
@@ -25,10 +27,20 @@ NULL_VALUE, NOT_JSON, NOT_OBJECT, UNKNOWN_FIELD = (
 def distinct_records(log: DataFrame) -> DataFrame:
     """One row per ``(log_partition, log_offset)``.
 
-    Copies of a record are identical, so a partial aggregation keeps any one;
-    a hot group of copies is reduced inside each task before the shuffle.
+    Copies of a record are identical, so any one of them stays. Repeated positions
+    are found from the two numbers alone, in a job of its own. As long as they are
+    few, they go to all tasks: only their records are shuffled, to keep one of
+    each, and all others pass straight through.
     """
-    return log.dropDuplicates(RECORD_KEYS)
+    repeated = log.groupBy(*RECORD_KEYS).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*RECORD_KEYS)
+    found = repeated.limit(SENT_POSITIONS + 1).toArrow()
+    if found.num_rows > SENT_POSITIONS:
+        return log.dropDuplicates(RECORD_KEYS)
+    if not found.num_rows:
+        return log
+    sent = F.broadcast(log.sparkSession.createDataFrame(found))
+    copies = log.join(sent, RECORD_KEYS, "left_semi").dropDuplicates(RECORD_KEYS)
+    return log.join(sent, RECORD_KEYS, "left_anti").unionByName(copies)
 
 
 def reject_reason(value: Column) -> Column:

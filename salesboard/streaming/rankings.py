@@ -1,16 +1,15 @@
 """The processing service: the event log streamed into totals and leaderboards.
 
-Three queries read the log. Two keep the running totals in Spark state at
-the two key grains (update mode, no watermark on event time, state never
-expires) and, per micro-batch, upsert the changed totals and re-rank: the
-city query re-ranks only the cities the batch touched, among all of their
-stored totals; the salesman query recomputes the overall winner row id 1.
-The third appends undecodable records to a quarantine table.
-
-A capture that repeats a record (same partition and offset) is dropped,
-however late it comes. No watermark applies, so late captures and old sales
-always count; the state keeps the position of every record, for which large
-logs need the RocksDB state store.
+One query reads the log. Each micro-batch drops the records that were taken
+before (``positions``), decodes the others and adds them up per city, salesman and
+source. From these few sums it brings all tables up to date: both totals, the
+winner of each city it touched, the overall winner and the quarantine. A batch is
+marked complete once all its tables are written, and readers see complete batches
+only, so the tables always agree.
+
+No watermark applies: late captures and old sales always count, and repeated
+captures never do. A replayed batch reads what was stored before it and overwrites
+its own part of every table, so it changes nothing.
 """
 
 from __future__ import annotations
@@ -19,171 +18,134 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesboard.functions.text import round_cents
-from salesboard.operators import rankings, upsert
+from salesboard.operators import rankings, totals, upsert
 from salesboard.operators.lineage_log import RunRecorder
-from salesboard.plans import storage as plans_storage
+from salesboard.plans.storage import read_if_any
 from salesboard.schema import CITY_KEYS, SALESMAN_KEYS
 from salesboard.sources import event_log
-from salesboard.streaming.runtime import StreamJob, start_without_idle_batches
-
-
-def records(log: DataFrame) -> DataFrame:
-    """Distinct log records of a streamed capture, tagged with a reject reason."""
-    return log.dropDuplicates(event_log.RECORD_KEYS).withColumn("_reason", event_log.reject_reason(F.col("value")))
-
-
-def decoded_stream(log: DataFrame) -> DataFrame:
-    ok = records(log).where(F.col("_reason").isNull())
-    return event_log.decode_values(ok, "log_partition", "log_offset", "log_time")
-
-
-def rejects_stream(log: DataFrame) -> DataFrame:
-    bad = records(log).where(F.col("_reason").isNotNull())
-    return bad.select("log_partition", "log_offset", "key", "value", F.col("_reason").alias("reason"))
-
-
-def _totals_query(sales: DataFrame, keys: list[str], name: str, checkpoint: str, handler):
-    agg = sales.groupBy(*keys).agg(F.sum("amount").alias("total"))
-    writer = (agg.writeStream.outputMode("update")
-              .option("checkpointLocation", f"{checkpoint}/{name}").foreachBatch(handler))
-    return start_without_idle_batches(sales.sparkSession, writer)
-
-
-def _quarantine_query(log: DataFrame, table: str, checkpoint: str):
-    writer = (rejects_stream(log).writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", f"{checkpoint}/quarantine").option("path", table))
-    return start_without_idle_batches(log.sparkSession, writer)
-
-
+from salesboard.streaming import positions
+from salesboard.streaming.runtime import StreamJob, run_together, start_batches
+
+CITY, SALESMAN = "city_sales_totals", "salesman_totals"
+TOP_CITY, TOP_COUNTRY = "top_sales_per_city", "top_salesman_country"
+QUARANTINE, POSITIONS, COMPLETE = "quarantine", "positions", "complete_batches"
+KEYS = {CITY: CITY_KEYS, SALESMAN: SALESMAN_KEYS, TOP_CITY: ["city"], TOP_COUNTRY: ["id"],
+        POSITIONS: positions.BLOCK_KEYS}
 COMPACT_EVERY = 16
 
 
-def _maybe_compact(spark: SparkSession, table: str, keys: list[str], batch_id: int) -> None:
-    if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
-        upsert.compact(spark, table, keys, batch_id)
+def _before(spark: SparkSession, tables: dict[str, str], name: str, batch_id: int) -> DataFrame | None:
+    """A table as it was before a batch; None if nothing was written yet."""
+    if read_if_any(spark, tables[name]) is None:
+        return None
+    return upsert.current(spark, tables[name], KEYS[name], before=batch_id)
+
+
+def _write(spark: SparkSession, tables: dict[str, str], name: str, changed: DataFrame, batch_id: int) -> None:
+    upsert.write_batch(changed, tables[name], batch_id)
+    if batch_id > 0 and batch_id % COMPACT_EVERY == 0 and read_if_any(spark, tables[name]) is not None:
+        upsert.compact(spark, tables[name], KEYS[name], batch_id)
+
+
+def _update_totals(spark: SparkSession, tables: dict[str, str], name: str, board: str, sums: DataFrame,
+                   batch_id: int) -> None:
+    """Add a batch's ``sums`` to the stored totals. If a ``board`` is kept, re-rank
+    the cities that the batch touched, or everyone, among all of their totals."""
+    keys, stored = KEYS[name], _before(spark, tables, name, batch_id)
+    found = sums.select(*keys, "total", F.lit(True).alias("is_new"))
+    if stored is not None:
+        known = stored.select(*keys, "total", F.lit(False).alias("is_new"))
+        touched = keys if board not in tables else ["city"] if board == TOP_CITY else []
+        found = found.unionByName(known.join(sums.select(*touched).distinct(), touched, "left_semi") if touched else known)
+    exact = F.sum("total").cast("decimal(38,6)")
+    ranked = found.groupBy(*keys).agg(exact.alias("total"), F.max("is_new").alias("is_new"),
+                                      round_cents(exact).alias("total_amount")).persist()
+    _write(spark, tables, name, ranked.where("is_new").drop("is_new"), batch_id)
+    if board == TOP_CITY and board in tables:
+        _write(spark, tables, board, rankings.top_sales_per_city(ranked), batch_id)
+    elif board in tables:
+        _write(spark, tables, board, rankings.top_salesman_country(ranked), batch_id)
+    ranked.unpersist()
+
+
+def _start(spark: SparkSession, log: DataFrame, out: str, checkpoint: str, names: list[str], every: str | None,
+           recorder: RunRecorder | None = None) -> StreamJob:
+    """One query that keeps the tables ``names`` under ``out`` current."""
+    tables = {name: f"{out}/{name}" for name in [*names, POSITIONS, COMPLETE]}
 
-
-def refreshed_winners(changed: DataFrame, previous: DataFrame, stored_totals, group: list[str]) -> DataFrame:
-    """Winners of the groups touched by ``changed``, ranked among all their totals.
-
-    A group's previous winner beats every key that did not change, so unless
-    that winner's own total fell, the new winner is the best of the previous
-    winner and the changed keys. Only groups whose winner fell are re-ranked
-    from the stored totals (``stored_totals()`` is called only then).
-    """
-    keys = group + ["salesman", "source"]
-    prev = previous.join(changed.select(*group).distinct(), group, "left_semi") if group else previous
-    moved = prev.alias("p").join(changed.alias("c"), keys, "inner").where(
-        F.col("c.total_amount") < F.col("p.total_amount"))
-    fell = moved.select(*group).distinct() if group else moved.select(F.lit(1).alias("_all")).limit(1)
-    if group:
-        fast_changed = changed.join(fell, group, "left_anti")
-        fast_prev = prev.join(fell, group, "left_anti").join(changed.select(*keys), keys, "left_anti")
-    else:
-        if fell.count() > 0:
-            return rankings.top_salesman_country(stored_totals())
-        fast_changed = changed
-        fast_prev = prev.join(changed.select(*keys), keys, "left_anti")
-    candidates = fast_changed.select(*keys, "total_amount").unionByName(fast_prev.select(*keys, "total_amount"))
-    if not group:
-        return rankings.top_salesman_country(candidates)
-    fast = rankings.top_sales_per_city(candidates)
-    slow = rankings.top_sales_per_city(stored_totals().join(fell, group, "left_semi"))
-    return fast.unionByName(slow)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        seen = positions.taken(spark, tables[POSITIONS], batch_id)
+        fresh = positions.new_records(batch, seen).withColumn(
+            "_reason", event_log.reject_reason(F.col("value"))).persist()
+        sales = event_log.decode_values(fresh.where(F.col("_reason").isNull()))
+        sums = totals.exact_totals(sales, CITY_KEYS).persist()
+        sums.count()
+
+        def reject() -> None:
+            bad = fresh.where(F.col("_reason").isNotNull())
+            upsert.write_batch(bad.select("log_partition", "log_offset", "key", "value",
+                                          F.col("_reason").alias("reason")), tables[QUARANTINE], batch_id)
+
+        steps = [lambda: _write(spark, tables, POSITIONS, positions.merged(fresh, seen), batch_id)]
+        if QUARANTINE in tables:
+            steps.append(reject)
+        if CITY in tables:
+            steps.append(lambda: _update_totals(spark, tables, CITY, TOP_CITY, sums, batch_id))
+        if SALESMAN in tables:
+            steps.append(lambda: _update_totals(spark, tables, SALESMAN, TOP_COUNTRY, totals.roll_up(sums), batch_id))
+        run_together(spark, steps)
+        upsert.write_batch(spark.range(1).coalesce(1), tables[COMPLETE], batch_id)
+        sums.unpersist()
+        fresh.unpersist()
+
+    return StreamJob([start_batches(log, handle, checkpoint, every)], tables, recorder)
 
 
 def start_city_totals(spark: SparkSession, log: DataFrame, out: str, checkpoint: str,
-                      winners: bool = False, quarantine: bool = True) -> StreamJob:
-    """Keep ``(city, salesman, source)`` totals current; optionally the city winners."""
-    tables = {"city_sales_totals": f"{out}/city_sales_totals"}
-    if winners:
-        tables["top_sales_per_city"] = f"{out}/top_sales_per_city"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(*CITY_KEYS, "total", round_cents(F.col("total")).alias("total_amount")).persist()
-        upsert.write_batch(changed, tables["city_sales_totals"], batch_id)
-        if winners:
-            board = tables["top_sales_per_city"]
-            previous = (upsert.current(spark, board, ["city"], before=batch_id)
-                        if plans_storage.read_if_any(spark, board) is not None
-                        else changed.limit(0).select("city", "salesman", "source", "total_amount"))
-            fresh = refreshed_winners(
-                changed, previous,
-                lambda: upsert.current(spark, tables["city_sales_totals"], CITY_KEYS), ["city"])
-            upsert.write_batch(fresh, board, batch_id)
-            _maybe_compact(spark, board, ["city"], batch_id)
-        _maybe_compact(spark, tables["city_sales_totals"], CITY_KEYS, batch_id)
-        changed.unpersist()
-
-    queries = [_totals_query(decoded_stream(log), CITY_KEYS, "city_totals", checkpoint, handle)]
-    if quarantine:
-        tables["quarantine"] = f"{out}/quarantine"
-        queries.append(_quarantine_query(log, tables["quarantine"], checkpoint))
-    return StreamJob(queries, tables)
+                      every: str | None = None) -> StreamJob:
+    """Keep the ``(city, salesman, source)`` totals and the quarantine current."""
+    return _start(spark, log, out, checkpoint, [CITY, QUARANTINE], every)
 
 
 def start_salesman_totals(spark: SparkSession, log: DataFrame, out: str, checkpoint: str,
-                          winner: bool = False) -> StreamJob:
-    """Keep ``(salesman, source)`` totals current; optionally the overall winner."""
-    tables = {"salesman_totals": f"{out}/salesman_totals"}
-    if winner:
-        tables["top_salesman_country"] = f"{out}/top_salesman_country"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(*SALESMAN_KEYS, "total", round_cents(F.col("total")).alias("total_amount")).persist()
-        upsert.write_batch(changed, tables["salesman_totals"], batch_id)
-        if winner:
-            board = tables["top_salesman_country"]
-            stored = plans_storage.read_if_any(spark, board)
-            if stored is None:
-                previous = changed.limit(0).select("salesman", "source", "total_amount")
-            else:
-                before = stored.where(F.col(upsert.BATCH) < batch_id)
-                last = before.agg(F.max(upsert.BATCH).alias("_last"))
-                previous = before.join(last, before[upsert.BATCH] == last["_last"]).select(
-                    "salesman", "source", "total_amount")
-            fresh = refreshed_winners(
-                changed, previous,
-                lambda: upsert.current(spark, tables["salesman_totals"], SALESMAN_KEYS), [])
-            upsert.write_batch(fresh, board, batch_id)
-        _maybe_compact(spark, tables["salesman_totals"], SALESMAN_KEYS, batch_id)
-        changed.unpersist()
-
-    q = _totals_query(decoded_stream(log), SALESMAN_KEYS, "salesman_totals", checkpoint, handle)
-    return StreamJob([q], tables)
+                          every: str | None = None) -> StreamJob:
+    """Keep the ``(salesman, source)`` totals current."""
+    return _start(spark, log, out, checkpoint, [SALESMAN], every)
 
 
 def start_rankings(spark: SparkSession, log: DataFrame, out: str, checkpoint: str,
-                   lineage_table: str | None = None) -> StreamJob:
-    """Both totals, both leaderboards and the quarantine, kept current."""
-    recorder = RunRecorder(spark, lineage_table, "sales-aggregation", ["sales.raw"],
-                           ["top_sales_per_city", "top_salesman_country"])
+                   lineage_table: str | None = None, every: str | None = None) -> StreamJob:
+    """Keep both totals, both leaderboards and the quarantine current.
+
+    ``every`` is the time between micro-batches, such as "2 seconds"; without
+    it, each follows the one before at once.
+    """
+    recorder = RunRecorder(spark, lineage_table, "sales-aggregation", ["sales.raw"], [TOP_CITY, TOP_COUNTRY])
     recorder.start()
-    city = start_city_totals(spark, log, out, checkpoint, winners=True, quarantine=True)
-    salesman = start_salesman_totals(spark, log, out, checkpoint, winner=True)
-    return StreamJob(city.queries + salesman.queries, {**city.tables, **salesman.tables}, recorder)
+    return _start(spark, log, out, checkpoint, [CITY, SALESMAN, TOP_CITY, TOP_COUNTRY, QUARANTINE], every, recorder)
+
+
+def _table(spark: SparkSession, job: StreamJob, name: str) -> DataFrame:
+    """A table as of the last batch that is complete in all tables."""
+    last = spark.read.parquet(job.tables[COMPLETE]).agg(F.max(upsert.BATCH)).first()[0]
+    return upsert.current(spark, job.tables[name], KEYS[name], before=last + 1).drop("total")
 
 
 def city_totals_table(spark: SparkSession, job: StreamJob) -> DataFrame:
-    """The stored city totals as of the latest micro-batch."""
-    return upsert.current(spark, job.tables["city_sales_totals"], CITY_KEYS).select(
-        *CITY_KEYS, "total_amount")
+    """The stored city totals."""
+    return _table(spark, job, CITY)
 
 
 def salesman_totals_table(spark: SparkSession, job: StreamJob) -> DataFrame:
-    """The stored salesman totals as of the latest micro-batch."""
-    return upsert.current(spark, job.tables["salesman_totals"], SALESMAN_KEYS).select(
-        *SALESMAN_KEYS, "total_amount")
+    """The stored salesman totals."""
+    return _table(spark, job, SALESMAN)
 
 
 def city_winners_table(spark: SparkSession, job: StreamJob) -> DataFrame:
-    """The stored per-city winners as of the latest micro-batch."""
-    return upsert.current(spark, job.tables["top_sales_per_city"], ["city"]).select(
-        "city", "salesman", "source", "total_amount")
+    """The stored winner of each city."""
+    return _table(spark, job, TOP_CITY)
 
 
 def country_winner_table(spark: SparkSession, job: StreamJob) -> DataFrame:
-    """The stored overall winner row (id 1) of the latest micro-batch."""
-    log = spark.read.parquet(job.tables["top_salesman_country"])
-    latest = log.agg(F.max(upsert.BATCH).alias("_last"))
-    return log.join(latest, log[upsert.BATCH] == latest["_last"]).drop(upsert.BATCH, "_last")
+    """The stored overall winner, row id 1."""
+    return _table(spark, job, TOP_COUNTRY)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -25,26 +28,24 @@ def stream_folder(spark: SparkSession, folder: str, schema: StructType,
     return zoned(reader.parquet(folder))
 
 
-NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+def start_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
+                  every: str | None = None) -> StreamingQuery:
+    """Start a query that passes each micro-batch to ``handle``.
 
+    ``every`` is the time from the start of one batch to that of the next, such as
+    "30 seconds"; without it, a batch starts when the one before has ended.
+    """
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
+    return (writer.trigger(processingTime=every) if every else writer).start()
 
-def start_without_idle_batches(spark: SparkSession, writer) -> StreamingQuery:
-    """Start a query that runs micro-batches only when data arrives.
 
-    For queries whose watermark only bounds de-duplication state, an extra
-    batch after each one just to evict state is wasted work; eviction then
-    happens with the next batch of data. The session setting is restored
-    right after the start (the query keeps its own copy).
-    """
-    previous = spark.conf.get(NO_DATA_BATCHES, None)
-    spark.conf.set(NO_DATA_BATCHES, "false")
-    try:
-        return writer.start()
-    finally:
-        if previous is None:
-            spark.conf.unset(NO_DATA_BATCHES)
-        else:
-            spark.conf.set(NO_DATA_BATCHES, previous)
+def run_together(spark: SparkSession, steps: list[Callable[[], None]]) -> None:
+    """Run steps that write different tables at the same time; the first error
+    is raised once all have ended."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    for step in started:
+        step.result()
 
 
 @dataclass

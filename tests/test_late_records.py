@@ -27,7 +27,7 @@ def test_late_captures_count_and_repeats_do_not(spark, scratch):
 
     land(batches[0])
     job = rankings.start_city_totals(spark, stream_folder(spark, f"{scratch}/log", schema),
-                                     f"{scratch}/out", f"{scratch}/checkpoint", quarantine=False)
+                                     f"{scratch}/out", f"{scratch}/checkpoint")
     job.process_all_available()
     for rows in batches[1:]:
         land(rows)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from salesboard.plans import ingestion, observability, sales, traffic, votes
+from salesboard.sources import event_log
 
 
 def _plan(df) -> str:
@@ -33,3 +34,18 @@ def test_batch_jobs_run_no_python(spark, sf001):
                 traffic.rollout_assign, votes.vote_integrity):
         plan = _plan(job(spark, sf001))
         assert "Python" not in plan, job.__name__
+
+
+def test_only_repeated_log_records_are_shuffled(spark, monkeypatch):
+    rows = [(0, i % 90, f"k{i % 90}", f"v{i % 90}") for i in range(100)]
+    log = spark.createDataFrame(rows, "log_partition int, log_offset long, key string, value string")
+    plans = {}
+    for most in (100, 5):
+        monkeypatch.setattr(event_log, "SENT_POSITIONS", most)
+        distinct = event_log.distinct_records(log)
+        plans[most] = _plan(distinct)
+        assert sorted(distinct.collect()) == sorted(spark.createDataFrame(rows[:90], log.schema).collect())
+    passing = plans[100].split("LeftAnti")[1].split("SortAggregate")[0]
+    assert "hashpartitioning" not in passing and "Sort " not in passing
+    assert "LeftSemi" in plans[100] and "hashpartitioning" in plans[5]
+    assert "hashpartitioning" not in _plan(event_log.distinct_records(log.where("log_offset > 9")))
