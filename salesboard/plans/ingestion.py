@@ -8,6 +8,11 @@ remembered only after the log write that carries it has committed.
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+from functools import reduce
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -268,6 +273,7 @@ def ingest(spark: SparkSession, src: DataFrame, files: DataFrame, polls: DataFra
     ids are taken once. Every event is appended to ``state/event_log`` as
     ``key`` (sale id), ``value`` (JSON), ``cycle``, ``file_name``, ``origin`` and ``run``;
     a later run with the same folder publishes only what the log doesn't hold.
+    Names of files without any event are kept in ``state/seen_files``.
     Rows breaking an outbox rule are also written to ``state/quarantine`` with a
     reason, and the flagged outbox to ``state/sales_source``.
 
@@ -275,7 +281,7 @@ def ingest(spark: SparkSession, src: DataFrame, files: DataFrame, polls: DataFra
     lineage event and raises the first error, so that nobody takes the log for
     complete; the next run publishes the rest.
     """
-    log = f"{state}/event_log"
+    log, seen_files = f"{state}/event_log", f"{state}/seen_files"
     before = read_if_any(spark, log)
     run = 1 if before is None else 1 + (before.agg(F.max("run")).first()[0] or 0)
     recorder = RunRecorder(spark, f"{state}/lineage" if record_lineage else None,
@@ -284,8 +290,11 @@ def ingest(spark: SparkSession, src: DataFrame, files: DataFrame, polls: DataFra
     errors: list[Exception] = []
 
     def file_step() -> None:
-        done = committed(spark, log, FILE)
-        append_events(inbox.scan_inbox_once(files, None if done is None else done.select("file_name")), log, FILE, run)
+        known = [df.select("file_name") for df in (committed(spark, log, FILE), read_if_any(spark, seen_files))
+                 if df is not None]
+        seen = reduce(DataFrame.unionByName, known) if known else None
+        append_events(inbox.scan_inbox_once(files, seen), log, FILE, run)
+        save(files.select("file_name").distinct(), seen_files, mode="append")
 
     def http_step() -> None:
         done = committed(spark, log, HTTP)
@@ -310,6 +319,19 @@ def ingest(spark: SparkSession, src: DataFrame, files: DataFrame, polls: DataFra
     return stored
 
 
+def keep_ingesting(spark: SparkSession, read_sources: Callable[[], tuple[DataFrame, DataFrame, DataFrame]], state: str,
+                   delay: float = 30, cycles: int | None = None) -> None:
+    """Run ``ingest`` again and again, each time ``delay`` seconds after the last
+    run has ended; without end, or for a number of ``cycles``.
+
+    ``read_sources`` returns the outbox, inbox and polls as they are at that time.
+    """
+    for cycle in count() if cycles is None else range(cycles):
+        if cycle:
+            time.sleep(delay)
+        ingest(spark, *read_sources(), state)
+
+
 def ingest_all_sources(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """The ingestion service end to end; one row per published event.
 

@@ -2,8 +2,7 @@
 
 Each source is its own query writing its own slice of the event log,
 ``event_log/origin=<DB|FILE|HTTP>/batch=<id>``, so appends never share a
-commit folder. A micro-batch is one ingestion cycle (in production a
-``processingTime`` trigger of 30 seconds):
+commit folder. A micro-batch is one ingestion cycle:
 
 * arrived outbox rows join a mirror of the outbox, and every pending row is
   published in cycles of at most 500, oldest first;
@@ -28,7 +27,7 @@ from salesboard.plans.ingestion import DB, FILE, HTTP, INGEST_INPUTS, INGEST_OUT
 from salesboard.plans.storage import read_if_any
 from salesboard.schema import SALE_COLUMNS
 from salesboard.sources import event_log, feeds, inbox, outbox
-from salesboard.streaming.runtime import StreamJob
+from salesboard.streaming.runtime import StreamJob, start_batches
 
 
 def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
@@ -50,8 +49,12 @@ def _cycle(spark: SparkSession, lineage: str, work) -> None:
 
 def start_ingest(spark: SparkSession, outbox_rows: DataFrame, inbox_rows: DataFrame,
                  polls: DataFrame, out: str, checkpoint: str,
-                 batch_size: int = outbox.BATCH_SIZE) -> StreamJob:
-    """Start the three ingestion streams writing under ``out``."""
+                 batch_size: int = outbox.BATCH_SIZE, every: str | None = None) -> StreamJob:
+    """Start the three ingestion streams writing under ``out``.
+
+    ``every`` is the time between cycles, such as "30 seconds"; without it, each
+    follows the one before at once.
+    """
     log = f"{out}/event_log"
     lineage = f"{out}/lineage"
     tables = {"event_log": log, "lineage": lineage, "seen_files": f"{out}/seen_files",
@@ -96,14 +99,8 @@ def start_ingest(spark: SparkSession, outbox_rows: DataFrame, inbox_rows: DataFr
                         part[HTTP], batch_id)
         _cycle(spark, f"{lineage}/source=feeds", work)
 
-    queries = [
-        outbox_rows.writeStream.option("checkpointLocation", f"{checkpoint}/outbox")
-        .foreachBatch(outbox_batch).start(),
-        inbox_rows.writeStream.option("checkpointLocation", f"{checkpoint}/inbox")
-        .foreachBatch(inbox_batch).start(),
-        polls.writeStream.option("checkpointLocation", f"{checkpoint}/feeds")
-        .foreachBatch(feed_batch).start(),
-    ]
+    queries = [start_batches(stream, handle, f"{checkpoint}/{name}", every) for stream, handle, name in (
+        (outbox_rows, outbox_batch, "outbox"), (inbox_rows, inbox_batch, "inbox"), (polls, feed_batch, "feeds"))]
     return StreamJob(queries, tables)
 
 

@@ -41,6 +41,15 @@ def test_a_second_run_publishes_only_what_is_new(spark, sources, scratch):
     assert len(flags) == 11 and all(flags.values())
 
 
+def test_a_file_without_events_is_seen_too(spark, sources, scratch):
+    src, files, polls = sources
+    empty = spark.createDataFrame([("b.csv", AT, 1, "h\n")], FILES_DDL)
+    later = spark.createDataFrame([("b.csv", AT + dt.timedelta(days=1), 1, "h\nf-2,Rome,Ana,1,x\n")], FILES_DDL)
+    landed = iter([empty, later, later.union(files)])
+    ingestion.keep_ingesting(spark, lambda: (src.limit(0), next(landed), polls.limit(0)), scratch, delay=0, cycles=3)
+    assert [r.key for r in spark.read.parquet(f"{scratch}/event_log").collect()] == ["f-1"]
+
+
 @pytest.mark.parametrize("stopped_at", ["check_constraints", "mark_published"])
 def test_a_stop_after_the_log_write_repeats_nothing(spark, sources, scratch, monkeypatch, stopped_at):
     def stop(*_):
