@@ -158,6 +158,18 @@ class Aligner:
         return self.join(Fragment(NONE, NONE, True), self.join(fragment, Fragment(NONE, NONE, True)))
 
 
+_made: dict[int, Aligner] = {}
+
+
+def _aligner(ranks: bytes, model: bytes) -> Aligner:
+    """One aligner for all that a Python worker does."""
+    at = hash((ranks, model))
+    if at not in _made:
+        _made.clear()
+        _made[at] = Aligner(ranks, model)
+    return _made[at]
+
+
 def _structs(fragments: list[Fragment | None]) -> pa.Array:
     """The fragments as a column."""
     filled = [f or Fragment(NONE, NONE) for f in fragments]
@@ -179,7 +191,7 @@ def _align_short(rows: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
     *names, text = rows.columns
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(ranks, model)
+        aligner = _aligner(ranks, model)
         for batch in batches:
             done = 0
             for texts in by_bytes(batch.column(text)):
@@ -216,7 +228,7 @@ def _align_long(parts: DataFrame, key: str, ranks: bytes, model: bytes) -> DataF
 
     @F.arrow_udf(f"array<struct<start:long,fragment:struct<{FRAGMENT_DDL}>>>")
     def align(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        aligner = Aligner(ranks, model)
+        aligner = _aligner(ranks, model)
         for starts, bodies in columns:
             found = []
             for start, body in zip(starts.to_pylist(), bodies):
@@ -252,18 +264,6 @@ def _align_long(parts: DataFrame, key: str, ranks: bytes, model: bytes) -> DataF
                 *[n.name for n in FRAGMENT_TYPE])).alias("_f"))
 
 
-_made: dict[int, Aligner] = {}
-
-
-def _aligner(ranks: bytes, model: bytes) -> Aligner:
-    """One aligner for all groups that a Python worker joins."""
-    at = hash((ranks, model))
-    if at not in _made:
-        _made.clear()
-        _made[at] = Aligner(ranks, model)
-    return _made[at]
-
-
 def align_tokens(docs: DataFrame, ranks_file: str, model_file: str, key: str = "doc_id",
                  text: str = "text") -> DataFrame:
     """Token groups and links of each document.
