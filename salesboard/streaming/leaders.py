@@ -26,7 +26,7 @@ from salesboard.session import new_run_dir
 from salesboard.sources import event_log
 from salesboard.sources.event_log import LOG_ORDER, RECORD_KEYS
 from salesboard.streaming import positions
-from salesboard.streaming.runtime import StreamJob, run_together, start_batches
+from salesboard.streaming.runtime import StreamJob, run_together, start_batches, write_keyed
 
 CHANGE_COLUMNS = [*RECORD_KEYS, "log_time", *CITY_KEYS, "total_amount"]
 APPLIED = [*CITY_KEYS, "amount", *LOG_ORDER]
@@ -98,19 +98,20 @@ def start_leader_changes(spark: SparkSession, log: DataFrame, out: str, checkpoi
                 outdated = _from_place(previous, places).select(*CHANGE_COLUMNS, F.lit(True).alias("deleted"))
                 newest = F.min_by(F.struct(*CHANGE_COLUMNS[2:], "deleted"), "deleted").alias("c")
                 changes = changes.unionByName(outdated).groupBy(*RECORD_KEYS).agg(newest).select(*RECORD_KEYS, "c.*")
-            upsert.write_batch(changes, tables["leader_changes"], batch_id)
+            write_keyed(spark, changes, tables["leader_changes"], RECORD_KEYS, batch_id)
 
         def write_totals() -> None:
             sums = fresh.select(*CITY_KEYS, F.col("amount").alias("total"), F.lit(1).cast("long").alias("n"))
             if totals is not None:
                 sums = sums.unionByName(totals.join(fresh, CITY_KEYS, "left_semi"))
             exact = F.sum("total").cast("decimal(38,6)").alias("total")
-            upsert.write_batch(sums.groupBy(*CITY_KEYS).agg(exact, F.sum("n").alias("n")), tables["totals"], batch_id)
+            changed = sums.groupBy(*CITY_KEYS).agg(exact, F.sum("n").alias("n"))
+            write_keyed(spark, changed, tables["totals"], CITY_KEYS, batch_id)
 
         run_together(spark, [
             write_changes, write_totals,
             lambda: upsert.write_batch(fresh.repartitionByRange("log_time"), tables["records"], batch_id),
-            lambda: upsert.write_batch(positions.merged(records, seen), tables["positions"], batch_id)])
+            lambda: write_keyed(spark, positions.merged(records, seen), tables["positions"], positions.BLOCK_KEYS, batch_id)])
         for frame in (places, fresh, records):
             frame.unpersist()
 

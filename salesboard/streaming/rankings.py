@@ -24,14 +24,13 @@ from salesboard.plans.storage import read_if_any
 from salesboard.schema import CITY_KEYS, SALESMAN_KEYS
 from salesboard.sources import event_log
 from salesboard.streaming import positions
-from salesboard.streaming.runtime import StreamJob, run_together, start_batches
+from salesboard.streaming.runtime import StreamJob, run_together, start_batches, write_keyed
 
 CITY, SALESMAN = "city_sales_totals", "salesman_totals"
 TOP_CITY, TOP_COUNTRY = "top_sales_per_city", "top_salesman_country"
 QUARANTINE, POSITIONS, COMPLETE = "quarantine", "positions", "complete_batches"
 KEYS = {CITY: CITY_KEYS, SALESMAN: SALESMAN_KEYS, TOP_CITY: ["city"], TOP_COUNTRY: ["id"],
         POSITIONS: positions.BLOCK_KEYS}
-COMPACT_EVERY = 16
 
 
 def _before(spark: SparkSession, tables: dict[str, str], name: str, batch_id: int) -> DataFrame | None:
@@ -42,9 +41,7 @@ def _before(spark: SparkSession, tables: dict[str, str], name: str, batch_id: in
 
 
 def _write(spark: SparkSession, tables: dict[str, str], name: str, changed: DataFrame, batch_id: int) -> None:
-    upsert.write_batch(changed, tables[name], batch_id)
-    if batch_id > 0 and batch_id % COMPACT_EVERY == 0 and read_if_any(spark, tables[name]) is not None:
-        upsert.compact(spark, tables[name], KEYS[name], batch_id)
+    write_keyed(spark, changed, tables[name], KEYS[name], batch_id)
 
 
 def _update_totals(spark: SparkSession, tables: dict[str, str], name: str, board: str, sums: DataFrame,

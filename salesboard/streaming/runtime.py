@@ -11,9 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from salesboard.operators import upsert
 from salesboard.operators.lineage_log import RunRecorder
+from salesboard.plans.storage import read_if_any
 from salesboard.sources.tables import use_utc, zoned
 
+COMPACT_EVERY = 16
+
 
 def stream_folder(spark: SparkSession, folder: str, schema: StructType,
                   max_files_per_trigger: int | None = None) -> DataFrame:
@@ -39,6 +43,14 @@ def start_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], c
     return (writer.trigger(processingTime=every) if every else writer).start()
 
 
+def write_keyed(spark: SparkSession, changed: DataFrame, table: str, keys: list[str], batch_id: int) -> None:
+    """Store the rows that a micro-batch changed, and now and then the whole
+    table as a snapshot, so that reading it doesn't take longer with every batch."""
+    upsert.write_batch(changed, table, batch_id)
+    if batch_id > 0 and batch_id % COMPACT_EVERY == 0 and read_if_any(spark, table) is not None:
+        upsert.compact(spark, table, keys, batch_id)
+
+
 def run_together(spark: SparkSession, steps: list[Callable[[], None]]) -> None:
     """Run steps that write different tables at the same time; the first error
     is raised once all have ended."""

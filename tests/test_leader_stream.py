@@ -8,7 +8,7 @@ import random
 
 from salesboard.operators.leaders import leader_changes
 from salesboard.sources import event_log
-from salesboard.streaming import leaders, rankings
+from salesboard.streaming import leaders, rankings, runtime
 from salesboard.streaming.runtime import stream_folder
 
 DDL = "log_partition int, log_offset long, log_time timestamp, key string, value string"
@@ -22,7 +22,8 @@ def _record(i: int, pick: random.Random):
     return i % 3, i // 3, NOON + dt.timedelta(minutes=i // 2), f"s{i}", json.dumps(sale) if i % 10 else "{bad"
 
 
-def test_history_is_corrected_by_late_records(spark, scratch):
+def test_history_is_corrected_by_late_records(spark, scratch, monkeypatch):
+    monkeypatch.setattr(runtime, "COMPACT_EVERY", 1)
     pick = random.Random(7)
     records = [_record(i, pick) for i in range(60)]
     late = records[10:16] + records[33:35]
@@ -42,7 +43,8 @@ def test_history_is_corrected_by_late_records(spark, scratch):
     assert sorted(leaders.leader_changes_table(spark, job).collect()) == sorted(expected)
 
 
-def test_tables_agree_after_every_batch_and_keep_ranges_of_positions(spark, scratch):
+def test_tables_agree_after_every_batch_and_keep_ranges_of_positions(spark, scratch, monkeypatch):
+    monkeypatch.setattr(runtime, "COMPACT_EVERY", 1)
     pick = random.Random(3)
     records = [_record(i, pick) for i in range(40)]
     schema = spark.createDataFrame([], DDL).schema
