@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesboard.llm.batches import by_bytes, pieces
@@ -19,11 +19,13 @@ from salesboard.llm.tables import stored
 WINDOW = 5
 COVERAGE = 0.8
 CACHED_WORDS = 300_000
-COMMON_WORDS = 1 << 16
-COMMON_SHARE = 0.1
 NAME_SHARE = 2 / 3
 
-TOKENS = re.compile(r"[^\W\d_]+|\d+(?:[.,]\d+)*|[%$€£°]|[.!?:\n]")
+# Scripts written without spaces, where every character counts as a word:
+# Thai to Myanmar, Khmer, kana, Han and its extensions.
+SPACELESS = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u31f0-\u31ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+SENTENCE_ENDS = ".!?:\n。！？："
+TOKENS = re.compile(rf"[^\W\d_{SPACELESS}]+|\d+(?:[.,]\d+)*|[%$€£°{SENTENCE_ENDS}]|(?=[^\W\d_])[{SPACELESS}]")
 UNITS = frozenset("""
     mm cm dm m km inch inches foot feet ft yard yards mile miles mg g kg t lb lbs oz ml cl l litre litres liter liters
     s sec second seconds min minute minutes h hour hours day days week weeks month months year years
@@ -31,138 +33,111 @@ UNITS = frozenset("""
 """.split())
 
 # What a token is, in the low bits of its code: anything else is a plain word.
-NUMBER, UNIT, TITLE, STOP, COMMON = 1, 2, 4, 8, 16
+NUMBER, UNIT, TITLE, STOP = 1, 2, 4, 8
 KINDS = 31
 # Codes of the placeholders for numbers, units and names.
-NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = 32, 64, 96
+NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = (np.uint64(code) for code in (32, 64, 96))
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _hash(lowered: str) -> int:
-    return xxhash.xxh64_intdigest(lowered.encode("utf-8", "surrogatepass")) & ~KINDS
-
-
 class _Codes(dict):
-    """Token to code: a hash of its lower-cased form and what the token is.
-    ``common`` has the hashes of common words."""
-
-    def __init__(self, common: frozenset[int] = frozenset()):
-        super().__init__()
-        self.common = common
+    """Token to code: a hash of its lower-cased form and what the token is."""
 
     def __missing__(self, token: str) -> int:
         if len(self) >= CACHED_WORDS:
             self.clear()
         lowered = token.lower()
-        kind = NUMBER if token[0].isdigit() else STOP if token in ".!?:\n" else 0
+        kind = NUMBER if token[0].isdigit() else STOP if token in SENTENCE_ENDS else 0
         if lowered in UNITS:
             kind |= UNIT
         if token[0].isupper() and token[1:] == lowered[1:] and len(token) > 1:
             kind |= TITLE
-        value = _hash(lowered)
-        if value in self.common:
-            kind |= COMMON
-        self[token] = value = value | kind
+        self[token] = value = xxhash.xxh64_intdigest(lowered.encode("utf-8", "surrogatepass")) & ~KINDS | kind
         return value
 
 
-def common_words(texts: DataFrame) -> frozenset[int]:
-    """Hashes of the most frequent words, a fixed number, of a column of texts
-    that are usually no names: in lower case at least a tenth as often as
-    capitalised. Only words between white space are counted."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = Counter()
-
-        def flush() -> pa.RecordBatch:
-            found = [(_hash(w.lower()), n * w.islower(), n * w.istitle()) for w, n in words.items() if w.isalpha()]
-            hashes, lower, title = zip(*found) if found else ((), (), ())
-            return pa.record_batch([pa.array(np.array(hashes, np.uint64).view(np.int64)), pa.array(lower, pa.int64()),
-                                    pa.array(title, pa.int64())], names=["word", "lower", "title"])
-
-        for batch in batches:
-            for text in batch[0]:
-                words.update((text.as_py() or "").split())
-                if len(words) > CACHED_WORDS:
-                    yield flush()
-                    words.clear()
-        yield flush()
+class Template:
+    """The words of a text, with typed placeholders for what a copy may change.
 
-    found = (texts.mapInArrow(count, "word long, lower long, title long")
-             .groupBy("word").agg(F.sum("lower").alias("lower"), F.sum("title").alias("title"))
-             .where((F.col("lower") > 0) & (F.col("lower") >= COMMON_SHARE * F.col("title")))
-             .orderBy(F.desc("lower"), "word").limit(COMMON_WORDS).select("word").toArrow())
-    return frozenset(found["word"].to_numpy().view(np.uint64).tolist())
+    Numbers, units after a number, and capitalised words inside a sentence
+    become placeholders; other words are lower-cased. A capitalised word that
+    opens a sentence may be a name or not, so windows with such words have a
+    reading for each choice.
 
-
-def templates(text: str, codes: _Codes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The words of a text as a template, and what fills its slots.
-
-    Numbers, units after a number, and names become placeholders of their type;
-    other words are lower-cased. Names are capitalised words inside a sentence,
-    and those that open one and are no common words. The second array has the
-    hash of the original for placeholders, marked if it is a name, and 0 for
-    other words.
-
-    Common words that open a sentence, but are also capitalised inside one
-    ("Will"), may be either. A text with such words gives a second template,
-    in which they are names.
+    ``words`` has what each word reads as, ``slots`` the hash of the original
+    for placeholders (marked if it is a name) and 0 for others, and ``openers``
+    the same for words that may be names.
     """
-    found = np.array([codes[t] for piece in pieces(text) for t in TOKENS.findall(piece)], np.uint64)
-    kind = found & np.uint64(KINDS)
-    before = np.concatenate([np.array([STOP], np.uint64), kind[:-1]])[:len(kind)]
-    number = kind & np.uint64(NUMBER) > 0
-    unit = (kind & np.uint64(UNIT) > 0) & (before & np.uint64(NUMBER) > 0)
-    title = (kind & np.uint64(TITLE) > 0) & ~unit
-    inside = title & (before & np.uint64(STOP) == 0)
-    name = inside | title & (kind & np.uint64(COMMON) == 0)
-    value = found & ~np.uint64(KINDS)
-    kept = kind & np.uint64(STOP) == 0
-    either = title & ~name
-    either[either] = np.isin(value[either], value[inside])
-    for names in (name, name | either) if either.any() else (name,):
-        words = np.select([number, unit, names], [np.uint64(s) for s in (NUMBER_SLOT, UNIT_SLOT, NAME_SLOT)], value)
-        slots = np.select([number | unit, names], [value, value | np.uint64(TITLE)], np.uint64(0))
-        yield words[kept], slots[kept]
-
-
-def template_windows(words: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and place of every run of five words of a template. Runs with fewer
-    than two plain words say too little and are left out, as are texts of fewer
-    than five words."""
-    count = len(words) - WINDOW + 1
-    if count <= 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    mixed, plain = np.zeros(count, np.uint64), np.zeros(count, np.int8)
-    for k in range(WINDOW):
-        mixed = (mixed ^ words[k:k + count]) * FACTOR
-        mixed ^= mixed >> np.uint64(29)
-        plain += slots[k:k + count] == 0
-    at = np.flatnonzero(plain >= 2)
-    return mixed[at].view(np.int64), at
-
-
-def windows(text: Column, common: frozenset[int], known: HashFilter | None = None) -> Column:
+
+    def __init__(self, text: str, codes: _Codes):
+        found = np.array([codes[t] for piece in pieces(text) for t in TOKENS.findall(piece)], np.uint64)
+        kind = found & np.uint64(KINDS)
+        before = np.concatenate([np.array([STOP], np.uint64), kind[:-1]])[:len(kind)]
+        number = kind & np.uint64(NUMBER) > 0
+        unit = (kind & np.uint64(UNIT) > 0) & (before & np.uint64(NUMBER) > 0)
+        title = (kind & np.uint64(TITLE) > 0) & ~unit
+        opens = title & (before & np.uint64(STOP) > 0)
+        value, name = found & ~np.uint64(KINDS), title & ~opens
+        kept = kind & np.uint64(STOP) == 0
+        self.words = np.select([number, unit, name], [NUMBER_SLOT, UNIT_SLOT, NAME_SLOT], value)[kept]
+        self.slots = np.select([number | unit, name], [value, value | np.uint64(TITLE)], np.uint64(0))[kept]
+        self.openers = np.where(opens, value | np.uint64(TITLE), np.uint64(0))[kept]
+
+    def windows(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hash, place and reading of every run of five words; bit k of a
+        reading says that word k, which opens a sentence, is taken as a name.
+        Runs with fewer than two words outside placeholders say too little and
+        are left out, as are texts of fewer than five words."""
+        count = len(self.words) - WINDOW + 1
+        if count <= 0:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        plain, choices = np.zeros(count, np.int8), np.zeros(count, np.int8)
+        for k in range(WINDOW):
+            plain += self.slots[k:k + count] == 0
+            choices |= (self.openers[k:k + count] > 0).astype(np.int8) << k
+        at = np.flatnonzero(plain >= 2)
+        open_at = at[choices[at] > 0]
+        patterns = np.unique(choices[open_at]).tolist()
+        found = [(self._hashes(at, 0), at, np.zeros(len(at), np.int64))]
+        for reading in range(1, 1 << WINDOW):
+            if any(pattern & reading == reading for pattern in patterns):
+                own = open_at[choices[open_at] & reading == reading]
+                found.append((self._hashes(own, reading), own, np.full(len(own), reading)))
+        hashes, places, readings = map(np.concatenate, zip(*found))
+        return hashes, places, readings
+
+    def _hashes(self, at: np.ndarray, reading: int) -> np.ndarray:
+        mixed = np.zeros(len(at), np.uint64)
+        for k in range(WINDOW):
+            mixed = (mixed ^ (NAME_SLOT if reading >> k & 1 else self.words[at + k])) * FACTOR
+            mixed ^= mixed >> np.uint64(29)
+        return mixed.view(np.int64)
+
+    def fillings(self, place: int, reading: int) -> list[int]:
+        """What fills the placeholders of one window, in order."""
+        found = [(self.openers if reading >> k & 1 else self.slots)[place + k] for k in range(WINDOW)]
+        return [int(slot.view(np.int64)) for slot in found if slot]
+
+
+def windows(text: Column, known: HashFilter | None = None) -> Column:
     """``array<struct<hash, place, slots>>`` of a text's template windows, or of
     those only that may be in ``known``. Null counts as empty."""
     kind = pa.list_(pa.struct([("hash", pa.int64()), ("place", pa.int32()), ("slots", pa.list_(pa.int64()))]))
 
     @F.arrow_udf("array<struct<hash: long, place: int, slots: array<long>>>")
     def find(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codes = _Codes(common)
+        codes = _Codes()
         for column in columns:
             for part in by_bytes(column):
                 out = []
                 for text in part.to_pylist():
-                    own = []
-                    for words, slots in templates(text, codes):
-                        hashes, places = template_windows(words, slots)
-                        if known is not None:
-                            hit = known.may_contain(hashes)
-                            hashes, places = hashes[hit], places[hit]
-                        own += [{"hash": h, "place": p, "slots": [s for s in slots[p:p + WINDOW].view(np.int64).tolist() if s]}
-                                for h, p in zip(hashes.tolist(), places.tolist())]
-                    out.append(own)
+                    template = Template(text, codes)
+                    found = template.windows()
+                    if known is not None:
+                        hit = known.may_contain(found[0])
+                        found = [values[hit] for values in found]
+                    out.append([{"hash": h, "place": p, "slots": template.fillings(p, reading)}
+                                for h, p, reading in zip(*(values.tolist() for values in found))])
                 yield pa.array(out, kind)
 
     return find(F.coalesce(text, F.lit("")))
@@ -198,6 +173,19 @@ def _agreeing(run: Column) -> Column:
     return find(run)
 
 
+def _telling_windows(items: DataFrame, sizes: DataFrame, coverage: float) -> DataFrame:
+    """``item``, ``hash`` of the rarest windows of each item, so many that a
+    document without any of them can't reach the coverage."""
+    shared = items.groupBy("hash").agg(F.countDistinct("item").alias("sharing"))
+    places = items.join(shared, "hash").groupBy("item", "place").agg(
+        F.max("sharing").alias("sharing"), F.collect_set("hash").alias("hashes"))
+    rank = F.row_number().over(Window.partitionBy("item").orderBy("sharing", "place"))
+    needed = F.greatest(F.lit(1), F.ceil(F.col("windows") * coverage - 1e-6))
+    return (places.withColumn("rank", rank).join(sizes, "item")
+            .where(F.col("rank") <= F.col("windows") - needed + 1)
+            .select("item", F.explode("hashes").alias("hash")).distinct())
+
+
 def leaked_questions(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
                      item_key: str = "item_id", item_text: str = "text", coverage: float = COVERAGE) -> DataFrame:
     """Pairs of a document and a benchmark item it holds: ``doc_id``,
@@ -205,31 +193,38 @@ def leaked_questions(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
 
     Both sides are turned into templates, in which numbers, units and names
     are placeholders, and cut into windows of five words. A document's windows
-    pass a filter of the benchmark's windows, then an exact join. Windows that
-    lie at one distance from the item's form a run. Windows whose slots
-    contradict the others of their run are left out, see ``agreeing_places``.
-    ``coverage`` is the share of the item's windows found, at least the given
-    one; ``verbatim`` says that some run kept all slot values, so that the
-    question was not given new numbers or names.
-
-    Items under five words can't be told from ordinary text and match nothing.
-    Null texts count as empty. Rows repeated in either table give one pair.
+    pass a filter of the benchmark's windows. Those that only few items share
+    then decide which pairs can reach the coverage, so that a phrase of many
+    items pairs nothing off, and an exact join compares these pairs in full.
+
+    Windows that lie at one distance from the item's form a run. Windows whose
+    slots contradict the others of their run are left out, see
+    ``agreeing_places``. ``coverage`` is the share of the item's windows found,
+    at least the given one; ``verbatim`` says that some run kept all slot
+    values, so that the question was not given new numbers or names.
+
+    Items under five words can't be told from ordinary text and match nothing;
+    in scripts without spaces, each character is a word. Null texts count as
+    empty. Rows repeated in either table give one pair.
     """
-    common = common_words(docs.select(text))
     items = stored(
-        benchmark.select(F.col(item_key).alias("item"), F.explode(windows(F.col(item_text), common)).alias("w"))
+        benchmark.select(F.col(item_key).alias("item"), F.explode(windows(F.col(item_text))).alias("w"))
         .select("item", "w.*").distinct(), "benchmark-windows")
     sizes = items.groupBy("item").agg(F.countDistinct("place").alias("windows"))
     known = HashFilter.build(items.select("hash"))
-    hits = (docs.select(F.col(key).alias("doc"), F.explode(windows(F.col(text), common, known)).alias("w"))
-            .select("doc", "w.hash", F.col("w.place").alias("doc_place"), F.col("w.slots").alias("doc_slots")))
-    runs = (hits.join(items, "hash")
+    hits = stored(
+        docs.select(F.col(key).alias("doc"), F.explode(windows(F.col(text), known)).alias("w"))
+        .select("doc", "w.hash", F.col("w.place").alias("doc_place"), F.col("w.slots").alias("doc_slots")),
+        "benchmark-hits")
+    pairs = (hits.select("doc", "hash").distinct().join(_telling_windows(items, sizes, coverage), "hash")
+             .select("doc", "item").distinct())
+    runs = (pairs.join(items, "item").join(hits, ["doc", "hash"])
             .groupBy("doc", "item", (F.col("doc_place") - F.col("place")).alias("shift"))
             .agg(F.collect_set(F.struct("place", "slots", "doc_slots")).alias("run"),
                  F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("slots", "doc_slots")))).alias("pairs")))
-    pairs = F.size("pairs")
-    consistent = ((F.size(F.array_distinct("pairs.slots")) == pairs)
-                  & (F.size(F.array_distinct("pairs.doc_slots")) == pairs))
+    count = F.size("pairs")
+    consistent = ((F.size(F.array_distinct("pairs.slots")) == count)
+                  & (F.size(F.array_distinct("pairs.doc_slots")) == count))
     places = F.coalesce(_agreeing(F.when(~consistent, F.col("run"))), F.col("run.place"))
     found = (runs.select("doc", "item", "pairs", places.alias("places"))
              .groupBy("doc", "item")

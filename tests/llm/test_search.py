@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 import time
 
@@ -73,6 +74,73 @@ def test_questions_with_contradicting_numbers(spark):
     assert got == {(1, 7, False), (1, 8, True), (2, 7, False), (2, 8, False), (3, 7, False), (3, 8, False)}
 
 
+def test_questions_in_scripts_without_spaces(spark):
+    question = "小明有12个苹果，他给了小红5个苹果。小明还剩下几个苹果？"
+    docs = spark.createDataFrame([(1, f"今天天气很好。{question}谢谢。"), (2, question.replace("12", "30")),
+                                  (3, "今天天气很好，我们去公园散步。")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, question)], "item_id long, text string")
+    assert {(r.doc_id, r.verbatim) for r in leaked_questions(docs, items).collect()} == {(1, True), (2, False)}
+
+
+def plain_leaks(docs, items, coverage=0.8):
+    """Pairs of texts without numbers, comparing every window with every other."""
+    def words(text):
+        """Each word with what it may read as."""
+        found, opens = [], True
+        for token in re.findall(r"\w+|\.", text):
+            if token != "." and token[0].isupper():
+                found.append((token.lower(), {"<name>", token.lower()} if opens else {"<name>"}))
+            elif token != ".":
+                found.append((token, {token}))
+            opens = token == "."
+        return found
+
+    def runs(item, doc):
+        for shift in range(-len(item), len(doc)):
+            run = []
+            for p in range(max(0, -shift), min(len(item), len(doc) - shift) - 4):
+                pairs = [(item[p + k], doc[p + shift + k]) for k in range(5)]
+                surely_names = sum(a[1] == {"<name>"} for a, _ in pairs), sum(b[1] == {"<name>"} for _, b in pairs)
+                if all(a[1] & b[1] for a, b in pairs) and max(surely_names) <= 3:
+                    run.append((p, pairs))
+            yield run
+
+    leaks = set()
+    for i, item in items:
+        item = words(item)
+        total = sum(sum(w[1] == {"<name>"} for w in item[p:p + 5]) <= 3 for p in range(len(item) - 4))
+        for d, doc in docs:
+            found = {p for run in runs(item, words(doc)) for p, _ in run}
+            if total and len(found) / total >= coverage:
+                leaks.add((d, i))
+    return leaks
+
+
+def test_leaks_match_comparing_all_windows(spark):
+    # Names keep their place, so that no run contradicts itself.
+    draw = random.Random(5)
+    plain = ["the", "red", "cat", "saw", "one", "old", "dog"]
+    phrase = "The cat saw one old dog"
+
+    def sentence():
+        return " ".join([draw.choice(["Anna", "The", "One"]), *draw.choices(plain, k=draw.randint(3, 8))])
+
+    items = [(i, f"{phrase}. {sentence()}. {sentence()}") for i in range(12)] + [(12, phrase), (13, "The cat")]
+    docs = []
+    for d in range(60):
+        text = items[d % 12][1] if d % 3 else f"{sentence()}. {phrase}"
+        if d % 4 == 0:
+            parts = text.split()
+            parts[draw.randrange(len(parts))] = "bird"
+            text = " ".join(parts)
+        docs.append((d, f"{sentence()}. {text}. {sentence()}"))
+    expected = plain_leaks(docs, items)
+    got = leaked_questions(spark.createDataFrame(docs, "doc_id long, text string"),
+                           spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == expected
+    assert 40 < len(expected) < len(docs) * len(items) / 2
+
+
 PATTERNS = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
 
