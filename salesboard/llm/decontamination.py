@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from salesboard.llm.tables import stored
 WINDOW = 5
 COVERAGE = 0.8
 CACHED_WORDS = 300_000
+CACHED_LENGTH = 40
 NAME_SHARE = 2 / 3
 
 # Scripts written without spaces, where every character counts as a word:
@@ -36,28 +38,40 @@ UNITS = frozenset("""
 NUMBER, UNIT, TITLE, STOP = 1, 2, 4, 8
 KINDS = 31
 # Codes of the placeholders for numbers, units and names.
-NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = (np.uint64(code) for code in (32, 64, 96))
-FACTOR = np.uint64(0x9E3779B97F4A7C15)
+NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = 32, 64, 96
+FACTOR = np.int64(0x1E3779B97F4A7C15)
+
+
+def _code(token: str) -> int:
+    """A hash of a token's lower-cased form, and what the token is."""
+    lowered = token.lower()
+    kind = NUMBER if token[0].isdigit() else STOP if token in SENTENCE_ENDS else 0
+    if lowered in UNITS:
+        kind |= UNIT
+    if token[0].isupper() and token[1:] == lowered[1:] and len(token) > 1:
+        kind |= TITLE
+    return xxhash.xxh64_intdigest(lowered.encode("utf-8", "surrogatepass")) >> 1 & ~KINDS | kind
 
 
 class _Codes(dict):
-    """Token to code: a hash of its lower-cased form and what the token is."""
+    """What stands between two spaces, to the codes of its tokens."""
+
+    def __missing__(self, chunk: str) -> list[int]:
+        found = [_code(token) for token in TOKENS.findall(chunk)]
+        if len(chunk) <= CACHED_LENGTH:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[chunk] = found
+        return found
 
-    def __missing__(self, token: str) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        lowered = token.lower()
-        kind = NUMBER if token[0].isdigit() else STOP if token in SENTENCE_ENDS else 0
-        if lowered in UNITS:
-            kind |= UNIT
-        if token[0].isupper() and token[1:] == lowered[1:] and len(token) > 1:
-            kind |= TITLE
-        self[token] = value = xxhash.xxh64_intdigest(lowered.encode("utf-8", "surrogatepass")) & ~KINDS | kind
-        return value
+    def of(self, text: str) -> np.ndarray:
+        """Codes of a text's tokens, after a stop."""
+        chunks = chain.from_iterable(piece.split(" ") for piece in pieces(text))
+        return np.fromiter(chain([STOP], chain.from_iterable(map(self.__getitem__, chunks))), np.int64)
 
 
-class Template:
-    """The words of a text, with typed placeholders for what a copy may change.
+class Templates:
+    """The words of some texts, with typed placeholders for what a copy may change.
 
     Numbers, units after a number, and capitalised words inside a sentence
     become placeholders; other words are lower-cased. A capitalised word that
@@ -65,40 +79,40 @@ class Template:
     reading for each choice.
 
     ``words`` has what each word reads as, ``slots`` the hash of the original
-    for placeholders (marked if it is a name) and 0 for others, and ``openers``
-    the same for words that may be names.
+    for placeholders (marked if it is a name) and 0 for others, ``openers``
+    the same for words that may be names, and ``owners`` the text of each.
     """
 
-    def __init__(self, text: str, codes: _Codes):
-        found = np.array([codes[t] for piece in pieces(text) for t in TOKENS.findall(piece)], np.uint64)
-        kind = found & np.uint64(KINDS)
-        before = np.concatenate([np.array([STOP], np.uint64), kind[:-1]])[:len(kind)]
-        number = kind & np.uint64(NUMBER) > 0
-        unit = (kind & np.uint64(UNIT) > 0) & (before & np.uint64(NUMBER) > 0)
-        title = (kind & np.uint64(TITLE) > 0) & ~unit
-        opens = title & (before & np.uint64(STOP) > 0)
-        value, name = found & ~np.uint64(KINDS), title & ~opens
-        kept = kind & np.uint64(STOP) == 0
+    def __init__(self, texts: list[str], codes: _Codes):
+        parts = [codes.of(text) for text in texts]
+        found = np.concatenate(parts) if parts else np.zeros(0, np.int64)
+        before = np.roll(found, 1)  # every text begins with a stop
+        number = found & NUMBER > 0
+        unit = (found & UNIT > 0) & (before & NUMBER > 0)
+        title = (found & TITLE > 0) & ~unit
+        opens = title & (before & STOP > 0)
+        value, name = found & ~KINDS, title & ~opens
+        kept = found & STOP == 0
         self.words = np.select([number, unit, name], [NUMBER_SLOT, UNIT_SLOT, NAME_SLOT], value)[kept]
-        self.slots = np.select([number | unit, name], [value, value | np.uint64(TITLE)], np.uint64(0))[kept]
-        self.openers = np.where(opens, value | np.uint64(TITLE), np.uint64(0))[kept]
+        self.slots = np.where(number | unit, value, np.where(name, value | TITLE, 0))[kept]
+        self.openers = np.where(opens, value | TITLE, 0)[kept]
+        self.owners = np.repeat(np.arange(len(parts)), [len(part) for part in parts])[kept]
+        self.starts = np.searchsorted(self.owners, np.arange(len(parts)))
 
     def windows(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hash, place and reading of every run of five words; bit k of a
-        reading says that word k, which opens a sentence, is taken as a name.
-        Runs with fewer than two words outside placeholders say too little and
-        are left out, as are texts of fewer than five words."""
-        count = len(self.words) - WINDOW + 1
-        if count <= 0:
-            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        """Hash, place and reading of every run of five words of one text; bit
+        k of a reading says that word k, which opens a sentence, is taken as a
+        name. Runs with fewer than two words outside placeholders say too
+        little and are left out, as are texts of fewer than five words."""
+        count = max(0, len(self.words) - WINDOW + 1)
         plain, choices = np.zeros(count, np.int8), np.zeros(count, np.int8)
-        for k in range(WINDOW):
+        for k in range(WINDOW if count else 0):
             plain += self.slots[k:k + count] == 0
             choices |= (self.openers[k:k + count] > 0).astype(np.int8) << k
-        at = np.flatnonzero(plain >= 2)
+        at = np.flatnonzero((plain >= 2) & (self.owners[:count] == self.owners[WINDOW - 1:]))
+        found = [(self._hashes(at, 0), at, np.zeros(len(at), np.int64))]
         open_at = at[choices[at] > 0]
         patterns = np.unique(choices[open_at]).tolist()
-        found = [(self._hashes(at, 0), at, np.zeros(len(at), np.int64))]
         for reading in range(1, 1 << WINDOW):
             if any(pattern & reading == reading for pattern in patterns):
                 own = open_at[choices[open_at] & reading == reading]
@@ -107,16 +121,16 @@ class Template:
         return hashes, places, readings
 
     def _hashes(self, at: np.ndarray, reading: int) -> np.ndarray:
-        mixed = np.zeros(len(at), np.uint64)
+        mixed = np.zeros(len(at), np.int64)
         for k in range(WINDOW):
             mixed = (mixed ^ (NAME_SLOT if reading >> k & 1 else self.words[at + k])) * FACTOR
-            mixed ^= mixed >> np.uint64(29)
-        return mixed.view(np.int64)
+            mixed ^= mixed >> 29
+        return mixed
 
     def fillings(self, place: int, reading: int) -> list[int]:
         """What fills the placeholders of one window, in order."""
         found = [(self.openers if reading >> k & 1 else self.slots)[place + k] for k in range(WINDOW)]
-        return [int(slot.view(np.int64)) for slot in found if slot]
+        return [int(slot) for slot in found if slot]
 
 
 def windows(text: Column, known: HashFilter | None = None) -> Column:
@@ -129,15 +143,16 @@ def windows(text: Column, known: HashFilter | None = None) -> Column:
         codes = _Codes()
         for column in columns:
             for part in by_bytes(column):
-                out = []
-                for text in part.to_pylist():
-                    template = Template(text, codes)
-                    found = template.windows()
-                    if known is not None:
-                        hit = known.may_contain(found[0])
-                        found = [values[hit] for values in found]
-                    out.append([{"hash": h, "place": p, "slots": template.fillings(p, reading)}
-                                for h, p, reading in zip(*(values.tolist() for values in found))])
+                templates = Templates(part.to_pylist(), codes)
+                found = templates.windows()
+                if known is not None:
+                    hit = known.may_contain(found[0])
+                    found = [values[hit] for values in found]
+                out = [[] for _ in range(len(part))]
+                for h, p, reading in zip(*(values.tolist() for values in found)):
+                    owner = templates.owners[p]
+                    out[owner].append({"hash": h, "place": int(p - templates.starts[owner]),
+                                       "slots": templates.fillings(p, reading)})
                 yield pa.array(out, kind)
 
     return find(F.coalesce(text, F.lit("")))
