@@ -43,23 +43,27 @@ def top_salesman_country(totals: DataFrame) -> DataFrame:
 
 def monthly_ranks(sales: DataFrame) -> DataFrame:
     """Total and rank of each ``(salesman, source)`` per month of sale, and
-    their rank of the month before (null without sales then).
+    their rank of the month before (null without sales then)."""
+    months = sales.where(F.col("event_time").isNotNull()).groupBy(
+        F.trunc("event_time", "month").alias("month"), *SALESMAN_KEYS).agg(
+        round_cents(F.sum("amount")).alias("total_amount"))
+    own = Window.partitionBy(*SALESMAN_KEYS).orderBy("month")
+    previous = F.when(F.lag("month").over(own) == F.add_months("month", -1), F.lag("rank").over(own))
+    return ranked_months(months).select("month", *SALESMAN_KEYS, "total_amount", "rank", previous.alias("previous_rank"))
+
+
+def ranked_months(months: DataFrame) -> DataFrame:
+    """Monthly totals with their ``rank`` in the month.
 
     Equal totals share a rank. A rank is one more than the number of larger
     totals in the month. Those are counted over distinct totals in buckets of
     1,000, so no task sorts a whole month.
     """
-    months = sales.where(F.col("event_time").isNotNull()).groupBy(
-        F.trunc("event_time", "month").alias("month"), *SALESMAN_KEYS).agg(
-        round_cents(F.sum("amount")).alias("total_amount"))
     values = months.groupBy("month", "total_amount").agg(F.count(F.lit(1)).alias("n")).withColumn(
         "down", -F.col("total_amount"))
     upto = running_sum(values, ["month"], ["down"], F.col("n"), "upto", F.floor(F.col("down") / RANK_BUCKET))
     ranks = upto.select("month", "total_amount", (F.col("upto") - F.col("n") + 1).cast("int").alias("rank"))
-    own = Window.partitionBy(*SALESMAN_KEYS).orderBy("month")
-    previous = F.when(F.lag("month").over(own) == F.add_months("month", -1), F.lag("rank").over(own))
-    return months.join(ranks, ["month", "total_amount"]).select(
-        "month", *SALESMAN_KEYS, "total_amount", "rank", previous.alias("previous_rank"))
+    return months.join(ranks, ["month", "total_amount"]).select("month", *SALESMAN_KEYS, "total_amount", "rank")
 
 
 def serve_top_sales_per_city(stored: DataFrame) -> DataFrame:

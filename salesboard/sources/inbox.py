@@ -205,9 +205,15 @@ def first_landing(inbox: DataFrame) -> DataFrame:
         "file_name", "modified_at", "size_bytes", "content")
 
 
-def scan_inbox(inbox: DataFrame) -> DataFrame:
-    """CSV (stop mode) and JSON sales of the given files, with ``pos``."""
-    csv = scan_csv_sales(inbox, "stop").withColumnRenamed("line_no", "pos")
+def latest_landing(inbox: DataFrame) -> DataFrame:
+    """Each file name once, in the version that landed last."""
+    last = inbox.groupBy("file_name").agg(F.max("modified_at").alias("modified_at"))
+    return inbox.join(last, ["file_name", "modified_at"], "left_semi")
+
+
+def scan_inbox(inbox: DataFrame, on_bad_amount: str = "stop") -> DataFrame:
+    """CSV and JSON sales of the given files, with ``pos``."""
+    csv = scan_csv_sales(inbox, on_bad_amount).withColumnRenamed("line_no", "pos")
     js = scan_json_sales(inbox).withColumnRenamed("elem_no", "pos")
     return csv.unionByName(js)
 

@@ -45,6 +45,9 @@ CASES = [
     (audits.missed_feed_edits, audits.MISSED_FEED_EDITS_SQL),
     (audits.overcounted_totals, audits.OVERCOUNTED_TOTALS_SQL),
     (audits.monthly_rank_moves, audits.MONTHLY_RANK_MOVES_SQL),
+    (audits.restated_months, audits.RESTATED_MONTHS_SQL),
+    (audits.feed_coverage, audits.FEED_COVERAGE_SQL),
+    (audits.corrected_rankings, audits.CORRECTED_RANKINGS_SQL),
     (observability.service_outages, observability.SERVICE_OUTAGES_SQL),
     (delivery.reconcile_payments, delivery.RECONCILE_PAYMENTS_SQL),
     (observability.service_up, observability.SERVICE_UP_SQL),

@@ -78,3 +78,25 @@ def test_payments_that_do_not_fit_their_order(spark):
     assert {tuple(r) for r in got.collect()} == {
         ("unpaid", "unpaid", 5.0, 0.0, 0), ("sent", "confirmed_unpaid", 5.0, 0.0, 0), ("lost", "no_order", None, 5.0, 1),
         ("twice", "paid_twice", 5.0, 5.0, 2), ("wrong", "amount_differs", 0.0, 1.0, 1)}
+
+
+def test_late_sales_restate_closed_months(spark):
+    rows = [("Ana", "10", 3, 3), ("Bo", "8", 3, 3), ("Cy", "1", 3, 3), ("Bo", "5", 3, 4), ("Di", "2", 3, 4),
+            ("Cy", "4", 3, 4), ("Cy", "-4", 3, 5), ("Ana", "7", 4, 4)]
+    sales = spark.createDataFrame([(s, "DB", Decimal(a), dt.datetime(2026, made, 31 if made == 3 else 30), dt.datetime(2026, logged, 1))
+                                   for s, a, made, logged in rows],
+                                  "salesman string, source string, amount decimal(18,6), event_time timestamp, log_time timestamp")
+    got = {r.salesman: tuple(r)[3:] for r in audits.restated_months(audits.months_at_close(sales)).collect()}
+    assert got == {"Ana": (10, 1, 10, 2), "Bo": (8, 2, 13, 1), "Di": (None, None, 2, 3), "Cy": (1, 3, 1, 4)}
+
+
+def test_feed_polls_without_a_common_sale(spark):
+    def body(*ids):
+        return "[" + ",".join(f'{{"saleId": "{i}", "amount": 1}}' for i in ids) + "]"
+
+    polls = [(1, "a", 0, 200, body("x", "y", "y")), (2, "a", 5, 200, body("y", "z")), (3, "a", 90, 500, body("q")),
+             (4, "a", 95, 200, "[]"), (5, "a", 200, 200, body("v", "w")), (6, "b", 1, 200, body("x")), (7, "a", 200, 200, body("w"))]
+    polls = spark.createDataFrame([(i, u, AT + dt.timedelta(minutes=m), s, b) for i, u, m, s, b in polls],
+                                  "poll_id long, url string, polled_at timestamp, status int, body string")
+    got = {r.poll_id: (r.sales, r.new_sales, r.gap) for r in audits.feed_coverage(polls).collect()}
+    assert got == {1: (2, 2, False), 2: (2, 1, False), 5: (2, 2, True), 7: (1, 0, False), 6: (1, 1, False)}
