@@ -8,11 +8,15 @@ is reduced inside each task and its join is split by adaptive execution.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesboard.functions.hashing import md5_bucket
 from salesboard.functions.json import is_json_object
+from salesboard.functions.text import ctl_trim
+from salesboard.operators.components import smallest_reachable
 
 ACCEPTED, ALREADY_VOTED = "accepted", "already_voted"
 DEFAULT_SALT = "pepper-2026"
@@ -40,6 +44,43 @@ def resolve_voter_identity(logins: DataFrame, salt: str = DEFAULT_SALT) -> DataF
                            voter_id(F.col("_identity"), salt).alias("voter_id"))
 
 
+def linked_accounts(logins: DataFrame) -> DataFrame:
+    """Accounts grouped by the person who seems to hold them.
+
+    Accounts that share a verified identity, a phone or an email are linked,
+    and links chain. Emails are compared without case and outer white space;
+    blank values link nothing. Every account is tied to its values, never to
+    other accounts, so a value that many share costs one link each.
+
+    Returns ``auth_provider``, ``auth_provider_id``, the group's smallest
+    account (``group_provider``, ``group_provider_id``), its number of
+    ``accounts`` and of distinct verified ``identities``. No email, phone or
+    identity leaves this function.
+    """
+    def node(kind: str, *values: Column) -> Column:
+        return F.md5(F.to_json(F.array(F.lit(kind), *values)))
+
+    account = ["auth_provider", "auth_provider_id"]
+    email = F.translate(ctl_trim(F.col("email")), ascii_uppercase, ascii_lowercase)
+    values = {"identity": F.col("verified_identity"), "phone": F.col("phone"), "email": email}
+    links = logins.select(*account, node("account", *map(F.col, account)).alias("node"), F.explode(F.array(
+        F.lit(None).cast("string"),
+        *[F.when(ctl_trim(value) != "", node(kind, value)) for kind, value in values.items()])).alias("value"))
+    roots = smallest_reachable(links.where(F.col("value").isNotNull()).select("node", "value"))
+    accounts = links.select(*account, "node").distinct().join(roots, "node", "left").select(
+        *account, "node", F.coalesce("root", "node").alias("root"))
+    proven = logins.where(ctl_trim(F.col("verified_identity")) != "").select(
+        node("account", *map(F.col, account)).alias("node"), "verified_identity").distinct()
+    identities = (accounts.join(proven, "node").select("root", "verified_identity").distinct()
+                  .groupBy("root").agg(F.count(F.lit(1)).alias("identities")))
+    groups = accounts.groupBy("root").agg(F.min(F.struct(*account)).alias("first"), F.count(F.lit(1)).alias("accounts"))
+    groups = groups.join(identities, "root", "left")
+    return accounts.join(groups, "root").select(
+        *account, F.col("first.auth_provider").alias("group_provider"),
+        F.col("first.auth_provider_id").alias("group_provider_id"), "accounts",
+        F.coalesce("identities", F.lit(0).cast("long")).alias("identities"))
+
+
 def register_voters(logins: DataFrame, users: DataFrame | None, identities: DataFrame | None,
                     salt: str = DEFAULT_SALT) -> tuple[DataFrame, DataFrame]:
     """Get or create users and voter identities for a batch of sign-ins.

@@ -26,6 +26,11 @@ def resolve_voter_identity(spark: SparkSession, folder: str) -> DataFrame:
     return votes.resolve_voter_identity(read_table(spark, folder, "voter_logins"), votes.DEFAULT_SALT)
 
 
+def linked_voter_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts that seem to belong to one person, so that nobody votes twice."""
+    return votes.linked_accounts(read_table(spark, folder, "voter_logins"))
+
+
 def one_vote_per_election(spark: SparkSession, folder: str) -> DataFrame:
     """Every attempt, accepted or already voted."""
     return votes.one_vote_per_election(_attempts(spark, folder)).select(
