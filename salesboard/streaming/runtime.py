@@ -33,13 +33,13 @@ def stream_folder(spark: SparkSession, folder: str, schema: StructType,
 
 
 def start_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
-                  every: str | None = None) -> StreamingQuery:
+                  every: str | None = None, mode: str = "append") -> StreamingQuery:
     """Start a query that passes each micro-batch to ``handle``.
 
     ``every`` is the time from the start of one batch to that of the next, such as
     "30 seconds"; without it, a batch starts when the one before has ended.
     """
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
     return (writer.trigger(processingTime=every) if every else writer).start()
 
 

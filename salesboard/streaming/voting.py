@@ -1,62 +1,43 @@
 """Ballots as a stream: first vote per voter and election, and live tallies.
 
-The decision per ``(election_id, voter_id)`` is a small stateful function
-(``applyInPandasWithState``): its state is whether the pair has voted and
-the vote ids already seen, so it stays tiny however long the stream runs.
-Within a micro-batch a pair's attempts are taken in ``(ts, vote_id)``
-order. Each micro-batch writes the statuses, appends the accepted votes to
-the votes table and recounts the tallies of the ``(election, choice)``
-pairs it touched from that table.
+Spark keeps, per ``(election_id, voter_id)``, the attempts with the time of the
+micro-batch that brought them. The first to arrive is accepted; within a
+micro-batch, attempts are taken in ``(ts, vote_id)`` order. Each micro-batch gets
+only the voters it touched. It writes the statuses of its new attempts, appends the
+accepted votes to the votes table and adds them to the stored tallies.
 """
 
 from __future__ import annotations
 
-import sys
-
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from salesboard.operators import upsert, votes
-from salesboard.streaming.runtime import StreamJob
-
-# Python functions of this module run on the executors; ship them by value
-# so the workers need no copy of this package on their path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-STATUS_DDL = ("vote_id string, election_id string, voter_id string, ts timestamp, "
-              "vote_payload string, status string")
-STATE_DDL = "voted boolean, seen array<string>"
-
-
-def _decide(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    voted, seen = (state.get if state.exists else (False, []))
-    seen = set(seen or [])
-    frames = [b for b in batches]
-    rows = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
-    rows = rows.drop_duplicates("vote_id")
-    rows = rows[~rows["vote_id"].isin(seen)].sort_values(["ts", "vote_id"], kind="mergesort")
-    status = ["already_voted"] * len(rows)
-    if len(rows) and not voted:
-        status[0] = "accepted"
-        voted = True
-    seen.update(rows["vote_id"].tolist())
-    state.update((voted, sorted(seen)))
-    out = rows[["vote_id", "election_id", "voter_id", "ts", "vote_payload"]].copy()
-    out["status"] = status
-    yield out
-
-
-def first_vote_stream(attempts: DataFrame) -> DataFrame:
-    """Statuses of streamed attempts: the first per election and voter accepted."""
-    rows = attempts.select("vote_id", "election_id", "voter_id", F.col("ts").cast("timestamp").alias("ts"),
-                           "vote_payload")
-    return rows.groupBy("election_id", "voter_id").applyInPandasWithState(
-        _decide, STATUS_DDL, STATE_DDL, "append", GroupStateTimeout.NoTimeout)
+from salesboard.plans.storage import read_if_any
+from salesboard.streaming.runtime import StreamJob, start_batches, write_keyed
+
+VOTER = ["election_id", "voter_id"]
+CHOICE = ["election_id", "choice"]
+
+
+def attempts_by_voter(attempts: DataFrame) -> DataFrame:
+    """All attempts so far of each voter in an election, and the first to arrive."""
+    rows = attempts.select(*VOTER, "vote_id", F.col("ts").cast("timestamp").alias("ts"), "vote_payload",
+                           F.current_timestamp().alias("arrived"))
+    return rows.groupBy(*VOTER).agg(
+        F.min(F.struct("arrived", "ts", "vote_id", "vote_payload")).alias("first"), F.max("arrived").alias("latest"),
+        F.collect_set(F.struct("vote_id", "ts", "arrived")).alias("attempts"))
+
+
+def new_statuses(voters: DataFrame) -> DataFrame:
+    """The attempts that the latest micro-batch brought, each once, with their status."""
+    accepted = F.col("vote_id") == F.col("first.vote_id")
+    attempts = voters.select(*VOTER, "first", "latest", F.inline("attempts")).groupBy(*VOTER, "vote_id").agg(
+        F.min("arrived").alias("arrived"), F.min("ts").alias("ts"), F.any_value("latest").alias("latest"),
+        F.any_value("first").alias("first"))
+    return attempts.where("arrived = latest").select(
+        "vote_id", *VOTER, "ts", F.when(accepted, F.col("first.vote_payload")).alias("vote_payload"),
+        F.when(accepted, votes.ACCEPTED).otherwise(votes.ALREADY_VOTED).alias("status"))
 
 
 def start_one_vote(spark: SparkSession, attempts: DataFrame, out: str, checkpoint: str,
@@ -67,24 +48,21 @@ def start_one_vote(spark: SparkSession, attempts: DataFrame, out: str, checkpoin
         tables["tally"] = f"{out}/election_tally"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = new_statuses(batch).persist()
         upsert.write_batch(batch.drop("vote_payload"), tables["statuses"], batch_id)
         accepted = batch.where(F.col("status") == votes.ACCEPTED).withColumn(
             "choice", votes.vote_choice(F.col("vote_payload")))
         upsert.write_batch(accepted, tables["votes"], batch_id)
         if tally:
-            touched = accepted.select("election_id", "choice").distinct()
-            stored = spark.read.parquet(tables["votes"])
-            match = ((stored["election_id"] == touched["election_id"])
-                     & stored["choice"].eqNullSafe(touched["choice"]))
-            counts = stored.join(touched, match, "left_semi").groupBy(
-                "election_id", "choice").agg(F.count(F.lit(1)).alias("votes"))
-            upsert.write_batch(counts, tables["tally"], batch_id)
+            counts = accepted.groupBy(*CHOICE).agg(F.count(F.lit(1)).alias("votes"), F.lit(True).alias("touched"))
+            if read_if_any(spark, tables["tally"]) is not None:
+                stored = upsert.current(spark, tables["tally"], CHOICE, before=batch_id)
+                counts = counts.unionByName(stored.withColumn("touched", F.lit(False)))
+            counts = counts.groupBy(*CHOICE).agg(F.sum("votes").alias("votes"), F.max("touched").alias("touched"))
+            write_keyed(spark, counts.where("touched").drop("touched"), tables["tally"], CHOICE, batch_id)
         batch.unpersist()
 
-    q = (first_vote_stream(attempts).writeStream.outputMode("append")
-         .option("checkpointLocation", checkpoint).foreachBatch(handle).start())
-    return StreamJob([q], tables)
+    return StreamJob([start_batches(attempts_by_voter(attempts), handle, checkpoint, mode="update")], tables)
 
 
 def statuses_table(spark: SparkSession, job: StreamJob) -> DataFrame:
@@ -93,5 +71,5 @@ def statuses_table(spark: SparkSession, job: StreamJob) -> DataFrame:
 
 
 def tally_table(spark: SparkSession, job: StreamJob) -> DataFrame:
-    return upsert.current(spark, job.tables["tally"], ["election_id", "choice"]).select(
+    return upsert.current(spark, job.tables["tally"], CHOICE).select(
         "election_id", "choice", "votes")
