@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesboard.functions.geo import EARTH_RADIUS_KM, haversine_km, valid_position
+from salesboard.operators.scan import next_in_key
 
 LOCATION = "courier_location"
 ORDER_CREATED = "order_created"
@@ -93,17 +94,13 @@ def couriers_within_radius(events: DataFrame, radius_km: float = RADIUS_KM,
     by each courier's latest ping in ``[order ts - ttl, order ts]``; ranked by
     distance, ties by courier id."""
     step = _lat_step(radius_km)
-    p = pings(events)
-    p = p.withColumn("row", _lat_row(F.col("lat"), step))
-    p = p.withColumn("cell", _lon_cell(F.col("lon"), _lon_cells(F.col("row"), step)))
-    p = p.withColumn("tb", F.floor(F.unix_seconds("ts") / ttl_s).cast("bigint"))
-    # A bucket is one lifetime wide, so a courier has a ping in an order's
-    # window [ts - ttl, ts] within a cell exactly when its earliest ping in the
-    # order's own bucket is not after the order, or its latest ping in the
-    # bucket before is not older than the lifetime. Frequent pings therefore
-    # shrink to two times per courier, cell and bucket before the join.
-    cells = p.groupBy("courier_id", "row", "cell", "tb").agg(
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    bucket = F.floor(F.unix_seconds("ts") / ttl_s).cast("bigint")
+    # A ping is its courier's position until the next one, so each order meets
+    # at most one ping of a courier, and those too far away are dropped in the join.
+    p = next_in_key(pings(events), ["courier_id"], ["ts", "event_id"], "ts", "until", bucket)
+    p = p.withColumn("row", _lat_row(F.col("lat"), step)).select(
+        "courier_id", "row", _lon_cell(F.col("lon"), _lon_cells(F.col("row"), step)).alias("cell"), bucket.alias("tb"),
+        F.col("ts").alias("p_ts"), "until", F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"))
 
     o = new_orders(events)
     o = o.withColumn("orow", _lat_row(F.col("lat"), step))
@@ -115,25 +112,13 @@ def couriers_within_radius(events: DataFrame, radius_km: float = RADIUS_KM,
               .withColumn("_tb0", F.floor(F.unix_seconds("ts") / ttl_s).cast("bigint"))
               .withColumn("tb", F.explode(F.array(F.col("_tb0") - 1, F.col("_tb0"))))
               .select("order_id", F.col("ts").alias("o_ts"), F.col("lat").alias("o_lat"),
-                      F.col("lon").alias("o_lon"), "row", "cell", "tb", F.col("_tb0").alias("o_tb")))
-    near = probes.join(cells, ["row", "cell", "tb"]).where(
-        F.when(F.col("tb") == F.col("o_tb"), F.col("first_ts") <= F.col("o_ts"))
-        .otherwise(F.col("last_ts") >= F.col("o_ts") - F.expr(f"INTERVAL {ttl_s} SECONDS")))
-    candidates = near.select("order_id", "courier_id", "o_ts", "o_lat", "o_lon").distinct()
-
-    # The courier's position for the order is its latest ping in the window,
-    # wherever it is; look it up per candidate in the two possible buckets.
-    c = (candidates.withColumn("_tb0", F.floor(F.unix_seconds("o_ts") / ttl_s).cast("bigint"))
-         .withColumn("tb", F.explode(F.array(F.col("_tb0") - 1, F.col("_tb0")))).drop("_tb0"))
-    own = p.select("courier_id", "tb", F.col("ts").alias("p_ts"), "event_id",
-                   F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"))
-    inwin = c.join(own, ["courier_id", "tb"]).where(
-        (F.col("p_ts") <= F.col("o_ts")) & (F.col("p_ts") >= F.col("o_ts") - F.expr(f"INTERVAL {ttl_s} SECONDS")))
-    latest = inwin.groupBy("order_id", "courier_id", "o_lat", "o_lon").agg(
-        F.max_by(F.struct("p_lat", "p_lon"), F.struct("p_ts", "event_id")).alias("pos"))
-    dist = latest.select("order_id", "courier_id",
-                         haversine_km(F.col("o_lat"), F.col("o_lon"), F.col("pos.p_lat"),
-                                      F.col("pos.p_lon")).alias("distance_km"))
+                      F.col("lon").alias("o_lon"), "row", "cell", "tb"))
+
+    near = probes.join(p, ["row", "cell", "tb"]).where(
+        (F.col("p_ts") <= F.col("o_ts")) & (F.col("p_ts") >= F.col("o_ts") - F.expr(f"INTERVAL {ttl_s} SECONDS"))
+        & (F.col("until").isNull() | (F.col("until") > F.col("o_ts"))))
+    dist = near.select("order_id", "courier_id",
+                       haversine_km(F.col("o_lat"), F.col("o_lon"), F.col("p_lat"), F.col("p_lon")).alias("distance_km"))
     within = dist.where(F.col("distance_km") <= radius_km)
     w = Window.partitionBy("order_id").orderBy("distance_km", "courier_id")
     return within.withColumn("rank", F.row_number().over(w).cast("int"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from salesboard.plans import ingestion, observability, sales, traffic, votes
+import re
+
+from salesboard.plans import delivery, ingestion, observability, sales, traffic, votes
 from salesboard.sources import event_log
 
 
@@ -36,6 +38,12 @@ def test_batch_jobs_run_no_python(spark, sf001):
         assert "Python" not in plan, job.__name__
 
 
+def test_couriers_are_measured_before_pairs_are_shuffled(spark, sf001):
+    """Orders and couriers that are only neighbours may be many times those within the radius."""
+    for job in (delivery.couriers_within_radius,):
+        assert re.search(r"Join \[row#.*ASIN", _plan(job(spark, sf001))), job.__name__
+
+
 def test_only_repeated_log_records_are_shuffled(spark, monkeypatch):
     rows = [(0, i % 90, f"k{i % 90}", f"v{i % 90}") for i in range(100)]
     log = spark.createDataFrame(rows, "log_partition int, log_offset long, key string, value string")
