@@ -40,7 +40,7 @@ def test_batch_jobs_run_no_python(spark, sf001):
 
 def test_couriers_are_measured_before_pairs_are_shuffled(spark, sf001):
     """Orders and couriers that are only neighbours may be many times those within the radius."""
-    for job in (delivery.couriers_within_radius,):
+    for job in (delivery.couriers_within_radius, delivery.dispatch_nearest_courier):
         assert re.search(r"Join \[row#.*ASIN", _plan(job(spark, sf001))), job.__name__
 
 
