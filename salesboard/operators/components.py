@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from salesboard.plans.storage import save_and_reload
 from salesboard.session import new_run_dir
 
-SALTS = 16
+HUB_SHARE = 1000
 
 
-def _smallest_neighbour(links: DataFrame) -> DataFrame:
-    """``links`` (a, b) with ``least``: the smallest b of each a. The join is
-    salted, since one a may have a large share of all links."""
-    salt = F.pmod(F.xxhash64("b"), F.lit(SALTS))
-    least = links.groupBy("a").agg(F.min("b").alias("least")).withColumn(
-        "salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
-    return links.withColumn("salt", salt).join(least, ["a", "salt"]).drop("salt")
+def _smallest_neighbour(links: DataFrame, large: int) -> DataFrame:
+    """``links`` (a, b) with ``least``: the smallest b of each a. Nodes with more
+    than ``large`` links are few, so they are broadcast: none fills a task of the join."""
+    least = links.groupBy("a").agg(F.min("b").alias("least"), F.count(F.lit(1)).alias("n"))
+    hubs = F.broadcast(least.where(F.col("n") > large).select("a", F.col("least").alias("of_hub")))
+    marked = links.join(hubs, "a", "left")
+    others = marked.where("of_hub is null").join(least.where(F.col("n") <= large), "a")
+    return marked.where("of_hub is not null").select("a", "b", F.col("of_hub").alias("least")).union(
+        others.select("a", "b", "least"))
 
 
 def _stored(links: DataFrame) -> DataFrame:
@@ -46,9 +48,9 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     state = _state(edges)
     while True:
         both = edges.union(edges.select("b", "a").toDF("a", "b"))
-        larger = _smallest_neighbour(both).where("b > a").select(
+        larger = _smallest_neighbour(both, state[0] // HUB_SHARE).where("b > a").select(
             F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct()
-        smaller = _smallest_neighbour(larger).select(
+        smaller = _smallest_neighbour(larger, state[0] // HUB_SHARE).select(
             F.explode(F.array(F.struct(F.col("a"), F.col("least").alias("b")),
                               F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("e")
         ).select("e.a", "e.b").where("a != b").distinct()

@@ -58,13 +58,13 @@ def linked_accounts(logins: DataFrame) -> DataFrame:
     identity leaves this function.
     """
     def node(kind: str, *values: Column) -> Column:
-        return F.md5(F.to_json(F.array(F.lit(kind), *values)))
+        return F.unhex(F.md5(F.to_json(F.array(F.lit(kind), *values))))
 
     account = ["auth_provider", "auth_provider_id"]
     email = F.translate(ctl_trim(F.col("email")), ascii_uppercase, ascii_lowercase)
     values = {"identity": F.col("verified_identity"), "phone": F.col("phone"), "email": email}
     links = logins.select(*account, node("account", *map(F.col, account)).alias("node"), F.explode(F.array(
-        F.lit(None).cast("string"),
+        F.lit(None).cast("binary"),
         *[F.when(ctl_trim(value) != "", node(kind, value)) for kind, value in values.items()])).alias("value"))
     roots = smallest_reachable(links.where(F.col("value").isNotNull()).select("node", "value"))
     accounts = links.select(*account, "node").distinct().join(roots, "node", "left").select(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from salesboard.operators import components
 from salesboard.operators.votes import linked_accounts
 from salesboard.sources.tables import read_table
 
@@ -42,3 +43,16 @@ def test_linked_accounts(spark, request, source):
     got = [tuple(r) for r in linked_accounts(logins).collect()]
     assert len(got) == len(set(got))
     assert set(got) == merged(map(tuple, logins.select(*columns).collect()))
+
+
+def test_hubs_and_chains_are_grouped_without_copies_of_nodes(spark, monkeypatch):
+    plans, stored = [], components._stored
+    monkeypatch.setattr(components, "_stored", lambda links: plans.append(
+        links._jdf.queryExecution().executedPlan().toString()) or stored(links))
+    hub = [(5, i) for i in range(10, 2000)]
+    chains = [(i, i + 1) for i in range(3000, 5000) if i % 10 != 9]
+    links = spark.createDataFrame([*hub, *chains, (1999, 3000)], "a long, b long")
+    got = {r.node: r.root for r in components.smallest_reachable(links).collect()}
+    assert got == {**{i: 5 for i in [*range(10, 2000), *range(3000, 3010)]},
+                   **{i: i - i % 10 for i in range(3010, 5000) if i % 10}}
+    assert len(plans) > 2 and all(plan.count("Generate explode") <= 1 for plan in plans)
