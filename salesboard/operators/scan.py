@@ -67,7 +67,8 @@ def next_in_key(df: DataFrame, keys: list[str], order: list[str], point: str, ou
 
 def global_row_number(df: DataFrame, order: list[str], out: str) -> DataFrame:
     """Add ``out`` = 1-based rank of each row in a total ``order``, without
-    gathering rows into one task.
+    gathering rows into one task. Without an ``order``, rows keep the one in
+    which they are stored and aren't shuffled.
 
     The rows are range-partitioned and sorted, numbered within each
     partition, and offset by the row counts of the earlier partitions (one
@@ -76,7 +77,7 @@ def global_row_number(df: DataFrame, order: list[str], out: str) -> DataFrame:
     same materialized copy even if tasks are retried.
     """
     state_root(df.sparkSession)
-    s = (df.orderBy(*order)
+    s = ((df.orderBy(*order) if order else df)
          .withColumn("_pid", F.spark_partition_id())
          .withColumn("_mid", F.monotonically_increasing_id())
          .checkpoint())

@@ -62,3 +62,9 @@ def test_leader_envelope_matches_brute_force(spark):
     for p in range(n):
         cover = [(-v, k) for _, lo, hi, v, k in intervals if lo <= p <= hi]
         assert got.get(p) == (min(cover) if cover else None)
+
+
+def test_stored_rows_are_numbered_in_place(spark):
+    df = spark.range(100, 0, -1, numPartitions=7).where("id % 9 > 1")
+    got = [(r.id, r.n) for r in global_row_number(df, [], "n").collect()]
+    assert sorted(got, key=lambda r: r[1]) == [(r.id, i) for i, r in enumerate(df.collect(), 1)]
