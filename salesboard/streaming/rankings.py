@@ -57,11 +57,12 @@ def _update_totals(spark: SparkSession, tables: dict[str, str], name: str, board
     exact = F.sum("total").cast("decimal(38,6)")
     ranked = found.groupBy(*keys).agg(exact.alias("total"), F.max("is_new").alias("is_new"),
                                       round_cents(exact).alias("total_amount")).persist()
-    _write(spark, tables, name, ranked.where("is_new").drop("is_new"), batch_id)
     if board == TOP_CITY and board in tables:
         _write(spark, tables, board, rankings.top_sales_per_city(ranked), batch_id)
     elif board in tables:
         _write(spark, tables, board, rankings.top_salesman_country(ranked), batch_id)
+    # Last, as Spark drops cached rows once a table that they were read from is written.
+    _write(spark, tables, name, ranked.where("is_new").drop("is_new"), batch_id)
     ranked.unpersist()
 
 
@@ -83,7 +84,7 @@ def _start(spark: SparkSession, log: DataFrame, out: str, checkpoint: str, names
             upsert.write_batch(bad.select("log_partition", "log_offset", "key", "value",
                                           F.col("_reason").alias("reason")), tables[QUARANTINE], batch_id)
 
-        steps = [lambda: _write(spark, tables, POSITIONS, positions.merged(fresh, seen), batch_id)]
+        steps = []
         if QUARANTINE in tables:
             steps.append(reject)
         if CITY in tables:
@@ -91,6 +92,8 @@ def _start(spark: SparkSession, log: DataFrame, out: str, checkpoint: str, names
         if SALESMAN in tables:
             steps.append(lambda: _update_totals(spark, tables, SALESMAN, TOP_COUNTRY, totals.roll_up(sums), batch_id))
         run_together(spark, steps)
+        # Not before the others: Spark would drop the cached records, which were read with it.
+        _write(spark, tables, POSITIONS, positions.merged(fresh, seen), batch_id)
         upsert.write_batch(spark.range(1).coalesce(1), tables[COMPLETE], batch_id)
         sums.unpersist()
         fresh.unpersist()
