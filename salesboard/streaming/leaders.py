@@ -110,8 +110,9 @@ def start_leader_changes(spark: SparkSession, log: DataFrame, out: str, checkpoi
 
         run_together(spark, [
             write_changes, write_totals,
-            lambda: upsert.write_batch(fresh.repartitionByRange("log_time"), tables["records"], batch_id),
-            lambda: write_keyed(spark, positions.merged(records, seen), tables["positions"], positions.BLOCK_KEYS, batch_id)])
+            lambda: upsert.write_batch(fresh.repartitionByRange("log_time"), tables["records"], batch_id)])
+        # Not before the others: Spark would drop the cached records, which were read with it.
+        write_keyed(spark, positions.merged(records, seen), tables["positions"], positions.BLOCK_KEYS, batch_id)
         for frame in (places, fresh, records):
             frame.unpersist()
 
