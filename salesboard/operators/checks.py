@@ -41,8 +41,13 @@ def constraint_reason(df: DataFrame) -> Column:
 
 
 def check_constraints(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split rows into ``(valid, rejects)``; rejects carry a ``reason``."""
-    tagged = df.withColumn("reason", constraint_reason(df))
+    """Split rows into ``(valid, rejects)``; rejects carry a ``reason``.
+
+    Each row is first made whole, by ``inline``. Otherwise the filters below would
+    parse it again for every rule that names one of its columns.
+    """
+    whole = df.select(F.inline(F.array(F.struct(*df.columns))))
+    tagged = whole.withColumn("reason", constraint_reason(whole))
     valid = tagged.where(F.col("reason").isNull()).drop("reason")
     rejects = tagged.where(F.col("reason").isNotNull())
     return valid, rejects

@@ -89,10 +89,11 @@ def leader_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_rankings(spark: SparkSession, sales: DataFrame, out: str) -> DataFrame:
     """Write the four ranking tables for ``sales`` under ``out``; return the
-    city winners as stored."""
-    city_exact = totals.exact_totals(sales, CITY_KEYS)
-    city = save_and_reload(spark, totals.rounded(city_exact, CITY_KEYS), f"{out}/city_sales_totals")
-    salesman = save_and_reload(spark, totals.salesman_totals(sales), f"{out}/salesman_totals")
+    city winners as stored. The sales are read once: both totals come from the
+    exact sums per city."""
+    exact = save_and_reload(spark, totals.exact_totals(sales, CITY_KEYS), f"{out}/exact_city_totals")
+    city = save_and_reload(spark, totals.rounded(exact, CITY_KEYS), f"{out}/city_sales_totals")
+    salesman = save_and_reload(spark, totals.rounded(totals.roll_up(exact), SALESMAN_KEYS), f"{out}/salesman_totals")
     save(rankings.top_salesman_country(salesman), f"{out}/top_salesman_country")
     return save_and_reload(spark, rankings.top_sales_per_city(city), f"{out}/top_sales_per_city")
 

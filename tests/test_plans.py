@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import re
+from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from salesboard.operators import checks
 from salesboard.plans import delivery, ingestion, observability, sales, traffic, votes
 from salesboard.sources import event_log
 
@@ -57,3 +61,26 @@ def test_only_repeated_log_records_are_shuffled(spark, monkeypatch):
     assert "hashpartitioning" not in passing and "Sort " not in passing
     assert "LeftSemi" in plans[100] and "hashpartitioning" in plans[5]
     assert "hashpartitioning" not in _plan(event_log.distinct_records(log.where("log_offset > 9")))
+
+
+def test_constraint_rules_do_not_decode_again(spark):
+    log = spark.range(3).selectExpr("cast(id as string) as value", "'DB' as origin")
+    decoded = event_log.decode_values(log, "origin")
+    for part in checks.check_constraints(decoded):
+        assert _plan(part).count("from_json") == _plan(decoded).count("from_json") > 0
+
+
+def test_rankings_read_the_sales_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(name):
+        read.add(1)
+        return name
+
+    rows = [("A", "x", "DB", Decimal("1.004")), ("B", "x", "DB", Decimal("1.004")), ("A", "y", "DB", Decimal("1.5"))]
+    sales_rows = spark.createDataFrame(rows, "city string, salesman string, source string, amount decimal(18,6)")
+    sales.store_rankings(spark, sales_rows.withColumn("salesman", counted("salesman")), str(tmp_path))
+    assert read.value == len(rows)
+    stored = spark.read.parquet(f"{tmp_path}/salesman_totals").orderBy("salesman").collect()
+    assert [r.total_amount for r in stored] == [Decimal("2.01"), Decimal("1.50")]
