@@ -4,8 +4,8 @@ Each source is its own query writing its own slice of the event log,
 ``event_log/origin=<DB|FILE|HTTP>/batch=<id>``, so appends never share a
 commit folder. A micro-batch is one ingestion cycle:
 
-* arrived outbox rows join a mirror of the outbox, and every pending row is
-  published in cycles of at most 500, oldest first;
+* arrived outbox rows join a mirror of the outbox, and those pending are
+  published in cycles of at most 500, oldest first, so none is left for later;
 * inbox files are parsed once per name;
 * feed polls give each sale id once.
 
@@ -64,8 +64,8 @@ def start_ingest(spark: SparkSession, outbox_rows: DataFrame, inbox_rows: DataFr
     def outbox_batch(batch: DataFrame, batch_id: int) -> None:
         def work():
             write_batch(batch, tables["outbox"], batch_id)
-            mirror = spark.read.parquet(tables["outbox"]).where(F.col(BATCH) <= batch_id)
-            pending = outbox.scan_source_sales(outbox.pending(mirror.dropDuplicates(["sale_id"])))
+            arrived = spark.read.parquet(tables["outbox"]).where(F.col(BATCH) == batch_id)
+            pending = outbox.scan_source_sales(outbox.pending(arrived.dropDuplicates(["sale_id"])))
             before = _earlier(spark, part[DB], batch_id)
             start = 0
             if before is not None:

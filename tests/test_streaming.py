@@ -10,7 +10,7 @@ from decimal import Decimal
 from salesboard.operators import rankings as batch_rankings
 from salesboard.operators import totals, traffic
 from salesboard.sources import event_log
-from salesboard.streaming import limits, rankings, tracking
+from salesboard.streaming import ingest, limits, rankings, tracking
 from salesboard.streaming.runtime import stream_folder
 
 LOG_DDL = "log_partition int, log_offset long, log_time timestamp, key string, value string"
@@ -144,3 +144,28 @@ def test_stream_rate_limit_breaches_equal_batch(spark, scratch):
     expected = sorted(traffic.rate_limit_breaches(spark.createDataFrame(rows, ddl), limit=5).collect())
     assert len(expected) == 35 + 2
     assert got == expected
+
+
+def test_outbox_rows_are_published_only_when_they_arrive(spark, scratch):
+    """Earlier rows are not taken again, not even those without an id."""
+    empty = {
+        "files": spark.createDataFrame([], "file_name string, modified_at timestamp, size_bytes long, content string"),
+        "polls": spark.createDataFrame([], "poll_id long, url string, polled_at timestamp, status int, body string")}
+    for name, df in empty.items():
+        df.write.parquet(f"{scratch}/{name}")
+    rows = [(None, "A", "Made up", Decimal("1.50"), T0, "DB", False), ("s1", "A", "Made up", Decimal("2.50"), T0, "DB", False),
+            ("s2", "A", "Made up", Decimal("3.50"), T0, "DB", False)]
+    ddl = "sale_id string, city string, salesman string, amount decimal(12,2), event_time timestamp, source string, published boolean"
+    job = None
+    for part in (rows[:2], rows[1:]):
+        landed = spark.createDataFrame(part, ddl)
+        landed.coalesce(1).write.mode("append").parquet(f"{scratch}/outbox")
+        if job is None:
+            job = ingest.start_ingest(
+                spark, stream_folder(spark, f"{scratch}/outbox", landed.schema),
+                *[stream_folder(spark, f"{scratch}/{name}", df.schema) for name, df in empty.items()],
+                f"{scratch}/out", f"{scratch}/checkpoint")
+        job.process_all_available()
+    job.stop()
+    published = ingest.published_events(spark, job).select("amount").orderBy("amount").collect()
+    assert [r.amount for r in published] == [Decimal("1.50"), Decimal("2.50"), Decimal("3.50")]
